@@ -9,8 +9,12 @@ else the current UTC time, read once per call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import bronze as B
+from .plans import quality as Q
+from .plans import reports as R
+from .plans import series as S
 from .plans.layers import Layers
 
 
@@ -130,3 +134,215 @@ def gold_dim_objectives(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def gold_fact_weighins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Trustworthy weigh-ins with changes since the previous kept weigh-in."""
     return _layers(spark, root, as_of).gold_fact_weighins
+
+
+# --- weigh-in series -------------------------------------------------------
+
+
+def weekly_weight_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per customer and week: readings, mean and sample deviation of weight."""
+    return S.weekly_weight_stats(_layers(spark, root, as_of).silver_weighins)
+
+
+def customer_weight_quartiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Exact weight quartiles and IQR fences over weekly-screened readings."""
+    return S.customer_weight_quartiles(_layers(spark, root, as_of).weekly_survivors)
+
+
+def weighin_sequence_numbers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each customer's readings numbered in time order, before outlier removal."""
+    return S.weighin_sequence_numbers(_layers(spark, root, as_of).silver_weighins)
+
+
+def weighin_outlier_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Which screen, if any, removed each owned reading."""
+    return S.weighin_outlier_audit(_layers(spark, root, as_of).silver_weighins)
+
+
+def weight_moving_average_7d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Trailing seven-day mean weight for each kept reading."""
+    return S.weight_moving_average_7d(_layers(spark, root, as_of).gold_fact_weighins)
+
+
+def customer_weight_journey(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """First and latest kept weight per customer and the total change."""
+    return S.customer_weight_journey(_layers(spark, root, as_of).fact_with_ids)
+
+
+def weekly_active_weighers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per week: distinct customers weighing in, readings and soft-deleted readings."""
+    return S.weekly_active_weighers(_layers(spark, root, as_of).silver_weighins)
+
+
+def weighin_engagement_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Longest run of consecutive weeks with a reading, per customer."""
+    return S.weighin_engagement_streaks(_layers(spark, root, as_of).silver_weighins)
+
+
+def customer_weight_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Least-squares weight trend in kg per week over kept readings."""
+    return S.customer_weight_trend(_layers(spark, root, as_of).gold_fact_weighins)
+
+
+def iterative_weekly_outlier_removal(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The weekly deviation screen repeated until no reading is removed."""
+    return S.iterative_weekly_outlier_removal(_layers(spark, root, as_of).silver_weighins)
+
+
+def body_composition_by_cohort(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Exact body-fat and muscle percentiles by sex and ten-year age band."""
+    return S.body_composition_by_cohort(_layers(spark, root, as_of).silver_weighins)
+
+
+def approx_weekly_active_weighers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Weekly readings with approximately counted distinct customers."""
+    return S.approx_weekly_active_weighers(_layers(spark, root, as_of).silver_weighins)
+
+
+def approx_customer_weight_quartiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Approximate per-customer weight quartiles over weekly-screened readings."""
+    return S.approx_customer_weight_quartiles(_layers(spark, root, as_of).weekly_survivors)
+
+
+def approx_weight_percentiles_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Approximate weight percentiles per sex and month."""
+    return S.approx_weight_percentiles_by_month(_layers(spark, root, as_of).silver_weighins)
+
+
+def heavy_weighin_accounts(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Owner accounts holding at least ``share`` of all owned readings."""
+    return S.heavy_weighin_accounts(_layers(spark, root).bronze_weighins, share)
+
+
+# --- reports ---------------------------------------------------------------
+
+
+def customer_360(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One profile row per customer with assignment counts and latest kept weight."""
+    L = _layers(spark, root, as_of)
+    return R.customer_360(L.silver_customer, L.gold_dim_meal_plan, L.gold_dim_medicines, L.gold_dim_objectives, L.fact_with_ids)
+
+
+def meal_plan_weight_outcomes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Weight at the start and end (or now) of each meal-plan assignment."""
+    L = _layers(spark, root, as_of)
+    return R.meal_plan_weight_outcomes(L.gold_dim_meal_plan, L.fact_with_ids, L.clock)
+
+
+def objective_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Weight at each objective's start and the latest kept weight since."""
+    L = _layers(spark, root, as_of)
+    return R.objective_progress(L.gold_dim_objectives, L.fact_with_ids, L.clock)
+
+
+def medicine_cohort_weight_change(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per medicine: prescribed customers and their mean total weight change."""
+    L = _layers(spark, root, as_of)
+    return R.medicine_cohort_weight_change(L.gold_dim_medicines, S.customer_weight_journey(L.fact_with_ids))
+
+
+def staff_caseload(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per staff member: assignments made and distinct customers served."""
+    L = _layers(spark, root, as_of)
+    return R.staff_caseload(
+        L.silver_customer_meal_plan, L.silver_customer_medicines_prescriptions, L.silver_customer_objectives
+    )
+
+
+def meal_plan_restriction_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per meal-plan group: assignments carrying each dietary restriction."""
+    return R.meal_plan_restriction_summary(_layers(spark, root, as_of).gold_dim_meal_plan)
+
+
+def top_prescribed_medicines(spark: SparkSession, root: str, as_of=None, k: int = 10) -> DataFrame:
+    """The k medicines prescribed to the most distinct customers."""
+    return R.top_prescribed_medicines(_layers(spark, root, as_of).gold_dim_medicines, k)
+
+
+def top_weight_losers(spark: SparkSession, root: str, as_of=None, k: int = 20) -> DataFrame:
+    """The k customers with the largest relative weight loss."""
+    L = _layers(spark, root, as_of)
+    return R.top_weight_losers(S.customer_weight_journey(L.fact_with_ids), k)
+
+
+def churn_cohort_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Monthly start cohorts and how many remain unchurned after each month."""
+    L = _layers(spark, root, as_of)
+    return R.churn_cohort_retention(L.silver_customer, L.clock)
+
+
+def medicine_dosage_options(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One row per medicine and offered dosage slot."""
+    return R.medicine_dosage_options(_layers(spark, root, as_of).silver_medicines)
+
+
+def active_meal_plans_on_date(spark: SparkSession, root: str, as_of=None, day=None) -> DataFrame:
+    """Customer and plan pairs running on ``day`` (default: the clock's date)."""
+    L = _layers(spark, root, as_of)
+    when = L.clock.today if day is None else F.lit(str(day)).cast("date")
+    return R.active_meal_plans_on_date(L.gold_dim_meal_plan, when)
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def silver_rejects_quarantine(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every landing row a silver table drops, with the first rule it fails."""
+    return Q.silver_rejects_quarantine(_layers(spark, root, as_of))
+
+
+def raw_cast_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Landing values the silver casts would reject."""
+    return Q.raw_cast_validation(_layers(spark, root))
+
+
+def layer_row_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Row counts per landing table from raw through silver, with rejects."""
+    return Q.layer_row_reconciliation(_layers(spark, root, as_of))
+
+
+def gold_key_duplicates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Catalogue ids repeated in the silver catalogues."""
+    return Q.gold_key_duplicates(_layers(spark, root, as_of))
+
+
+def orphan_assignments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Assignments whose catalogue reference matches no catalogue entry."""
+    return Q.orphan_assignments(_layers(spark, root, as_of))
+
+
+def assignments_unknown_customer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Assignment rows per customer id missing from the customer table."""
+    return Q.assignments_unknown_customer(_layers(spark, root, as_of))
+
+
+def weighins_unknown_customer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Kept readings per owner missing from the customer dimension."""
+    L = _layers(spark, root, as_of)
+    return Q.weighins_unknown_customer(L.gold_fact_weighins, L.gold_dim_customer)
+
+
+def weighin_json_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Document keys the shred does not read, with counts."""
+    return Q.weighin_json_key_audit(_layers(spark, root).raw("raw_weighins"))
+
+
+def weighin_sync_reemissions(spark: SparkSession, root: str) -> DataFrame:
+    """Documents synced more than once."""
+    return Q.weighin_sync_reemissions(_layers(spark, root).raw("raw_weighins"))
+
+
+def customer_version_conflicts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Customers with several landing versions and the winning creation time."""
+    return Q.customer_version_conflicts(_layers(spark, root, as_of))
+
+
+def customer_version_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every distinct customer version with validity intervals."""
+    return Q.customer_version_history(_layers(spark, root, as_of))
+
+
+def late_weighin_report(spark: SparkSession, root: str, lateness_hours: float = 48.0) -> DataFrame:
+    """Per week: readings synced late, early, and the worst delay."""
+    L = _layers(spark, root)
+    return Q.late_weighin_report(B.shred_weighins(L.raw("raw_weighins"), with_sync=True), lateness_hours)
