@@ -159,21 +159,21 @@ def weighin_engagement_streaks(silver_weighins: DataFrame) -> DataFrame:
 
 
 def customer_weight_trend(fact: DataFrame) -> DataFrame:
-    """Least-squares weight trend (kg per week) over each customer's kept readings."""
-    rows = fact.filter(c("weight_kg").isNotNull()).select(
-        "customer_id", "weight_kg", (ntz_micros(c("weighin_date")) / F.lit(float(MICROS_PER_DAY))).alias("_day")
+    """Least-squares weight trend (kg per week) over each customer's kept readings.
+
+    x is in days since the customer's first reading, as a fraction from
+    microseconds; measuring from the customer's own start keeps x small, so
+    readings seconds apart still give a well-conditioned slope.
+    """
+    rows = fact.filter(c("weight_kg").isNotNull()).select("customer_id", "weight_kg", ntz_micros(c("weighin_date")).alias("_us"))
+    starts = rows.groupBy("customer_id").agg(F.min("_us").alias("_first"))
+    points = rows.join(starts, "customer_id").select(
+        "customer_id", "weight_kg", ((c("_us") - c("_first")) / F.lit(float(MICROS_PER_DAY))).alias("_x")
     )
-    per_customer = rows.groupBy("customer_id").agg(
+    return points.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.min("_day").alias("_first"),
-        F.max("_day").alias("_last"),
-        F.regr_slope(c("weight_kg"), c("_day")).alias("_slope"),
-    )
-    return per_customer.select(
-        "customer_id",
-        "readings",
-        (c("_last") - c("_first")).alias("span_days"),
-        (F.lit(7.0) * c("_slope")).alias("slope_kg_per_week"),
+        F.max("_x").alias("span_days"),
+        (F.lit(7.0) * F.regr_slope(c("weight_kg"), c("_x"))).alias("slope_kg_per_week"),
     )
 
 

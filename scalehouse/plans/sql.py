@@ -252,6 +252,313 @@ GOLD_FACT_WEIGHINS_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_S
     "SELECT * EXCLUDE (weighin_id) FROM fact_ids"
 )
 
+
+DATED = """dated_w AS (SELECT * FROM silver_w WHERE owner_id IS NOT NULL AND created_at IS NOT NULL)"""
+
+JOURNEY = """journey AS (
+    SELECT customer_id, count(*) AS kept_weighins,
+           arg_min(weighin_date, (weighin_date, weighin_id, weight_kg)) AS first_weighin,
+           arg_max(weighin_date, (weighin_date, weighin_id, weight_kg)) AS last_weighin,
+           arg_min(weight_kg, (weighin_date, weighin_id, weight_kg)) AS first_weight,
+           arg_max(weight_kg, (weighin_date, weighin_id, weight_kg)) AS last_weight
+    FROM fact_ids GROUP BY customer_id
+),
+journey_c AS (
+    SELECT *, last_weight - first_weight AS total_change,
+           100 * (last_weight - first_weight) / nullif(first_weight, 0) AS total_pct_change
+    FROM journey
+)"""
+
+WEEKLY_WEIGHT_STATS_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, DATED) + """SELECT owner_id AS customer_id,
+    CAST(date_trunc('week', created_at) AS DATE) AS week_start_date, count(*) AS num_weighins,
+    avg(weight_kg) AS weekly_avg_weight, stddev_samp(weight_kg) AS weekly_stddev_weight
+FROM dated_w GROUP BY 1, 2"""
+
+CUSTOMER_WEIGHT_QUARTILES_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS) + """SELECT owner_id AS customer_id,
+    count(*) AS readings, q1, q3, q3 - q1 AS iqr, q1 - 1.0 * (q3 - q1) AS lower_bound, q3 + 1.0 * (q3 - q1) AS upper_bound
+FROM (SELECT owner_id, quantile_cont(weight_kg, 0.25) AS q1, quantile_cont(weight_kg, 0.75) AS q3, count(*) AS n
+      FROM weekly_kept GROUP BY owner_id) q JOIN weekly_kept USING (owner_id)
+GROUP BY owner_id, q1, q3"""
+
+WEIGHIN_SEQUENCE_NUMBERS_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS) + """SELECT id AS weighin_id, owner_id AS customer_id,
+    created_at AS weighin_date,
+    CAST(row_number() OVER (PARTITION BY owner_id ORDER BY created_at, id) AS INTEGER) AS weighin_number
+FROM silver_w WHERE created_at IS NOT NULL"""
+
+WEIGHIN_OUTLIER_AUDIT_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT) + """SELECT b.id AS weighin_id,
+    b.owner_id AS customer_id, b.created_at AS weighin_date, b.weight_kg,
+    s.weekly_avg_weight AS weekly_mean, s.weekly_stddev_weight AS weekly_stddev,
+    CASE WHEN NOT coalesce(abs(b.weight_kg - s.weekly_avg_weight) <= 1.5 * s.weekly_stddev_weight, false) THEN 'dropped_weekly'
+         WHEN NOT coalesce(b.weight_kg >= q.q1 - (q.q3 - q.q1) AND b.weight_kg <= q.q3 + (q.q3 - q.q1), false) THEN 'dropped_iqr'
+         ELSE 'kept' END AS outcome
+FROM base_w b JOIN week_stats s USING (owner_id, week_start_date) LEFT JOIN quartile_w q USING (owner_id)"""
+
+WEIGHT_MOVING_AVERAGE_7D_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT) + """SELECT f.customer_id,
+    f.weighin_date, f.weight_kg,
+    (SELECT count(*) FROM fact_ids g WHERE g.customer_id = f.customer_id
+        AND g.weighin_date BETWEEN f.weighin_date - INTERVAL 7 DAY AND f.weighin_date) AS readings_7d,
+    (SELECT avg(g.weight_kg) FROM fact_ids g WHERE g.customer_id = f.customer_id
+        AND g.weighin_date BETWEEN f.weighin_date - INTERVAL 7 DAY AND f.weighin_date) AS avg_weight_7d
+FROM fact_ids f"""
+
+CUSTOMER_WEIGHT_JOURNEY_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT, JOURNEY) + """SELECT customer_id,
+    kept_weighins, first_weighin, last_weighin, first_weight, last_weight, total_change, total_pct_change FROM journey_c"""
+
+WEEKLY_ACTIVE_WEIGHERS_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, DATED) + """SELECT
+    CAST(date_trunc('week', created_at) AS DATE) AS week_start_date, count(DISTINCT owner_id) AS active_customers,
+    count(*) AS weighins, count(deleted_at) AS deleted_weighins
+FROM dated_w GROUP BY 1"""
+
+WEIGHIN_ENGAGEMENT_STREAKS_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, DATED) + """, weeks AS (
+    SELECT DISTINCT owner_id, CAST(date_trunc('week', created_at) AS DATE) AS week FROM dated_w
+), islands AS (
+    SELECT owner_id, week, (week - DATE '1970-01-05') // 7 - row_number() OVER (PARTITION BY owner_id ORDER BY week) AS island
+    FROM weeks
+), runs AS (
+    SELECT owner_id, count(*) AS len, min(week) AS start FROM islands GROUP BY owner_id, island
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY len DESC, start) AS rn,
+           sum(len) OVER (PARTITION BY owner_id) AS active_weeks
+    FROM runs
+)
+SELECT owner_id AS customer_id, CAST(active_weeks AS BIGINT) AS active_weeks,
+       CAST(len AS INTEGER) AS longest_streak_weeks, start AS streak_start_week
+FROM ranked WHERE rn = 1"""
+
+CUSTOMER_WEIGHT_TREND_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT) + """, pts AS (
+    SELECT customer_id, weight_kg AS y,
+           (epoch_us(weighin_date) - min(epoch_us(weighin_date)) OVER (PARTITION BY customer_id)) / 86400000000.0 AS x
+    FROM fact_ids WHERE weight_kg IS NOT NULL
+)
+SELECT customer_id, count(*) AS readings, max(x) AS span_days,
+       7 * CASE WHEN var_pop(x) = 0 THEN NULL ELSE covar_pop(y, x) / var_pop(x) END AS slope_kg_per_week
+FROM pts GROUP BY customer_id"""
+
+BODY_COMPOSITION_BY_COHORT_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS) + """SELECT biological_sex,
+    CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*) AS readings,
+    quantile_cont(body_fat_percent, 0.25) AS fat_p25, quantile_cont(body_fat_percent, 0.5) AS fat_p50,
+    quantile_cont(body_fat_percent, 0.75) AS fat_p75, quantile_cont(skeletal_muscle_kg, 0.5) AS muscle_p50
+FROM silver_w GROUP BY 1, 2"""
+
+CUSTOMER_360_SQL = _with(
+    CLOCK, SILVER_CUSTOMER, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_MEAL_PLANS, DIM_MEAL_PLAN, SILVER_PRESCRIPTIONS,
+    SILVER_MEDICINES, DIM_MEDICINES, SILVER_OBJECTIVE_ASSIGNMENTS, SILVER_OBJECTIVES, DIM_OBJECTIVES, BRONZE_WEIGHINS,
+    SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT,
+) + """SELECT c.customer_id, c.customer_gender, c.age AS customer_age, c.churn_status,
+    coalesce((SELECT count(*) FROM dim_mp d WHERE d.customer_id = c.customer_id), 0) AS meal_plans,
+    coalesce((SELECT count(*) FROM dim_med d WHERE d.customer_id = c.customer_id), 0) AS prescriptions,
+    coalesce((SELECT count(*) FROM dim_obj d WHERE d.customer_id = c.customer_id), 0) AS objectives,
+    coalesce((SELECT count(*) FROM fact_ids f WHERE f.customer_id = c.customer_id), 0) AS kept_weighins,
+    (SELECT arg_max(weighin_date, (weighin_date, weighin_id, weight_kg)) FROM fact_ids f WHERE f.customer_id = c.customer_id) AS latest_weighin,
+    (SELECT arg_max(weight_kg, (weighin_date, weighin_id, weight_kg)) FROM fact_ids f WHERE f.customer_id = c.customer_id) AS latest_weight
+FROM silver_c c"""
+
+MEAL_PLAN_WEIGHT_OUTCOMES_SQL = _with(
+    CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_MEAL_PLANS, DIM_MEAL_PLAN, BRONZE_WEIGHINS, SILVER_WEIGHINS,
+    WEEKLY_SURVIVORS, FACT,
+) + """, probes AS (
+    SELECT meal_plan_id, meal_plan_group, customer_id, start_date, coalesce(end_date, as_of) AS end_time
+    FROM dim_mp, clock WHERE start_date IS NOT NULL
+), looked AS (
+    SELECT p.*,
+        (SELECT arg_max(f.weight_kg, (f.weighin_date, f.weighin_id)) FROM fact_ids f
+          WHERE f.customer_id = p.customer_id AND f.weighin_date <= p.start_date) AS start_weight,
+        (SELECT arg_max(f.weight_kg, (f.weighin_date, f.weighin_id)) FROM fact_ids f
+          WHERE f.customer_id = p.customer_id AND f.weighin_date <= p.end_time) AS end_weight
+    FROM probes p
+)
+SELECT *, end_weight - start_weight AS weight_change FROM looked"""
+
+OBJECTIVE_PROGRESS_SQL = _with(
+    CLOCK, SILVER_OBJECTIVE_ASSIGNMENTS, SILVER_OBJECTIVES, DIM_OBJECTIVES, BRONZE_WEIGHINS, SILVER_WEIGHINS,
+    WEEKLY_SURVIVORS, FACT,
+) + """, looked AS (
+    SELECT d.objectives_id, d.tipo, d.customer_id, d.start_date,
+        (SELECT arg_max(f.weight_kg, (f.weighin_date, f.weighin_id)) FROM fact_ids f
+          WHERE f.customer_id = d.customer_id AND f.weighin_date <= d.start_date) AS baseline_weight,
+        (SELECT arg_max(f.weight_kg, (f.weighin_date, f.weighin_id)) FROM fact_ids f
+          WHERE f.customer_id = d.customer_id AND f.weighin_date <= clock.as_of) AS latest_weight
+    FROM dim_obj d, clock WHERE d.start_date IS NOT NULL
+)
+SELECT *, latest_weight - baseline_weight AS change FROM looked"""
+
+MEDICINE_COHORT_WEIGHT_CHANGE_SQL = _with(
+    CLOCK, SILVER_PRESCRIPTIONS, SILVER_MEDICINES, DIM_MEDICINES, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS,
+    FACT, JOURNEY,
+) + """, pairs AS (SELECT DISTINCT medicine_id, medicine_name, customer_id FROM dim_med)
+SELECT p.medicine_id, p.medicine_name, count(p.customer_id) AS customers,
+       count(CASE WHEN j.kept_weighins >= 2 THEN p.customer_id END) AS measured_customers,
+       avg(CASE WHEN j.kept_weighins >= 2 THEN j.total_change END) AS avg_total_change
+FROM pairs p LEFT JOIN journey_c j USING (customer_id)
+GROUP BY p.medicine_id, p.medicine_name"""
+
+STAFF_CASELOAD_SQL = _with(CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_PRESCRIPTIONS, SILVER_OBJECTIVE_ASSIGNMENTS) + """, tagged AS (
+    SELECT staff_id, customer_id, 0 AS src FROM silver_cmp
+    UNION ALL SELECT staff_id, customer_id, 1 FROM silver_cmed
+    UNION ALL SELECT staff_id, customer_id, 2 FROM silver_cobj
+)
+SELECT staff_id, count(*) FILTER (WHERE src = 0) AS meal_plan_assignments,
+       count(*) FILTER (WHERE src = 1) AS prescriptions, count(*) FILTER (WHERE src = 2) AS objective_assignments,
+       count(DISTINCT customer_id) AS distinct_customers
+FROM tagged WHERE staff_id IS NOT NULL GROUP BY staff_id"""
+
+MEAL_PLAN_RESTRICTION_SUMMARY_SQL = _with(CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_MEAL_PLANS, DIM_MEAL_PLAN) + """SELECT meal_plan_group,
+    count(*) AS assignments, count(DISTINCT customer_id) AS distinct_customers,
+    count(*) FILTER (WHERE restrictions_vegan) AS vegan, count(*) FILTER (WHERE restrictions_gluten) AS gluten,
+    count(*) FILTER (WHERE restrictions_lactose) AS lactose, count(*) FILTER (WHERE restrictions_ovolacto) AS ovolacto,
+    count(*) FILTER (WHERE restrictions_high_fod_maps) AS high_fod_maps
+FROM dim_mp GROUP BY meal_plan_group"""
+
+TOP_PRESCRIBED_MEDICINES_SQL = _with(CLOCK, SILVER_PRESCRIPTIONS, SILVER_MEDICINES, DIM_MEDICINES) + """, per AS (
+    SELECT medicine_id, min(medicine_name) AS medicine_name, count(DISTINCT customer_id) AS customers
+    FROM dim_med GROUP BY medicine_id
+)
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY customers DESC, medicine_id) AS INTEGER) AS rank, medicine_id, medicine_name, customers
+    FROM per) WHERE rank <= 10"""
+
+TOP_WEIGHT_LOSERS_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT, JOURNEY) + """SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_pct_change, customer_id) AS INTEGER) AS rank, customer_id,
+           first_weight, last_weight, total_pct_change
+    FROM journey_c WHERE kept_weighins >= 2 AND total_pct_change IS NOT NULL) WHERE rank <= 20"""
+
+CHURN_COHORT_RETENTION_SQL = _with(CLOCK, SILVER_CUSTOMER) + """, base AS (
+    SELECT CAST(date_trunc('month', first_start_date) AS DATE) AS cohort_month, churn_date FROM silver_c
+    WHERE first_start_date IS NOT NULL
+), grid AS (
+    SELECT DISTINCT cohort_month, CAST(unnest(range(0, (year(today) * 12 + month(today)) - (year(cohort_month) * 12 + month(cohort_month)) + 1)) AS INTEGER) AS months_since
+    FROM base, clock
+)
+SELECT g.cohort_month, g.months_since,
+    (SELECT count(*) FROM base b WHERE b.cohort_month = g.cohort_month) AS cohort_size,
+    (SELECT count(*) FROM base b WHERE b.cohort_month = g.cohort_month
+        AND (b.churn_date IS NULL OR b.churn_date > last_day(g.cohort_month + to_months(g.months_since)))) AS retained
+FROM grid g"""
+
+MEDICINE_DOSAGE_OPTIONS_SQL = _with(CLOCK, SILVER_MEDICINES) + """SELECT * FROM (
+    SELECT medicine_id, name, 0 AS slot, dosage_0 AS dosage FROM silver_med UNION ALL
+    SELECT medicine_id, name, 1, dosage_1 FROM silver_med UNION ALL
+    SELECT medicine_id, name, 2, dosage_2 FROM silver_med UNION ALL
+    SELECT medicine_id, name, 3, dosage_3 FROM silver_med UNION ALL
+    SELECT medicine_id, name, 4, dosage_4 FROM silver_med UNION ALL
+    SELECT medicine_id, name, 5, dosage_5 FROM silver_med UNION ALL
+    SELECT medicine_id, name, 6, dosage_6 FROM silver_med UNION ALL
+    SELECT medicine_id, name, 7, dosage_7 FROM silver_med) WHERE dosage IS NOT NULL"""
+
+ACTIVE_MEAL_PLANS_ON_DATE_SQL = _with(CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_MEAL_PLANS, DIM_MEAL_PLAN) + """SELECT customer_id,
+    meal_plan_id, min(meal_plan_name) AS meal_plan_name, count(*) AS active_rows
+FROM dim_mp, clock
+WHERE start_date IS NOT NULL AND CAST(start_date AS DATE) <= today AND (end_date IS NULL OR CAST(end_date AS DATE) >= today)
+GROUP BY customer_id, meal_plan_id"""
+
+SILVER_REJECTS_QUARANTINE_SQL = _with(CLOCK, BRONZE_WEIGHINS) + """, cust AS (
+    SELECT 'customer_raw' AS source_table, "CustomerId" AS record_id, 'missing_id' AS rule FROM customer_raw WHERE "CustomerId" IS NULL
+), cmp AS (
+    SELECT 'customer_meal_plan' AS source_table, "_id" AS record_id, CASE
+        WHEN "_id" IS NULL THEN 'missing_id' WHEN "customerId" IS NULL THEN 'missing_customer'
+        WHEN nullif("createdAt", '') IS NULL THEN 'missing_created'
+        WHEN CAST(nullif("createdAt", '') AS TIMESTAMP) > midnight THEN 'future_created'
+        WHEN CAST(nullif("startDate", '') AS TIMESTAMP) > midnight THEN 'future_start'
+        WHEN CAST(nullif("endDate", '') AS TIMESTAMP) > midnight THEN 'future_end' END AS rule
+    FROM customer_meal_plan, clock
+), cmed AS (
+    SELECT 'customer_medicines_prescriptions', "_id", CASE
+        WHEN "_id" IS NULL THEN 'missing_id' WHEN "customerId" IS NULL THEN 'missing_customer'
+        WHEN nullif("createdAt", '') IS NULL THEN 'missing_created'
+        WHEN CAST(nullif("createdAt", '') AS TIMESTAMP) > midnight THEN 'future_created'
+        WHEN CAST(nullif("updatedAt", '') AS TIMESTAMP) > midnight THEN 'future_updated' END
+    FROM customer_medicines_prescriptions, clock
+), cobj AS (
+    SELECT 'customer_objectives', "_id", CASE
+        WHEN "_id" IS NULL THEN 'missing_id' WHEN "customerId" IS NULL THEN 'missing_customer'
+        WHEN nullif("createdAt", '') IS NULL THEN 'missing_created'
+        WHEN CAST(nullif("createdAt", '') AS TIMESTAMP) > midnight THEN 'future_created' END
+    FROM customer_objectives, clock
+), mp AS (
+    SELECT 'meal_plans', "_id", CASE
+        WHEN "_id" IS NULL THEN 'missing_id' WHEN name IS NULL THEN 'missing_name'
+        WHEN nullif("createdAt", '') IS NULL THEN 'missing_created'
+        WHEN CAST(nullif("createdAt", '') AS TIMESTAMP) > midnight THEN 'future_created' END
+    FROM meal_plans, clock
+), med AS (
+    SELECT 'medicines', "_id", CASE WHEN "_id" IS NULL THEN 'missing_id' WHEN name IS NULL THEN 'missing_name' END FROM medicines
+), obj AS (
+    SELECT 'objectives', "_id", CASE WHEN "_id" IS NULL THEN 'missing_id' END FROM objectives
+), w AS (
+    SELECT 'raw_weighins', id, CASE
+        WHEN id IS NULL THEN 'missing_id' WHEN created_at IS NULL THEN 'missing_created'
+        WHEN NOT coalesce(age BETWEEN 1 AND 100, false) THEN 'age_out_of_range'
+        WHEN NOT coalesce(height BETWEEN 50 AND 300, false) THEN 'height_out_of_range'
+        WHEN deleted_at > midnight THEN 'future_deleted' END
+    FROM bronze_w, clock
+)
+SELECT * FROM (
+    SELECT * FROM cust UNION ALL SELECT * FROM cmp UNION ALL SELECT * FROM cmed UNION ALL SELECT * FROM cobj
+    UNION ALL SELECT * FROM mp UNION ALL SELECT * FROM med UNION ALL SELECT * FROM obj UNION ALL SELECT * FROM w
+) WHERE rule IS NOT NULL"""
+
+GOLD_KEY_DUPLICATES_SQL = _with(CLOCK, SILVER_MEAL_PLANS, SILVER_MEDICINES, SILVER_OBJECTIVES) + """SELECT * FROM (
+    SELECT 'silver_meal_plans' AS table_name, meal_plan_id AS id_value, count(*) AS occurrences FROM silver_mp GROUP BY 2
+    UNION ALL SELECT 'silver_medicines', medicine_id, count(*) FROM silver_med GROUP BY 2
+    UNION ALL SELECT 'silver_objectives', objectives_id, count(*) FROM silver_obj GROUP BY 2
+) WHERE occurrences >= 2 AND id_value IS NOT NULL"""
+
+ORPHAN_ASSIGNMENTS_SQL = _with(
+    CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_MEAL_PLANS, SILVER_PRESCRIPTIONS, SILVER_MEDICINES,
+    SILVER_OBJECTIVE_ASSIGNMENTS, SILVER_OBJECTIVES,
+) + """SELECT 'customer_meal_plan' AS source_table, customer_meal_plan_id AS assignment_id, customer_id,
+    meal_plan_id AS catalogue_ref, CAST(NULL AS BOOLEAN) AS matches_catalogue_key
+FROM silver_cmp a WHERE NOT EXISTS (SELECT 1 FROM silver_mp p WHERE p.meal_plan_id = a.meal_plan_id)
+UNION ALL
+SELECT 'customer_medicines_prescriptions', customer_medicines_prescriptions_id, customer_id, medicine_id, CAST(NULL AS BOOLEAN)
+FROM silver_cmed a WHERE NOT EXISTS (SELECT 1 FROM silver_med m WHERE m.medicine_id = a.medicine_id)
+UNION ALL
+SELECT 'customer_objectives', customer_objectives_id, customer_id, objective,
+    EXISTS (SELECT 1 FROM silver_obj o WHERE o.key = a.objective)
+FROM silver_cobj a WHERE NOT EXISTS (SELECT 1 FROM silver_obj o WHERE o.objectives_id = a.objective)"""
+
+ASSIGNMENTS_UNKNOWN_CUSTOMER_SQL = _with(
+    CLOCK, SILVER_CUSTOMER, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_PRESCRIPTIONS, SILVER_OBJECTIVE_ASSIGNMENTS
+) + """, tagged AS (
+    SELECT 'customer_meal_plan' AS source_table, customer_id FROM silver_cmp
+    UNION ALL SELECT 'customer_medicines_prescriptions', customer_id FROM silver_cmed
+    UNION ALL SELECT 'customer_objectives', customer_id FROM silver_cobj
+)
+SELECT source_table, customer_id, count(*) AS rows FROM tagged t
+WHERE NOT EXISTS (SELECT 1 FROM silver_c c WHERE c.customer_id = t.customer_id)
+GROUP BY source_table, customer_id"""
+
+WEIGHINS_UNKNOWN_CUSTOMER_SQL = _with(CLOCK, SILVER_CUSTOMER, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT) + """SELECT
+    customer_id, count(*) AS fact_rows, min(weighin_date) AS first_weighin, max(weighin_date) AS last_weighin
+FROM fact_ids f WHERE NOT EXISTS (SELECT 1 FROM silver_c c WHERE c.customer_id = f.customer_id)
+GROUP BY customer_id"""
+
+WEIGHIN_SYNC_REEMISSIONS_SQL = """SELECT json_extract_string(_airbyte_data, '$._id."$oid"') AS weighin_id,
+    count(*) AS emissions, count(DISTINCT _airbyte_ab_id) AS record_ids, count(DISTINCT _airbyte_data) AS distinct_documents,
+    min(_airbyte_emitted_at) AS first_emitted_at, max(_airbyte_emitted_at) AS last_emitted_at
+FROM raw_weighins WHERE json_extract_string(_airbyte_data, '$._id."$oid"') IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2"""
+
+CUSTOMER_VERSION_CONFLICTS_SQL = _with(CLOCK, SILVER_CUSTOMER) + """, versions AS (
+    SELECT "CustomerId" AS customer_id, count(*) AS versions,
+           count(*) FILTER (WHERE NOT coalesce(CAST(nullif("customerCreatedAt", '') AS TIMESTAMP) <= as_of, false)) AS null_created_versions
+    FROM customer_raw, clock WHERE "CustomerId" IS NOT NULL GROUP BY 1
+), distinct_rows AS (
+    SELECT "CustomerId" AS customer_id, count(*) AS distinct_versions
+    FROM (SELECT DISTINCT * FROM customer_raw) WHERE "CustomerId" IS NOT NULL GROUP BY 1
+)
+SELECT v.customer_id, v.versions, d.distinct_versions, c.customer_created_at AS winning_created_at, v.null_created_versions
+FROM versions v JOIN distinct_rows d USING (customer_id) LEFT JOIN silver_c c USING (customer_id) WHERE v.versions >= 2"""
+
+LATE_WEIGHIN_REPORT_SQL = _with(BRONZE_WEIGHINS) + """, d AS (
+    SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start_date,
+           epoch_us(_airbyte_emitted_at) - epoch_us(CAST(created_at AS TIMESTAMP)) AS delay
+    FROM bronze_w WHERE created_at IS NOT NULL
+)
+SELECT week_start_date, count(*) AS weighins, count(*) FILTER (WHERE delay > 48 * 3600000000) AS late_weighins,
+       count(*) FILTER (WHERE delay < 0) AS early_weighins, max(delay) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "bronze_customer": BRONZE_CUSTOMER_SQL,
@@ -275,4 +582,33 @@ REFERENCE_SQL: dict[str, str] = {
     "gold_dim_medicines": GOLD_DIM_MEDICINES_SQL,
     "gold_dim_objectives": GOLD_DIM_OBJECTIVES_SQL,
     "gold_fact_weighins": GOLD_FACT_WEIGHINS_SQL,
+    "weekly_weight_stats": WEEKLY_WEIGHT_STATS_SQL,
+    "customer_weight_quartiles": CUSTOMER_WEIGHT_QUARTILES_SQL,
+    "weighin_sequence_numbers": WEIGHIN_SEQUENCE_NUMBERS_SQL,
+    "weighin_outlier_audit": WEIGHIN_OUTLIER_AUDIT_SQL,
+    "weight_moving_average_7d": WEIGHT_MOVING_AVERAGE_7D_SQL,
+    "customer_weight_journey": CUSTOMER_WEIGHT_JOURNEY_SQL,
+    "weekly_active_weighers": WEEKLY_ACTIVE_WEIGHERS_SQL,
+    "weighin_engagement_streaks": WEIGHIN_ENGAGEMENT_STREAKS_SQL,
+    "customer_weight_trend": CUSTOMER_WEIGHT_TREND_SQL,
+    "body_composition_by_cohort": BODY_COMPOSITION_BY_COHORT_SQL,
+    "customer_360": CUSTOMER_360_SQL,
+    "meal_plan_weight_outcomes": MEAL_PLAN_WEIGHT_OUTCOMES_SQL,
+    "objective_progress": OBJECTIVE_PROGRESS_SQL,
+    "medicine_cohort_weight_change": MEDICINE_COHORT_WEIGHT_CHANGE_SQL,
+    "staff_caseload": STAFF_CASELOAD_SQL,
+    "meal_plan_restriction_summary": MEAL_PLAN_RESTRICTION_SUMMARY_SQL,
+    "top_prescribed_medicines": TOP_PRESCRIBED_MEDICINES_SQL,
+    "top_weight_losers": TOP_WEIGHT_LOSERS_SQL,
+    "churn_cohort_retention": CHURN_COHORT_RETENTION_SQL,
+    "medicine_dosage_options": MEDICINE_DOSAGE_OPTIONS_SQL,
+    "active_meal_plans_on_date": ACTIVE_MEAL_PLANS_ON_DATE_SQL,
+    "silver_rejects_quarantine": SILVER_REJECTS_QUARANTINE_SQL,
+    "gold_key_duplicates": GOLD_KEY_DUPLICATES_SQL,
+    "orphan_assignments": ORPHAN_ASSIGNMENTS_SQL,
+    "assignments_unknown_customer": ASSIGNMENTS_UNKNOWN_CUSTOMER_SQL,
+    "weighins_unknown_customer": WEIGHINS_UNKNOWN_CUSTOMER_SQL,
+    "weighin_sync_reemissions": WEIGHIN_SYNC_REEMISSIONS_SQL,
+    "customer_version_conflicts": CUSTOMER_VERSION_CONFLICTS_SQL,
+    "late_weighin_report": LATE_WEIGHIN_REPORT_SQL,
 }

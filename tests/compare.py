@@ -30,7 +30,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6) + 0.0
+        return float(f"{value:.9g}") + 0.0 if abs(value) >= 1e-9 else 0.0
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat() if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
