@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import bronze as B
+from .plans import incremental as I
 from .plans import quality as Q
 from .plans import reports as R
 from .plans import series as S
+from .plans import warehouse as W
 from .plans.layers import Layers
 
 
@@ -346,3 +348,22 @@ def late_weighin_report(spark: SparkSession, root: str, lateness_hours: float =
     """Per week: readings synced late, early, and the worst delay."""
     L = _layers(spark, root)
     return Q.late_weighin_report(B.shred_weighins(L.raw("raw_weighins"), with_sync=True), lateness_hours)
+
+
+# --- warehouse -------------------------------------------------------------
+
+
+def warehouse_full_rebuild(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Rebuild and publish all 21 warehouse tables; one row per written table."""
+    return W.warehouse_full_rebuild(spark, root, warehouse or W.default_warehouse(spark, root), as_of)
+
+
+def rebuild_layer(spark: SparkSession, root: str, layer: str = "bronze", as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Rebuild one layer from the stored layer below; one row per written table."""
+    return W.rebuild_layer(spark, root, warehouse or W.default_warehouse(spark, root), layer, as_of)
+
+
+def fact_weighins_weekly_export(spark: SparkSession, root: str, as_of=None, path: str | None = None) -> DataFrame:
+    """Write the weigh-in fact as week folders, replacing only changed weeks."""
+    target = path or f"{W.default_warehouse(spark, root)}/exports/fact_weighins_weekly"
+    return I.fact_weighins_weekly_export(spark, _layers(spark, root, as_of).gold_fact_weighins, target)
