@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .plans import bronze as B
 from .plans import incremental as I
+from .plans import models as M
 from .plans import quality as Q
 from .plans import reports as R
 from .plans import series as S
@@ -367,3 +368,33 @@ def fact_weighins_weekly_export(spark: SparkSession, root: str, as_of=None, path
     """Write the weigh-in fact as week folders, replacing only changed weeks."""
     target = path or f"{W.default_warehouse(spark, root)}/exports/fact_weighins_weekly"
     return I.fact_weighins_weekly_export(spark, _layers(spark, root, as_of).gold_fact_weighins, target)
+
+
+# --- models ----------------------------------------------------------------
+
+
+def churn_risk_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """A learned churn probability per customer."""
+    L = _layers(spark, root, as_of)
+    return M.churn_risk_model(L.silver_customer, L.fact_with_ids, L.clock)
+
+
+def body_fat_estimation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Estimated body-fat percent for every reading, from its other measures."""
+    return M.body_fat_estimation(_layers(spark, root, as_of).silver_weighins)
+
+
+def next_weight_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Weight forecast one and four weeks after each customer's latest kept reading."""
+    return M.next_weight_forecast(_layers(spark, root, as_of).fact_with_ids)
+
+
+def body_composition_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Customers grouped into body-composition segments."""
+    return M.body_composition_segments(_layers(spark, root, as_of).silver_weighins)
+
+
+def shared_scale_reading_attribution(spark: SparkSession, root: str, as_of=None, share: float = 0.01) -> DataFrame:
+    """Readings of shared accounts split into the people who took them."""
+    L = _layers(spark, root, as_of)
+    return M.shared_scale_reading_attribution(L.silver_weighins, S.heavy_weighin_accounts(L.bronze_weighins, share))
