@@ -47,7 +47,10 @@ def shred_json(df: DataFrame, source: str, fields: Sequence[tuple[str, str, str]
     """
     keys = list(dict.fromkeys(path.split(".", 1)[0] for path, _, _ in fields))
     doc = "_doc"
-    parsed = df.select(*keep, parse_text_fields(F.col(source), keys).alias(doc))
+    # The parse sits behind a generator: Catalyst pushes filters on the typed
+    # columns down to the parsed struct but not past the generator, so a
+    # filter never re-parses the document.
+    parsed = df.select(*keep, F.inline(F.array(F.struct(parse_text_fields(F.col(source), keys).alias(doc)))))
     columns = []
     for path, name, kind in fields:
         top, _, inner = path.partition(".")

@@ -21,8 +21,16 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (a NULL key is a group)."""
+def join_on_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_keys: bool = True
+) -> DataFrame:
+    """Equi-join on ``keys``; with ``null_keys`` NULL matches NULL (a NULL key is a group).
+
+    Without NULL keys a plain equi-join is used, which lets Spark reuse an
+    existing hash partitioning on the keys instead of shuffling again.
+    """
+    if not null_keys:
+        return left.join(right, list(keys), how)
     cond = None
     renamed = right
     for k in keys:
@@ -45,13 +53,14 @@ def dedupe_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def bucketed_row_number(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column, out: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column, out: str, null_keys: bool = False
 ) -> DataFrame:
     """``row_number()`` over ``keys`` ordered by ``order``, computed per bucket.
 
     ``bucket`` must be non-decreasing along ``order`` (a day of the ordering
-    timestamp). Each row's number is its position within its (key, bucket)
-    plus the number of rows in the key's earlier buckets.
+    timestamp); ``null_keys`` makes a NULL key one group. Each row's number
+    is its position within its (key, bucket) plus the number of rows in the
+    key's earlier buckets.
     """
     b = "_bucket"
     staged = df.withColumn(b, bucket)
@@ -61,7 +70,7 @@ def bucketed_row_number(
     within = Window.partitionBy(*_cols(keys), F.col(b)).orderBy(*order)
     numbered = staged.withColumn("_pos", F.row_number().over(within))
     return (
-        join_on_keys(numbered, offsets, [*keys, b])
+        join_on_keys(numbered, offsets, [*keys, b], null_keys=null_keys)
         .withColumn(out, (F.col("_pos") + F.col("_offset")).cast("int"))
         .drop(b, "_pos", "_offset")
     )
@@ -74,6 +83,7 @@ def bucketed_lag(
     bucket: Column,
     values: Sequence[str],
     prefix: str = "prev_",
+    null_keys: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v``: the value of the previous row of the same key.
 
@@ -92,7 +102,7 @@ def bucketed_lag(
     last_per_bucket = staged.groupBy(*keys, b).agg(last_row.alias("_last"))
     previous_bucket = Window.partitionBy(*_cols(keys)).orderBy(b)
     carry = last_per_bucket.select(*keys, b, F.lag(F.col("_last._vals")).over(previous_bucket).alias("_carry"))
-    joined = join_on_keys(lagged, carry, [*keys, b])
+    joined = join_on_keys(lagged, carry, [*keys, b], null_keys=null_keys)
     for v in values:
         joined = joined.withColumn(
             prefix + v, F.when(F.col("_pos") == 1, F.col("_carry").getField(v)).otherwise(F.col(prefix + v))

@@ -102,7 +102,7 @@ def gold_dim_objectives(silver_objectives: DataFrame, silver_customer_objectives
 
 
 def owned_readings(silver_weighins: DataFrame) -> DataFrame:
-    """The readings the fact considers: an owner and a creation time, five columns."""
+    """The readings the fact considers: an owner and a creation time, six columns."""
     return silver_weighins.filter(c("owner_id").isNotNull() & c("created_at").isNotNull()).select(
         "owner_id", "created_at", "id", *MEASURES
     )

@@ -63,6 +63,7 @@ def weighin_sequence_numbers(silver_weighins: DataFrame) -> DataFrame:
         [c("weighin_date"), c("weighin_id")],
         F.to_date("weighin_date"),
         "weighin_number",
+        null_keys=True,
     ).select("weighin_id", "customer_id", "weighin_date", "weighin_number")
 
 

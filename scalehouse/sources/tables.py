@@ -30,7 +30,12 @@ def raw_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a landing table with its declared schema."""
+    """Scan a landing table with its declared schema.
+
+    Rows are kept in scan order: weekly statistics are sums of doubles, and
+    a reading sitting exactly on the deviation boundary is decided by the
+    order they are added in, which scan order keeps reproducible.
+    """
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(root, name))
 
 

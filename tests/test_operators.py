@@ -32,7 +32,7 @@ def _series(spark, seed=3):
 
 def test_bucketed_row_number_matches_plain_window(spark):
     df = _series(spark)
-    got = bucketed_row_number(df, ["k"], [F.col("t"), F.col("id"), F.col("v")], F.to_date("t"), "n")
+    got = bucketed_row_number(df, ["k"], [F.col("t"), F.col("id"), F.col("v")], F.to_date("t"), "n", null_keys=True)
     plain = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "id", "v")))
     assert Counter(got.select("k", "t", "id", "v", "n").collect()) == Counter(plain.select("k", "t", "id", "v", "n").collect())
 
