@@ -65,7 +65,7 @@ def bronze_objectives(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_weighins(spark: SparkSession, root: str) -> DataFrame:
     """Weigh-in documents shredded to typed columns (the 20 summary columns)."""
-    return B.summary(_layers(spark, root).bronze_weighins)
+    return B.summary(_layers(spark, root).bronze_readings)
 
 
 # --- silver ----------------------------------------------------------------
@@ -108,7 +108,7 @@ def silver_objectives(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def silver_weighins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Plausible weigh-ins (the 20 summary columns)."""
-    return B.summary(_layers(spark, root, as_of).silver_weighins)
+    return B.summary(_layers(spark, root, as_of).silver_readings)
 
 
 # --- gold ------------------------------------------------------------------
@@ -144,7 +144,7 @@ def gold_fact_weighins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def weekly_weight_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per customer and week: readings, mean and sample deviation of weight."""
-    return S.weekly_weight_stats(_layers(spark, root, as_of).silver_weighins)
+    return S.weekly_weight_stats(_layers(spark, root, as_of).silver_readings)
 
 
 def customer_weight_quartiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -154,12 +154,12 @@ def customer_weight_quartiles(spark: SparkSession, root: str, as_of=None) -> Dat
 
 def weighin_sequence_numbers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each customer's readings numbered in time order, before outlier removal."""
-    return S.weighin_sequence_numbers(_layers(spark, root, as_of).silver_weighins)
+    return S.weighin_sequence_numbers(_layers(spark, root, as_of).silver_readings)
 
 
 def weighin_outlier_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Which screen, if any, removed each owned reading."""
-    return S.weighin_outlier_audit(_layers(spark, root, as_of).silver_weighins)
+    return S.weighin_outlier_audit(_layers(spark, root, as_of).silver_readings)
 
 
 def weight_moving_average_7d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -174,12 +174,12 @@ def customer_weight_journey(spark: SparkSession, root: str, as_of=None) -> DataF
 
 def weekly_active_weighers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per week: distinct customers weighing in, readings and soft-deleted readings."""
-    return S.weekly_active_weighers(_layers(spark, root, as_of).silver_weighins)
+    return S.weekly_active_weighers(_layers(spark, root, as_of).silver_readings)
 
 
 def weighin_engagement_streaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Longest run of consecutive weeks with a reading, per customer."""
-    return S.weighin_engagement_streaks(_layers(spark, root, as_of).silver_weighins)
+    return S.weighin_engagement_streaks(_layers(spark, root, as_of).silver_readings)
 
 
 def customer_weight_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -189,17 +189,17 @@ def customer_weight_trend(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def iterative_weekly_outlier_removal(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The weekly deviation screen repeated until no reading is removed."""
-    return S.iterative_weekly_outlier_removal(_layers(spark, root, as_of).silver_weighins)
+    return S.iterative_weekly_outlier_removal(_layers(spark, root, as_of).silver_readings)
 
 
 def body_composition_by_cohort(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Exact body-fat and muscle percentiles by sex and ten-year age band."""
-    return S.body_composition_by_cohort(_layers(spark, root, as_of).silver_weighins)
+    return S.body_composition_by_cohort(_layers(spark, root, as_of).silver_readings)
 
 
 def approx_weekly_active_weighers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Weekly readings with approximately counted distinct customers."""
-    return S.approx_weekly_active_weighers(_layers(spark, root, as_of).silver_weighins)
+    return S.approx_weekly_active_weighers(_layers(spark, root, as_of).silver_readings)
 
 
 def approx_customer_weight_quartiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -209,12 +209,12 @@ def approx_customer_weight_quartiles(spark: SparkSession, root: str, as_of=None)
 
 def approx_weight_percentiles_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Approximate weight percentiles per sex and month."""
-    return S.approx_weight_percentiles_by_month(_layers(spark, root, as_of).silver_weighins)
+    return S.approx_weight_percentiles_by_month(_layers(spark, root, as_of).silver_readings)
 
 
 def heavy_weighin_accounts(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Owner accounts holding at least ``share`` of all owned readings."""
-    return S.heavy_weighin_accounts(_layers(spark, root).bronze_weighins, share)
+    return S.heavy_weighin_accounts(_layers(spark, root).bronze_readings, share)
 
 
 # --- reports ---------------------------------------------------------------
@@ -348,7 +348,7 @@ def customer_version_history(spark: SparkSession, root: str, as_of=None) -> Data
 def late_weighin_report(spark: SparkSession, root: str, lateness_hours: float = 48.0) -> DataFrame:
     """Per week: readings synced late, early, and the worst delay."""
     L = _layers(spark, root)
-    return Q.late_weighin_report(B.shred_weighins(L.raw("raw_weighins"), with_sync=True), lateness_hours)
+    return Q.late_weighin_report(B.shred_weighins(L.raw("raw_weighins"), with_sync=True, columns=["created_at"]), lateness_hours)
 
 
 # --- warehouse -------------------------------------------------------------
@@ -381,7 +381,7 @@ def churn_risk_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def body_fat_estimation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Estimated body-fat percent for every reading, from its other measures."""
-    return M.body_fat_estimation(_layers(spark, root, as_of).silver_weighins)
+    return M.body_fat_estimation(_layers(spark, root, as_of).silver_readings)
 
 
 def next_weight_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -391,10 +391,10 @@ def next_weight_forecast(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def body_composition_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Customers grouped into body-composition segments."""
-    return M.body_composition_segments(_layers(spark, root, as_of).silver_weighins)
+    return M.body_composition_segments(_layers(spark, root, as_of).silver_readings)
 
 
 def shared_scale_reading_attribution(spark: SparkSession, root: str, as_of=None, share: float = 0.01) -> DataFrame:
     """Readings of shared accounts split into the people who took them."""
     L = _layers(spark, root, as_of)
-    return M.shared_scale_reading_attribution(L.silver_weighins, S.heavy_weighin_accounts(L.bronze_weighins, share))
+    return M.shared_scale_reading_attribution(L.silver_readings, S.heavy_weighin_accounts(L.bronze_readings, share))

@@ -35,10 +35,20 @@ def snapshot(raw: DataFrame, landing_table: str | None = None) -> DataFrame:
     return raw.select(*[F.col(f"`{c}`") for c in columns])
 
 
-def shred_weighins(raw_weighins: DataFrame, with_sync: bool = False) -> DataFrame:
-    """One typed row per synced document; fails on malformed JSON or bad values."""
+# The weigh-in columns the analytics and models read: the summary columns
+# plus the water, bone and protein measures used by the body-fat model.
+READING_COLUMNS = [*WEIGHIN_SUMMARY_COLUMNS, "moisture_percent", "body_water_kg", "bone_mass", "protein_percent"]
+
+
+def shred_weighins(raw_weighins: DataFrame, with_sync: bool = False, columns=None) -> DataFrame:
+    """One typed row per synced document; fails on malformed JSON or bad values.
+
+    ``columns`` limits the shred to those weigh-in columns (all 107 by
+    default); a narrow shred keeps plans small for jobs that read few fields.
+    """
     keep = list(SYNC_COLUMNS) if with_sync else []
-    return shred_json(raw_weighins, "_airbyte_data", WEIGHIN_FIELDS, keep=keep)
+    fields = WEIGHIN_FIELDS if columns is None else [f for f in WEIGHIN_FIELDS if f[1] in set(columns)]
+    return shred_json(raw_weighins, "_airbyte_data", fields, keep=keep)
 
 
 def bronze_weighins(raw_weighins: DataFrame) -> DataFrame:

@@ -124,6 +124,10 @@ class Layers:
     def bronze_for(self, landing: str) -> DataFrame:
         return self.table(BRONZE_FOR_LANDING[landing])
 
+    def bronze_rows_for(self, landing: str) -> DataFrame:
+        """The bronze rows of a landing table, weigh-ins limited to the analytics columns."""
+        return self.bronze_readings if landing == "raw_weighins" else self.bronze_for(landing)
+
     # --- silver ------------------------------------------------------------
 
     def _silver(self, name: str) -> DataFrame:
@@ -164,6 +168,22 @@ class Layers:
     def silver_weighins(self) -> DataFrame:
         return self._silver("silver_weighins")
 
+    # --- narrow weigh-in readings for analytics ------------------------------
+
+    @cached_property
+    def bronze_readings(self) -> DataFrame:
+        """Bronze weigh-ins limited to the columns analytics read."""
+        if self._stored("bronze"):
+            return self.bronze_weighins.select(*B.READING_COLUMNS)
+        return B.shred_weighins(self.raw("raw_weighins"), columns=B.READING_COLUMNS)
+
+    @cached_property
+    def silver_readings(self) -> DataFrame:
+        """Silver weigh-ins limited to the columns analytics read."""
+        if self._stored("silver"):
+            return self.silver_weighins.select(*B.READING_COLUMNS)
+        return S.silver_weighins(self.bronze_readings, self.clock)
+
     # --- gold --------------------------------------------------------------
 
     @cached_property
@@ -184,7 +204,7 @@ class Layers:
 
     @cached_property
     def fact_with_ids(self) -> DataFrame:
-        return G.fact_with_ids(self.silver_weighins)
+        return G.fact_with_ids(self.silver_readings)
 
     @cached_property
     def gold_fact_weighins(self) -> DataFrame:
@@ -192,4 +212,4 @@ class Layers:
 
     @cached_property
     def weekly_survivors(self) -> DataFrame:
-        return G.weekly_survivors(self.silver_weighins)
+        return G.weekly_survivors(self.silver_readings)

@@ -34,7 +34,7 @@ def silver_rejects_quarantine(layers: Layers) -> DataFrame:
     frames = []
     for landing in LANDING_TABLES:
         spec = SILVER_BY_LANDING[landing]
-        typed = spec.typed(layers.bronze_for(landing), layers.clock)
+        typed = spec.typed(layers.bronze_rows_for(landing), layers.clock)
         frames.append(
             rejected(typed, spec.rules(typed, layers.clock)).select(
                 F.lit(landing).alias("source_table"), c(spec.record_id).cast("string").alias("record_id"), "rule"
@@ -107,7 +107,7 @@ def layer_row_reconciliation(layers: Layers) -> DataFrame:
         def n(df: DataFrame):
             return df.select(F.count(F.lit(1))).scalar()
 
-        silver = layers.table(spec.silver)
+        silver = layers.silver_readings if landing == "raw_weighins" else layers.table(spec.silver)
         if landing == "customer_raw":
             typed = spec.typed(layers.bronze_for(landing), layers.clock)
             kept_versions = typed.filter(c("customer_id").isNotNull())
@@ -118,7 +118,7 @@ def layer_row_reconciliation(layers: Layers) -> DataFrame:
             spark.range(1).select(
                 F.lit(landing).alias("source_table"),
                 n(layers.raw(landing)).alias("raw_rows"),
-                n(layers.bronze_for(landing)).alias("bronze_rows"),
+                n(layers.bronze_rows_for(landing)).alias("bronze_rows"),
                 n(silver).alias("silver_rows"),
                 n(quarantine.filter(c("source_table") == landing)).alias("rejected_rows"),
                 deduplicated.alias("deduplicated_rows"),

@@ -279,8 +279,8 @@ def weighins_rules(typed: DataFrame, clock: Clock) -> list[Rule]:
 
 
 def silver_weighins(bronze: DataFrame, clock: Clock) -> DataFrame:
-    """All 107 columns of the plausible bronze rows, unchanged."""
-    return keep_valid(bronze, weighins_rules(bronze, clock)).select(*WEIGHIN_COLUMNS)
+    """The plausible bronze rows with their weigh-in columns unchanged (all 107 for a full shred)."""
+    return keep_valid(bronze, weighins_rules(bronze, clock)).select(*[n for n in WEIGHIN_COLUMNS if n in bronze.columns])
 
 
 # --- registry --------------------------------------------------------------
