@@ -159,7 +159,7 @@ def weighin_sequence_numbers(spark: SparkSession, root: str, as_of=None) -> Data
 
 def weighin_outlier_audit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Which screen, if any, removed each owned reading."""
-    return S.weighin_outlier_audit(_layers(spark, root, as_of).silver_readings)
+    return S.weighin_outlier_audit(_layers(spark, root, as_of).owned_readings)
 
 
 def weight_moving_average_7d(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -108,14 +108,14 @@ def owned_readings(silver_weighins: DataFrame) -> DataFrame:
     )
 
 
-def weekly_survivors(silver_weighins: DataFrame) -> DataFrame:
-    """Readings kept by the weekly deviation screen."""
-    return weekly_filter(owned_readings(silver_weighins), "owner_id", "created_at", "weight_kg")
+def weekly_survivors(owned: DataFrame) -> DataFrame:
+    """Owned readings kept by the weekly deviation screen."""
+    return weekly_filter(owned, "owner_id", "created_at", "weight_kg")
 
 
-def kept_readings(silver_weighins: DataFrame) -> DataFrame:
-    """Readings kept by both screens."""
-    return iqr_filter(weekly_survivors(silver_weighins), "owner_id", "weight_kg")
+def kept_readings(owned: DataFrame) -> DataFrame:
+    """Owned readings kept by both screens."""
+    return iqr_filter(weekly_survivors(owned), "owner_id", "weight_kg")
 
 
 def pct_change(value: Column, previous: Column) -> Column:
@@ -125,7 +125,12 @@ def pct_change(value: Column, previous: Column) -> Column:
 
 def fact_with_ids(silver_weighins: DataFrame) -> DataFrame:
     """The fact rows plus ``weighin_id``, which orders ties between equal times."""
-    kept = kept_readings(silver_weighins)
+    return fact_from_owned(owned_readings(silver_weighins))
+
+
+def fact_from_owned(owned: DataFrame) -> DataFrame:
+    """The fact (with ``weighin_id``) from the owned readings of ``owned_readings``."""
+    kept = kept_readings(owned)
     lagged = bucketed_lag(kept, ["owner_id"], FACT_ORDER, F.to_date("created_at"), MEASURES)
     return lagged.select(
         c("owner_id").alias("customer_id"),

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import Clock, job_clock
+from ..config import Clock, checkpoint_root, job_clock
 from ..sources.tables import read_raw, read_table
 from . import bronze as B
 from . import gold as G
@@ -202,9 +202,26 @@ class Layers:
     def gold_dim_objectives(self) -> DataFrame:
         return G.gold_dim_objectives(self.silver_objectives, self.silver_customer_objectives)
 
+    @cached_property
+    def owned_readings(self) -> DataFrame:
+        """Silver readings with an owner and a time, in six columns.
+
+        The fact joins these readings with several of their own aggregates,
+        so a plan reads them once per branch. From stored Parquet that is a
+        cheap column-pruned scan; from landing documents each scan would parse
+        the JSON again, so the readings are checkpointed once (to the shared
+        checkpoint folder) and every branch reads the checkpoint. The
+        checkpoint keeps the scan's partitions and row order.
+        """
+        owned = G.owned_readings(self.silver_readings)
+        if self._stored("silver"):
+            return owned
+        checkpoint_root(self.spark)
+        return owned.checkpoint(eager=True)
+
     @cached_property
     def fact_with_ids(self) -> DataFrame:
-        return G.fact_with_ids(self.silver_readings)
+        return G.fact_from_owned(self.owned_readings)
 
     @cached_property
     def gold_fact_weighins(self) -> DataFrame:
@@ -212,4 +229,4 @@ class Layers:
 
     @cached_property
     def weekly_survivors(self) -> DataFrame:
-        return G.weekly_survivors(self.silver_readings)
+        return G.weekly_survivors(self.owned_readings)

@@ -24,7 +24,6 @@ from ..operators.outliers import (
 from ..operators.percentiles import exact_percentiles
 from ..operators.rolling import trailing_stats
 from ..operators.sequence import bucketed_row_number, join_on_keys
-from .gold import owned_readings
 
 c = F.col
 
@@ -67,9 +66,10 @@ def weighin_sequence_numbers(silver_weighins: DataFrame) -> DataFrame:
     ).select("weighin_id", "customer_id", "weighin_date", "weighin_number")
 
 
-def weighin_outlier_audit(silver_weighins: DataFrame) -> DataFrame:
-    """Every owned reading with its week's statistics and which screen, if any, removed it."""
-    staged = attach_weekly_stats(owned_readings(silver_weighins), "owner_id", "created_at", "weight_kg").withColumn(
+def weighin_outlier_audit(owned: DataFrame) -> DataFrame:
+    """Every owned reading (see ``gold.owned_readings``) with its week's statistics
+    and which screen, if any, removed it."""
+    staged = attach_weekly_stats(owned, "owner_id", "created_at", "weight_kg").withColumn(
         "_weekly_ok", within_weekly_band(c("weight_kg"), c("weekly_avg_weight"), c("weekly_stddev_weight"))
     )
     fences = iqr_bounds(quartiles(staged.filter(c("_weekly_ok")), "owner_id", "weight_kg")).select(
