@@ -161,8 +161,8 @@ def fact_weighins_weekly_export(spark: SparkSession, fact: DataFrame, path: str)
         "week_start_date", *G.FACT_COLUMNS
     )
     table = "weekly_export_" + hashlib.sha1(path.encode()).hexdigest()[:12]
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        old = _week_digests(spark.read.parquet(path))
+    if path_exists(spark, path):
+        old = _week_digests(spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
         new = _week_digests(rows)
         changed = new.join(old, ["week_start_date", "_rows", "_digest"], "left_anti").select("week_start_date")
         emptied = [r.week_start_date for r in old.join(new, "week_start_date", "left_anti").select("week_start_date").collect()]
@@ -187,5 +187,5 @@ def fact_weighins_weekly_export(spark: SparkSession, fact: DataFrame, path: str)
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in rows.schema.fields if f.name != "week_start_date")
         for week in emptied:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (week_start_date = DATE'{week.isoformat()}') SELECT {nothing} WHERE false")
-    return spark.read.parquet(path).select("week_start_date", *G.FACT_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select("week_start_date", *G.FACT_COLUMNS)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -48,12 +49,21 @@ def _layers_for(spark: SparkSession, layer: str, clock: Clock, raw_root: str, ro
 
 
 def _publish_layer(spark: SparkSession, layer: str, clock: Clock, raw_root: str, root: str, run: str) -> list[tuple]:
+    """Write every table of one layer; returns (layer, table, rows) in table order.
+
+    Tables of a layer do not depend on each other, so their jobs are
+    submitted together from driver threads and share the cluster; the
+    layer finishes when all of them are committed.
+    """
     layers = _layers_for(spark, layer, clock, raw_root, root)
-    written = []
-    for name in LAYER_TABLES[layer]:
-        folder = write_table(layers.table(name), root, layer, name, run)
-        written.append((layer, name, spark.read.parquet(folder).count()))
-    return written
+    frames = {name: layers.table(name) for name in LAYER_TABLES[layer]}
+
+    def publish(name: str) -> tuple:
+        folder = write_table(frames[name], root, layer, name, run)
+        return (layer, name, spark.read.parquet(folder).count())
+
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return list(pool.map(publish, frames))
 
 
 def check_inputs(spark: SparkSession, layer: str, raw_root: str, root: str) -> None:
