@@ -11,6 +11,8 @@ Shared common table expressions are kept as constants and concatenated.
 
 from __future__ import annotations
 
+from ..sources.schemas import expected_json_keys
+
 CLOCK = """clock AS (
     SELECT CAST(COALESCE(getvariable('as_of'), timezone('UTC', now())) AS TIMESTAMP) AS as_of,
            CAST(CAST(COALESCE(getvariable('as_of'), timezone('UTC', now())) AS TIMESTAMP) AS DATE) AS today,
@@ -220,6 +222,10 @@ DIM_OBJECTIVES = """dim_obj AS (
 )"""
 
 
+# The top-level document keys the shred reads, as VALUES rows.
+_EXPECTED_KEY_ROWS = ",\n".join(f"    ('{key}')" for key in expected_json_keys())
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
@@ -559,6 +565,80 @@ SELECT week_start_date, count(*) AS weighins, count(*) FILTER (WHERE delay > 48
        count(*) FILTER (WHERE delay < 0) AS early_weighins, max(delay) / 3600000000.0 AS max_delay_hours
 FROM d GROUP BY 1"""
 
+
+RAW_CAST_VALIDATION_SQL = """WITH checks AS (
+    SELECT 'customer_raw' AS source_table, c.column_name, c.value
+    FROM customer_raw, LATERAL (VALUES
+        ('customerBirthDate', "customerBirthDate", 'date'), ('firstStartDate', "firstStartDate", 'date'),
+        ('acquiredDate', "acquiredDate", 'date'), ('firstPaymentDate', "firstPaymentDate", 'date'),
+        ('lastChargePaidDate', "lastChargePaidDate", 'date'), ('churnDate', "churnDate", 'date'),
+        ('customerCreatedAt', "customerCreatedAt", 'timestamp'), ('customerHeight', "customerHeight", 'double'),
+        ('customerInOnboarding', "customerInOnboarding", 'boolean')) AS c(column_name, value, kind)
+    WHERE c.value IS NOT NULL AND c.value <> '' AND CASE c.kind
+        WHEN 'date' THEN TRY_CAST(c.value AS DATE) IS NULL
+        WHEN 'timestamp' THEN TRY_CAST(c.value AS TIMESTAMP) IS NULL
+        WHEN 'double' THEN TRY_CAST(c.value AS DOUBLE) IS NULL
+        ELSE lower(c.value) NOT IN ('true', 'false', 't', 'f') END
+    UNION ALL
+    SELECT 'customer_meal_plan', c.column_name, c.value
+    FROM customer_meal_plan, LATERAL (VALUES ('createdAt', "createdAt"), ('startDate', "startDate"), ('endDate', "endDate")) AS c(column_name, value)
+    WHERE c.value IS NOT NULL AND c.value <> '' AND TRY_CAST(c.value AS TIMESTAMP) IS NULL
+    UNION ALL
+    SELECT 'customer_medicines_prescriptions', c.column_name, c.value
+    FROM customer_medicines_prescriptions, LATERAL (VALUES ('createdAt', "createdAt"), ('updatedAt', "updatedAt")) AS c(column_name, value)
+    WHERE c.value IS NOT NULL AND c.value <> '' AND TRY_CAST(c.value AS TIMESTAMP) IS NULL
+    UNION ALL
+    SELECT 'customer_objectives', c.column_name, c.value
+    FROM customer_objectives, LATERAL (VALUES ('createdAt', "createdAt"), ('startDate', "startDate"), ('updatedAt', "updatedAt")) AS c(column_name, value)
+    WHERE c.value IS NOT NULL AND c.value <> '' AND TRY_CAST(c.value AS TIMESTAMP) IS NULL
+    UNION ALL
+    SELECT 'meal_plans', 'createdAt', "createdAt" FROM meal_plans
+    WHERE "createdAt" IS NOT NULL AND "createdAt" <> '' AND TRY_CAST("createdAt" AS TIMESTAMP) IS NULL
+    UNION ALL
+    SELECT 'medicines', 'deletedAt', "deletedAt" FROM medicines
+    WHERE "deletedAt" IS NOT NULL AND "deletedAt" <> '' AND TRY_CAST("deletedAt" AS TIMESTAMP) IS NULL
+)
+SELECT source_table, column_name, value AS bad_value, count(*) AS occurrences FROM checks GROUP BY 1, 2, 3"""
+
+HEAVY_WEIGHIN_ACCOUNTS_SQL = _with(BRONZE_WEIGHINS) + """, owned AS (SELECT owner_id FROM bronze_w WHERE owner_id IS NOT NULL),
+counts AS (SELECT owner_id, count(*) AS approx_weighins FROM owned GROUP BY owner_id)
+SELECT owner_id, approx_weighins, approx_weighins / (SELECT count(*) FROM owned) AS approx_share
+FROM counts WHERE approx_weighins >= 0.01 * (SELECT count(*) FROM owned)"""
+
+FACT_WEIGHINS_WEEKLY_EXPORT_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT) + """SELECT
+    CAST(date_trunc('week', weighin_date) AS DATE) AS week_start_date, * EXCLUDE (weighin_id) FROM fact_ids"""
+
+WEIGHIN_JSON_KEY_AUDIT_SQL = """WITH keys AS (
+    SELECT DISTINCT r.rowid AS doc, k.key
+    FROM (SELECT row_number() OVER () AS rowid, _airbyte_data FROM raw_weighins) r,
+         LATERAL (SELECT unnest(json_keys(r._airbyte_data)) AS key) k
+), expected(key) AS (VALUES
+""" + _EXPECTED_KEY_ROWS + """)
+SELECT k.key AS json_key, count(*) AS documents,
+       (SELECT min(e.key) FROM expected e WHERE lower(e.key) = lower(k.key)) AS close_match
+FROM keys k WHERE k.key NOT IN (SELECT key FROM expected) GROUP BY k.key"""
+
+LAYER_ROW_RECONCILIATION_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, SILVER_CUSTOMER, SILVER_MEAL_PLAN_ASSIGNMENTS,
+    SILVER_PRESCRIPTIONS, SILVER_OBJECTIVE_ASSIGNMENTS, SILVER_MEAL_PLANS, SILVER_MEDICINES, SILVER_OBJECTIVES) + """SELECT * FROM (VALUES
+    ('customer_raw', (SELECT count(*) FROM customer_raw), (SELECT count(*) FROM customer_raw), (SELECT count(*) FROM silver_c),
+        (SELECT count(*) FROM customer_raw WHERE "CustomerId" IS NULL),
+        (SELECT count(*) FROM customer_raw WHERE "CustomerId" IS NOT NULL) - (SELECT count(*) FROM silver_c)),
+    ('customer_meal_plan', (SELECT count(*) FROM customer_meal_plan), (SELECT count(*) FROM customer_meal_plan),
+        (SELECT count(*) FROM silver_cmp), (SELECT count(*) FROM customer_meal_plan) - (SELECT count(*) FROM silver_cmp), 0),
+    ('customer_medicines_prescriptions', (SELECT count(*) FROM customer_medicines_prescriptions), (SELECT count(*) FROM customer_medicines_prescriptions),
+        (SELECT count(*) FROM silver_cmed), (SELECT count(*) FROM customer_medicines_prescriptions) - (SELECT count(*) FROM silver_cmed), 0),
+    ('customer_objectives', (SELECT count(*) FROM customer_objectives), (SELECT count(*) FROM customer_objectives),
+        (SELECT count(*) FROM silver_cobj), (SELECT count(*) FROM customer_objectives) - (SELECT count(*) FROM silver_cobj), 0),
+    ('meal_plans', (SELECT count(*) FROM meal_plans), (SELECT count(*) FROM meal_plans), (SELECT count(*) FROM silver_mp),
+        (SELECT count(*) FROM meal_plans) - (SELECT count(*) FROM silver_mp), 0),
+    ('medicines', (SELECT count(*) FROM medicines), (SELECT count(*) FROM medicines), (SELECT count(*) FROM silver_med),
+        (SELECT count(*) FROM medicines) - (SELECT count(*) FROM silver_med), 0),
+    ('objectives', (SELECT count(*) FROM objectives), (SELECT count(*) FROM objectives), (SELECT count(*) FROM silver_obj),
+        (SELECT count(*) FROM objectives) - (SELECT count(*) FROM silver_obj), 0),
+    ('raw_weighins', (SELECT count(*) FROM raw_weighins), (SELECT count(*) FROM raw_weighins), (SELECT count(*) FROM silver_w),
+        (SELECT count(*) FROM raw_weighins) - (SELECT count(*) FROM silver_w), 0)
+) AS t(source_table, raw_rows, bronze_rows, silver_rows, rejected_rows, deduplicated_rows)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "bronze_customer": BRONZE_CUSTOMER_SQL,
@@ -611,4 +691,9 @@ REFERENCE_SQL: dict[str, str] = {
     "weighin_sync_reemissions": WEIGHIN_SYNC_REEMISSIONS_SQL,
     "customer_version_conflicts": CUSTOMER_VERSION_CONFLICTS_SQL,
     "late_weighin_report": LATE_WEIGHIN_REPORT_SQL,
+    "raw_cast_validation": RAW_CAST_VALIDATION_SQL,
+    "heavy_weighin_accounts": HEAVY_WEIGHIN_ACCOUNTS_SQL,
+    "fact_weighins_weekly_export": FACT_WEIGHINS_WEEKLY_EXPORT_SQL,
+    "weighin_json_key_audit": WEIGHIN_JSON_KEY_AUDIT_SQL,
+    "layer_row_reconciliation": LAYER_ROW_RECONCILIATION_SQL,
 }
