@@ -15,13 +15,28 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..config import Clock
+from ..config import Clock, checkpoint_root
 from ..functions.calendar import week_start
 from ..operators.rules import all_pass
 from ..operators.sequence import dedupe_latest
 from ..sources.schemas import WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
-from ..sources.tables import committed_snapshot, path_exists, read_table, table_path, write_table
+from ..sources.tables import (
+    BUCKET,
+    DEFAULT_BUCKETS,
+    append_bucketed,
+    committed_snapshot,
+    key_bucket,
+    path_exists,
+    read_keyed,
+    read_table,
+    read_touched_buckets,
+    replace_buckets,
+    table_path,
+    upsert_by_key,
+    write_table,
+)
 from . import bronze as B
 from . import gold as G
 from . import silver as S
@@ -77,34 +92,42 @@ def latest_versions(shredded_with_sync: DataFrame) -> DataFrame:
     return dedupe_latest(rows, ["id"], emission_order())
 
 
-def merge_weighin_batch(current: DataFrame | None, batch_raw: DataFrame, clock: Clock) -> DataFrame:
-    """The weigh-in version table after one batch: the latest version of every id seen.
+def merge_weighin_batch(spark: SparkSession, path: str, batch_raw: DataFrame, clock: Clock, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert one batch into the weigh-in version table: the latest version of every id seen.
 
-    Invalid latest versions are kept in the state with ``is_valid`` false, so
-    that an older version arriving later cannot resurrect the document.
+    The table is partitioned by a hash bucket of the id and only buckets
+    holding an id of the batch are read and rewritten. Invalid latest
+    versions stay in the table with ``is_valid`` false, so an older version
+    arriving later cannot resurrect the document.
     """
     incoming = latest_versions(B.shred_weighins(batch_raw, with_sync=True))
+    incoming = incoming.select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id")
+    staged = incoming.withColumn(BUCKET, key_bucket(["id"], buckets))
+    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
+    schema = T.StructType([*staged.schema.fields, T.StructField("is_valid", T.BooleanType(), True)])
+    current = read_touched_buckets(spark, path, schema, touched)
     if current is not None:
-        keys = incoming.select("id").distinct()
-        touched, untouched = _touched(current.drop("is_valid"), keys, "id")
-        incoming = latest_versions(incoming.withColumnRenamed("emitted_at", "_airbyte_emitted_at").unionByName(
-            touched.withColumnRenamed("emitted_at", "_airbyte_emitted_at")
-        ))
-    validity = all_pass(S.weighins_rules(incoming, clock))
-    merged = incoming.select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id", validity.alias("is_valid"))
-    if current is None:
-        return merged
-    return untouched.withColumn("is_valid", all_pass(S.weighins_rules(untouched, clock))).select(*merged.columns).unionByName(merged)
+        checkpoint_root(spark)
+        same_ids = current.drop("is_valid").join(staged.select("id"), "id", "left_semi")
+        candidates = staged.unionByName(same_ids).withColumnRenamed("emitted_at", "_airbyte_emitted_at")
+        winners = latest_versions(candidates)
+        others = current.join(staged.select("id"), "id", "left_anti")
+        staged = others.unionByName(
+            winners.withColumn("is_valid", all_pass(S.weighins_rules(winners, clock)))
+        ).checkpoint(eager=True)
+    else:
+        staged = staged.withColumn("is_valid", all_pass(S.weighins_rules(staged, clock)))
+    replace_buckets(staged, path)
 
 
 def weighin_incremental_merge(
     spark: SparkSession, batches: Iterable[DataFrame], root: str, clock: Clock, table: str = "silver_weighins_merged"
 ) -> DataFrame:
     """Merge synced weigh-in batches into a table keyed by document id; returns the valid rows."""
+    path = table_path(root, "silver", table)
     for batch in batches:
-        merged = merge_weighin_batch(_current(spark, root, "silver", table), batch, clock)
-        write_table(merged, root, "silver", table)
-    state = read_table(spark, root, "silver", table)
+        merge_weighin_batch(spark, path, batch, clock)
+    state = read_keyed(spark, path)
     return state.filter(c("is_valid")).select(*WEIGHIN_SUMMARY_COLUMNS, "emitted_at")
 
 
@@ -116,27 +139,32 @@ def fact_incremental_restatement(
 ) -> DataFrame:
     """Keep the weigh-in fact current by recomputing only the owners each batch touches.
 
-    Silver readings accumulate batch by batch; after each batch the fact
-    rows of every owner in it are recomputed over all readings so far and
-    replace that owner's previous rows. A customer's fact depends only on
+    Silver readings are appended batch by batch into owner-bucket partitions;
+    after each batch the fact rows of every owner in it are recomputed from
+    that owner's readings so far (reading only the touched buckets) and
+    replace the owner's previous rows. A customer's fact depends only on
     their own readings, so the result equals a full rebuild.
     """
-    readings_table = f"{table}_readings"
+    readings_path = table_path(root, "silver", f"{table}_readings")
+    fact_path = table_path(root, "gold", table)
     for batch in batches:
-        shredded = B.shred_weighins(batch)
-        valid = S.silver_weighins(shredded, clock)
-        readings = _current(spark, root, "silver", readings_table)
-        readings = valid if readings is None else readings.unionByName(valid)
-        write_table(readings, root, "silver", readings_table)
-        readings = read_table(spark, root, "silver", readings_table)
-        owners = shredded.filter(c("owner_id").isNotNull()).select("owner_id").distinct()
-        recomputed = G.fact_with_ids(readings.join(owners, "owner_id", "left_semi"))
-        fact = _current(spark, root, "gold", table)
-        if fact is not None:
-            kept = fact.join(owners.withColumnRenamed("owner_id", "customer_id"), "customer_id", "left_anti")
-            recomputed = kept.unionByName(recomputed)
-        write_table(recomputed, root, "gold", table)
-    return read_table(spark, root, "gold", table).select(*G.FACT_COLUMNS)
+        shredded = B.shred_weighins(batch, columns=B.READING_COLUMNS)
+        append_bucketed(S.silver_weighins(shredded, clock).withColumnRenamed("owner_id", "customer_id"), readings_path, ["customer_id"])
+        owners = shredded.filter(c("owner_id").isNotNull()).select(c("owner_id").alias("customer_id")).distinct()
+        touched = [r[BUCKET] for r in owners.select(key_bucket(["customer_id"], DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()]
+        readings = (
+            read_keyed_buckets(spark, readings_path, touched)
+            .join(owners, "customer_id", "left_semi")
+            .withColumnRenamed("customer_id", "owner_id")
+        )
+        recomputed = G.fact_with_ids(readings)
+        upsert_by_key(spark, recomputed, fact_path, ["customer_id"], replaced=owners)
+    return read_keyed(spark, fact_path).select(*G.FACT_COLUMNS)
+
+
+def read_keyed_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame:
+    """Rows of a bucket-partitioned table in the given buckets, without the bucket column."""
+    return spark.read.parquet(path).filter(c(BUCKET).isin(touched)).drop(BUCKET)
 
 
 # --- weekly export ---------------------------------------------------------

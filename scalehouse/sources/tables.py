@@ -16,8 +16,10 @@ and rollback; pruning them is a storage-retention decision left to operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..config import run_id
+from ..config import checkpoint_root, run_id
 from .schemas import RAW_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
@@ -86,3 +88,75 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, run: str | None
     folder = f"{table_path(root, layer, name)}/{SNAPSHOTS}/{run or run_id()}"
     df.write.mode("overwrite").parquet(folder)
     return folder
+
+
+# --- keyed tables ----------------------------------------------------------
+
+BUCKET = "_bucket"
+# Hash buckets of a keyed table; a batch rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(keys: list[str], buckets: int):
+    """The storage bucket of a key: a stable hash of the key columns."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_touched_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame | None:
+    """Rows of a keyed table in the given buckets (partition-pruned), or None if it does not exist."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+
+
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``rows`` (which carries ``_bucket``); other buckets stay.
+
+    ``rows`` must not read from ``path`` itself (checkpoint it first).
+    """
+    (
+        rows.write.partitionBy(BUCKET)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(path)
+    )
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    buckets: int = DEFAULT_BUCKETS,
+    replaced: DataFrame | None = None,
+) -> None:
+    """Replace all rows of the given keys in a bucket-partitioned Parquet table.
+
+    Every existing row whose key is in ``replaced`` (default: the keys of
+    ``updates``) is dropped and ``updates`` is inserted; a key may have many
+    rows. Only the buckets holding such a key are read and rewritten, so a
+    small batch costs in proportion to the buckets it touches, not to the
+    table. Replaying the same updates rewrites the same rows.
+    """
+    staged = updates.withColumn(BUCKET, key_bucket(keys, buckets))
+    replaced_keys = (replaced if replaced is not None else updates).select(*keys).distinct()
+    replaced_keys = replaced_keys.withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = [r[BUCKET] for r in replaced_keys.select(BUCKET).distinct().collect()]
+    schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
+    current = read_touched_buckets(spark, path, schema, touched)
+    if current is not None:
+        checkpoint_root(spark)
+        kept = current.join(replaced_keys.drop(BUCKET), keys, "left_anti")
+        staged = kept.unionByName(staged).checkpoint(eager=True)
+    if touched:
+        replace_buckets(staged, path)
+
+
+def append_bucketed(rows: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Append rows to a bucket-partitioned table (buckets by ``keys``)."""
+    rows.withColumn(BUCKET, key_bucket(keys, buckets)).write.partitionBy(BUCKET).mode("append").parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """A bucket-partitioned keyed table without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)

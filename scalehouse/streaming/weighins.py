@@ -13,9 +13,13 @@ losing or duplicating rows:
 * ``start_weekly_stats`` keeps per customer-week counts and mean weight in
   state; a late reading updates its own week whenever it arrives.
 
-The keyed jobs run in update mode and merge each micro-batch's changed keys
-into a published table keyed by id (or customer and week); replaying a
+The keyed jobs run in update mode and upsert each micro-batch's changed keys
+into a table partitioned by a hash bucket of the key (id, or customer and
+week), rewriting only the buckets the micro-batch touches; replaying a
 micro-batch after a restart rewrites the same keys with the same values.
+The state of the latest-version job grows with the number of documents (no
+watermark may drop a late re-emission); large deployments should use the
+RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from ..functions.calendar import week_start
 from ..plans import bronze as B
 from ..plans import silver as S
 from ..sources.schemas import RAW_WEIGHINS, WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
-from ..sources.tables import committed_snapshot, read_table, table_path, write_table
+from ..sources.tables import read_keyed, table_path, upsert_by_key
 
 c = F.col
 
@@ -62,11 +66,7 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _merge_keys(spark: SparkSession, updates: DataFrame, root: str, table: str, keys: list[str]) -> None:
-    path = table_path(root, "silver", table)
-    if committed_snapshot(spark, path) is not None:
-        current = read_table(spark, root, "silver", table)
-        updates = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    write_table(updates, root, "silver", table)
+    upsert_by_key(spark, updates, table_path(root, "silver", table), keys)
 
 
 def start_dedup_latest(
@@ -95,7 +95,7 @@ def start_dedup_latest(
 
 
 def read_latest(spark: SparkSession, root: str, table: str = "weighins_latest") -> DataFrame:
-    return read_table(spark, root, "silver", table).select(*WEIGHIN_SUMMARY_COLUMNS, "emitted_at")
+    return read_keyed(spark, table_path(root, "silver", table)).select(*WEIGHIN_SUMMARY_COLUMNS, "emitted_at")
 
 
 def start_weekly_stats(
@@ -128,4 +128,6 @@ def start_weekly_stats(
 
 
 def read_weekly_stats(spark: SparkSession, root: str, table: str = "weekly_stats_live") -> DataFrame:
-    return read_table(spark, root, "silver", table)
+    return read_keyed(spark, table_path(root, "silver", table)).select(
+        "customer_id", "week_start_date", "num_weighins", "weekly_avg_weight"
+    )
