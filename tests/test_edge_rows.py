@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from scalehouse.config import Clock
 from scalehouse.plans import bronze as B
