@@ -80,7 +80,18 @@ def first_failed(rules: Sequence[Rule]) -> Column:
 
 
 def keep_valid(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return df.filter(all_pass(rules)) if rules else df
+    """Rows for which every rule holds.
+
+    A filter already drops rows whose condition is NULL, so the bare
+    conditions are used: they stay simple comparisons that Spark can push
+    into a Parquet scan (range and date checks skip row groups).
+    """
+    if not rules:
+        return df
+    condition = rules[0].holds
+    for rule in rules[1:]:
+        condition = condition & rule.holds
+    return df.filter(condition)
 
 
 def rejected(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
