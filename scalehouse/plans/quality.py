@@ -12,7 +12,7 @@ from ..functions.casts import blank_as_null, cast_blank_as_null, castable
 from ..functions.cleaning import null_after
 from ..functions.json import parse_text_fields, top_level_keys, unwrap_extended_json
 from ..operators.joins import broadcast_if_small
-from ..operators.rules import rejected
+from ..operators.rules import all_pass, rejected
 from ..sources.schemas import RAW_SCHEMAS, expected_json_keys
 from .layers import LANDING_TABLES, Layers
 from .silver import SILVER_BY_LANDING, customer_version_order
@@ -97,34 +97,35 @@ def raw_cast_validation(layers: Layers) -> DataFrame:
 
 
 def layer_row_reconciliation(layers: Layers) -> DataFrame:
-    """Row counts per landing table through bronze and silver, with rejects and dropped duplicates."""
-    spark = layers.spark
-    quarantine = silver_rejects_quarantine(layers)
-    rows = []
+    """Row counts per landing table through bronze and silver, with rejects and dropped duplicates.
+
+    Each table's typed rows are scanned once: one aggregation counts them and
+    splits them into valid and rejected by the silver rules. Only customers
+    need a second pass, for the versions deduplication drops.
+    """
+    frames = []
     for landing in LANDING_TABLES:
         spec = SILVER_BY_LANDING[landing]
-
-        def n(df: DataFrame):
-            return df.select(F.count(F.lit(1))).scalar()
-
-        silver = layers.silver_readings if landing == "raw_weighins" else layers.table(spec.silver)
+        typed = spec.typed(layers.bronze_rows_for(landing), layers.clock)
+        valid = all_pass(spec.rules(typed, layers.clock))
+        raw_rows = layers.raw(landing).select(F.count(F.lit(1))).scalar()
         if landing == "customer_raw":
-            typed = spec.typed(layers.bronze_for(landing), layers.clock)
-            kept_versions = typed.filter(c("customer_id").isNotNull())
-            deduplicated = n(kept_versions) - n(silver)
+            silver_rows = layers.silver_customer.select(F.count(F.lit(1))).scalar()
+            deduplicated = F.count(F.when(valid, 1)) - silver_rows
         else:
+            silver_rows = F.count(F.when(valid, 1))
             deduplicated = F.lit(0).cast("long")
-        rows.append(
-            spark.range(1).select(
+        frames.append(
+            typed.agg(
                 F.lit(landing).alias("source_table"),
-                n(layers.raw(landing)).alias("raw_rows"),
-                n(layers.bronze_rows_for(landing)).alias("bronze_rows"),
-                n(silver).alias("silver_rows"),
-                n(quarantine.filter(c("source_table") == landing)).alias("rejected_rows"),
+                raw_rows.alias("raw_rows"),
+                F.count(F.lit(1)).alias("bronze_rows"),
+                silver_rows.alias("silver_rows"),
+                F.count(F.when(~valid, 1)).alias("rejected_rows"),
                 deduplicated.alias("deduplicated_rows"),
             )
         )
-    return _union(rows)
+    return _union(frames)
 
 
 def gold_key_duplicates(layers: Layers) -> DataFrame:
