@@ -33,19 +33,27 @@ def attach_weekly_stats(rows: DataFrame, key: str, ts: str, value: str) -> DataF
     return rows.withColumn("week_start_date", week_start(F.col(ts))).join(stats, [key, "week_start_date"])
 
 
-def within_weekly_band(value: Column, mean: Column, sd: Column, k: float = WEEKLY_DEVIATIONS) -> Column:
-    """|value - mean| <= k * sd in plain double arithmetic; NULL is False."""
-    return F.coalesce(F.abs(value - mean) <= F.lit(k) * sd, F.lit(False))
+def within_weekly_band(value: Column, mean: Column, sd: Column, k: float = WEEKLY_DEVIATIONS, tolerance: float = 0.0) -> Column:
+    """|value - mean| <= k * sd (+ tolerance) in plain double arithmetic; NULL is False.
+
+    With the default tolerance of 0 the rule is literal: a week of identical
+    readings whose double mean is off by one unit in the last place drops
+    them all; a tolerance such as 1e-9 keeps such weeks.
+    """
+    limit = F.lit(k) * sd if not tolerance else F.lit(k) * sd + F.lit(tolerance)
+    return F.coalesce(F.abs(value - mean) <= limit, F.lit(False))
 
 
-def weekly_filter(rows: DataFrame, key: str, ts: str, value: str, k: float = WEEKLY_DEVIATIONS) -> DataFrame:
+def weekly_filter(
+    rows: DataFrame, key: str, ts: str, value: str, k: float = WEEKLY_DEVIATIONS, tolerance: float = 0.0
+) -> DataFrame:
     """Keep rows within k sample deviations of their key-week mean.
 
     A NULL value, or a week with fewer than two values, drops the row.
     """
     staged = attach_weekly_stats(rows, key, ts, value)
     return staged.filter(
-        within_weekly_band(F.col(value), F.col("weekly_avg_weight"), F.col("weekly_stddev_weight"), k)
+        within_weekly_band(F.col(value), F.col("weekly_avg_weight"), F.col("weekly_stddev_weight"), k, tolerance)
     ).drop("week_start_date", "num_weighins", "weekly_avg_weight", "weekly_stddev_weight")
 
 

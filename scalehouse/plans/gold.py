@@ -15,12 +15,12 @@ history (see ``operators.outliers`` and ``operators.sequence``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import join_catalogue
 from ..operators.outliers import iqr_filter, weekly_filter
-from ..operators.sequence import bucketed_lag
+from ..operators import frames
 
 c = F.col
 
@@ -118,11 +118,6 @@ def kept_readings(owned: DataFrame) -> DataFrame:
     return iqr_filter(weekly_survivors(owned), "owner_id", "weight_kg")
 
 
-def pct_change(value: Column, previous: Column) -> Column:
-    """100 x (value - previous) / previous; NULL if either is NULL or previous is 0."""
-    return F.lit(100.0) * (value - previous) / F.nullif(previous, F.lit(0.0))
-
-
 def fact_with_ids(silver_weighins: DataFrame) -> DataFrame:
     """The fact rows plus ``weighin_id``, which orders ties between equal times."""
     return fact_from_owned(owned_readings(silver_weighins))
@@ -130,18 +125,21 @@ def fact_with_ids(silver_weighins: DataFrame) -> DataFrame:
 
 def fact_from_owned(owned: DataFrame) -> DataFrame:
     """The fact (with ``weighin_id``) from the owned readings of ``owned_readings``."""
-    kept = kept_readings(owned)
-    lagged = bucketed_lag(kept, ["owner_id"], FACT_ORDER, F.to_date("created_at"), MEASURES)
-    return lagged.select(
+    kept = frames.with_previous(kept_readings(owned), "owner_id", FACT_ORDER, MEASURES)
+    deltas = frames.lag_delta(
+        kept, "owner_id", FACT_ORDER, {"weight_kg": "weight_change", "skeletal_muscle_kg": "skeletal_muscle_change"}
+    )
+    changes = frames.lag_pct_change(
+        deltas, "owner_id", FACT_ORDER, {"weight_kg": "weight_pct_change", "body_fat_percent": "body_fat_pct_change"}
+    )
+    return changes.select(
         c("owner_id").alias("customer_id"),
         c("created_at").alias("weighin_date"),
         *MEASURES,
-        F.coalesce(c("weight_kg") - c("prev_weight_kg"), F.lit(0.0)).alias("weight_change"),
-        F.coalesce(c("skeletal_muscle_kg") - c("prev_skeletal_muscle_kg"), F.lit(0.0)).alias(
-            "skeletal_muscle_change"
-        ),
-        pct_change(c("weight_kg"), c("prev_weight_kg")).alias("weight_pct_change"),
-        pct_change(c("body_fat_percent"), c("prev_body_fat_percent")).alias("body_fat_pct_change"),
+        "weight_change",
+        "skeletal_muscle_change",
+        "weight_pct_change",
+        "body_fat_pct_change",
         c("id").alias("weighin_id"),
     )
 

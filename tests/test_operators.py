@@ -98,3 +98,23 @@ def test_exact_percentiles_match_duckdb_quantile_cont(spark):
     for k, q1, q3, n in con.sql("select k, quantile_cont(v, 0.25), quantile_cont(v, 0.75), count(v) from s group by k").fetchall():
         if n:
             assert got[k] == (q1, q3, n)
+
+
+def test_frame_operators_compose(spark):
+    from scalehouse.config import Clock
+    from scalehouse.operators import frames
+
+    clock = Clock.of("2024-01-25 12:00:00")
+    # Made-up rows for the test.
+    df = spark.createDataFrame(
+        [("a", "2024-01-02", " X ", "", 5), ("b", "2099-01-01", None, "N/A", 0), (None, "", "Y", "7", 101)],
+        "id string, d string, cat string, slot string, n int",
+    )
+    typed = frames.cast_blank_as_null(df, {"d": "date"})
+    out = frames.null_sentinels(frames.null_future(frames.normalize_category(typed, ["cat"]), ["d"], clock.today), ["slot"], ["N/A", ""])
+    rows = {r.id: r for r in frames.fill_defaults(out, {"slot": "none"}).collect()}
+    assert rows["b"].d is None and rows["a"].cat == " x " and rows[None].cat == "y"
+    assert rows["a"].slot == "none" and rows["b"].slot == "none" and rows[None].slot == "7"
+    assert [r.id for r in frames.filter_range(frames.require_not_null(df, ["id"]), {"n": (1, 100)}).collect()] == ["a"]
+    renamed = frames.project_rename(df, {"n": "count", "id": "key"})
+    assert renamed.columns == ["count", "key"]
