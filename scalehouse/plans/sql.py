@@ -639,6 +639,46 @@ LAYER_ROW_RECONCILIATION_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, SI
         (SELECT count(*) FROM raw_weighins) - (SELECT count(*) FROM silver_w), 0)
 ) AS t(source_table, raw_rows, bronze_rows, silver_rows, rejected_rows, deduplicated_rows)"""
 
+
+REBUILD_LAYER_SQL = """SELECT * FROM (VALUES
+    ('bronze_customer', (SELECT count(*) FROM customer_raw)),
+    ('bronze_customer_meal_plan', (SELECT count(*) FROM customer_meal_plan)),
+    ('bronze_customer_medicines_prescriptions', (SELECT count(*) FROM customer_medicines_prescriptions)),
+    ('bronze_customer_objectives', (SELECT count(*) FROM customer_objectives)),
+    ('bronze_meal_plans', (SELECT count(*) FROM meal_plans)),
+    ('bronze_medicines', (SELECT count(*) FROM medicines)),
+    ('bronze_objectives', (SELECT count(*) FROM objectives)),
+    ('bronze_weighins', (SELECT count(*) FROM raw_weighins))
+) AS t(table_name, row_count)"""
+
+WAREHOUSE_FULL_REBUILD_SQL = _with(
+    CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT, SILVER_CUSTOMER, SILVER_MEAL_PLAN_ASSIGNMENTS,
+    SILVER_PRESCRIPTIONS, SILVER_OBJECTIVE_ASSIGNMENTS, SILVER_MEAL_PLANS, SILVER_MEDICINES, SILVER_OBJECTIVES,
+    DIM_MEAL_PLAN, DIM_MEDICINES, DIM_OBJECTIVES,
+) + """SELECT * FROM (VALUES
+    ('bronze', 'bronze_customer', (SELECT count(*) FROM customer_raw)),
+    ('bronze', 'bronze_customer_meal_plan', (SELECT count(*) FROM customer_meal_plan)),
+    ('bronze', 'bronze_customer_medicines_prescriptions', (SELECT count(*) FROM customer_medicines_prescriptions)),
+    ('bronze', 'bronze_customer_objectives', (SELECT count(*) FROM customer_objectives)),
+    ('bronze', 'bronze_meal_plans', (SELECT count(*) FROM meal_plans)),
+    ('bronze', 'bronze_medicines', (SELECT count(*) FROM medicines)),
+    ('bronze', 'bronze_objectives', (SELECT count(*) FROM objectives)),
+    ('bronze', 'bronze_weighins', (SELECT count(*) FROM raw_weighins)),
+    ('silver', 'silver_customer', (SELECT count(*) FROM silver_c)),
+    ('silver', 'silver_customer_meal_plan', (SELECT count(*) FROM silver_cmp)),
+    ('silver', 'silver_customer_medicines_prescriptions', (SELECT count(*) FROM silver_cmed)),
+    ('silver', 'silver_customer_objectives', (SELECT count(*) FROM silver_cobj)),
+    ('silver', 'silver_meal_plans', (SELECT count(*) FROM silver_mp)),
+    ('silver', 'silver_medicines', (SELECT count(*) FROM silver_med)),
+    ('silver', 'silver_objectives', (SELECT count(*) FROM silver_obj)),
+    ('silver', 'silver_weighins', (SELECT count(*) FROM silver_w)),
+    ('gold', 'gold_dim_customer', (SELECT count(*) FROM silver_c)),
+    ('gold', 'gold_dim_meal_plan', (SELECT count(*) FROM dim_mp)),
+    ('gold', 'gold_dim_medicines', (SELECT count(*) FROM dim_med)),
+    ('gold', 'gold_dim_objectives', (SELECT count(*) FROM dim_obj)),
+    ('gold', 'gold_fact_weighins', (SELECT count(*) FROM fact_ids))
+) AS t(layer, table_name, row_count)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "bronze_customer": BRONZE_CUSTOMER_SQL,
@@ -696,4 +736,6 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_weighins_weekly_export": FACT_WEIGHINS_WEEKLY_EXPORT_SQL,
     "weighin_json_key_audit": WEIGHIN_JSON_KEY_AUDIT_SQL,
     "layer_row_reconciliation": LAYER_ROW_RECONCILIATION_SQL,
+    "rebuild_layer": REBUILD_LAYER_SQL,
+    "warehouse_full_rebuild": WAREHOUSE_FULL_REBUILD_SQL,
 }
