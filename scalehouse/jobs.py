@@ -214,7 +214,8 @@ def approx_weight_percentiles_by_month(spark: SparkSession, root: str, as_of=Non
 
 def heavy_weighin_accounts(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Owner accounts holding at least ``share`` of all owned readings."""
-    return S.heavy_weighin_accounts(_layers(spark, root).bronze_readings, share)
+    L = _layers(spark, root)
+    return S.heavy_weighin_accounts(B.shred_weighins(L.raw("raw_weighins"), columns=["owner_id"]), share)
 
 
 # --- reports ---------------------------------------------------------------
