@@ -221,7 +221,13 @@ class Layers:
 
     @cached_property
     def fact_with_ids(self) -> DataFrame:
-        return G.fact_from_owned(self.owned_readings)
+        """The fact with weigh-in ids. Reports look it up several times (as-of
+        lookups, counts, first and last readings), so when it is computed from
+        landing documents it is checkpointed once rather than recomputed per use."""
+        fact = G.fact_from_owned(self.owned_readings)
+        if self._stored("silver"):
+            return fact
+        return fact.checkpoint(eager=True)
 
     @cached_property
     def gold_fact_weighins(self) -> DataFrame:
