@@ -94,6 +94,7 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, run: str | None
 
 BUCKET = "_bucket"
 # Hash buckets of a keyed table; a batch rewrites only the buckets it touches.
+# Size it so one bucket of a large table still fits one task (about 1 GB).
 DEFAULT_BUCKETS = 64
 
 
@@ -112,10 +113,13 @@ def read_touched_buckets(spark: SparkSession, path: str, schema, touched: list[i
 def replace_buckets(rows: DataFrame, path: str) -> None:
     """Replace the buckets present in ``rows`` (which carries ``_bucket``); other buckets stay.
 
-    ``rows`` must not read from ``path`` itself (checkpoint it first).
+    ``rows`` must not read from ``path`` itself (checkpoint it first). Rows
+    are shuffled by bucket first so each bucket is written by one task as one
+    file, instead of every task writing a small file into every bucket.
     """
     (
-        rows.write.partitionBy(BUCKET)
+        rows.repartition(BUCKET)
+        .write.partitionBy(BUCKET)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
@@ -153,8 +157,9 @@ def upsert_by_key(
 
 
 def append_bucketed(rows: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Append rows to a bucket-partitioned table (buckets by ``keys``)."""
-    rows.withColumn(BUCKET, key_bucket(keys, buckets)).write.partitionBy(BUCKET).mode("append").parquet(path)
+    """Append rows to a bucket-partitioned table (buckets by ``keys``), one file per bucket."""
+    staged = rows.withColumn(BUCKET, key_bucket(keys, buckets))
+    staged.repartition(BUCKET).write.partitionBy(BUCKET).mode("append").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
