@@ -26,16 +26,13 @@ from ..sources.tables import (
     BUCKET,
     DEFAULT_BUCKETS,
     append_bucketed,
-    committed_snapshot,
     key_bucket,
     path_exists,
     read_keyed,
-    read_table,
     read_touched_buckets,
     replace_buckets,
     table_path,
     upsert_by_key,
-    write_table,
 )
 from . import bronze as B
 from . import gold as G
@@ -44,39 +41,38 @@ from . import silver as S
 c = F.col
 
 
-def _current(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
-    if committed_snapshot(spark, table_path(root, layer, name)) is None:
-        return None
-    return read_table(spark, root, layer, name)
-
-
-def _touched(current: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``current`` into rows whose key is in ``keys`` and the rest."""
-    return current.join(keys, key, "left_semi"), current.join(keys, key, "left_anti")
-
-
 # --- customers -------------------------------------------------------------
 
 
-def merge_customer_batch(current: DataFrame | None, batch_raw: DataFrame, clock: Clock) -> DataFrame:
-    """The silver customer table after merging one batch of landing versions."""
+def merge_customer_batch(spark: SparkSession, path: str, batch_raw: DataFrame, clock: Clock, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one batch of landing customer versions into the silver customer table at ``path``.
+
+    The table is partitioned by a hash bucket of ``customer_id``; only the
+    buckets holding a customer of the batch are read, their winners are
+    chosen again among the stored row and the new versions (the same total
+    order as the full build), and those buckets are replaced.
+    """
     incoming = S.typed_customer(B.snapshot(batch_raw, "customer_raw"), clock).filter(c("customer_id").isNotNull())
-    if current is None:
-        return dedupe_latest(incoming, ["customer_id"], S.customer_version_order()).select(*S.CUSTOMER_COLUMNS)
-    keys = incoming.select("customer_id").distinct()
-    touched, untouched = _touched(current, keys, "customer_id")
-    merged = dedupe_latest(incoming.unionByName(touched), ["customer_id"], S.customer_version_order())
-    return untouched.unionByName(merged.select(*S.CUSTOMER_COLUMNS))
+    staged = incoming.select(*S.CUSTOMER_COLUMNS).withColumn(BUCKET, key_bucket(["customer_id"], buckets))
+    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
+    current = read_touched_buckets(spark, path, staged.schema, touched)
+    if current is not None:
+        checkpoint_root(spark)
+        staged = staged.unionByName(current)
+    winners = dedupe_latest(staged, ["customer_id"], S.customer_version_order())
+    if current is not None:
+        winners = winners.checkpoint(eager=True)
+    replace_buckets(winners, path)
 
 
 def customer_upsert_merge(
     spark: SparkSession, batches: Iterable[DataFrame], root: str, clock: Clock, table: str = "silver_customer_merged"
 ) -> DataFrame:
     """Merge landing batches one by one into a stored customer table; returns its final state."""
+    path = table_path(root, "silver", table)
     for batch in batches:
-        merged = merge_customer_batch(_current(spark, root, "silver", table), batch, clock)
-        write_table(merged, root, "silver", table)
-    return read_table(spark, root, "silver", table)
+        merge_customer_batch(spark, path, batch, clock)
+    return read_keyed(spark, path).select(*S.CUSTOMER_COLUMNS)
 
 
 # --- weigh-ins -------------------------------------------------------------
