@@ -2,10 +2,10 @@
 
 All merges are keyed and idempotent: the surviving row for a key is chosen
 by a total order, so merging a batch twice, or batches in any order, gives
-the same table as one full rebuild. Only keys touched by a batch are
-recomputed; untouched rows are carried over. Each merged version is
-published as a new table snapshot (see ``sources.tables``), which also cuts
-the lineage between batches.
+the same table as one full rebuild. Merged tables are partitioned by a hash
+bucket of the key; a batch reads and replaces only the buckets holding its
+keys (see ``sources.tables.upsert_by_key``), and merged rows are
+checkpointed before they replace the buckets they were read from.
 """
 
 from __future__ import annotations

@@ -83,3 +83,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     spread.raw = lambda name: layers.raw(name).repartition(7)
     for name in ("silver_customer", "gold_dim_meal_plan", "gold_dim_medicines", "silver_weighins"):
         assert Counter(layers.table(name).collect()) == Counter(spread.table(name).collect()), name
+
+
+def test_every_landing_row_is_accounted_for(spark):
+    from scalehouse import jobs
+
+    for r in jobs.layer_row_reconciliation(spark, data_dir("odd")).collect():
+        assert r.raw_rows == r.bronze_rows == r.silver_rows + r.rejected_rows + r.deduplicated_rows, r.source_table
+        if r.source_table != "customer_raw":
+            assert r.deduplicated_rows == 0
+    quarantine = jobs.silver_rejects_quarantine(spark, data_dir("odd"))
+    assert quarantine.filter("rule is null").count() == 0
