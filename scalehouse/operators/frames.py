@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar, casts, cleaning
 from . import outliers, sequence
-from .rules import Rule, keep_valid, require_in_range, require_not_after, require_null_or_not_after
+from .rules import keep_valid, require_in_range, require_not_after, require_null_or_not_after
 from .rules import require_not_null as not_null_rule
 
 c = F.col
@@ -27,7 +27,10 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Strict casts (bad input fails the job); flags accept true/false/t/f text."""
-    return df.withColumns({name: casts.cast_blank_as_null(c(name), kind) if kind == "boolean" else c(name).cast(kind) for name, kind in types.items()})
+    def strict(name: str, kind: str) -> Column:
+        return casts.flag_text(c(name)) if kind == "boolean" else c(name).cast(kind)
+
+    return df.withColumns({name: strict(name, kind) for name, kind in types.items()})
 
 
 def cast_blank_as_null(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -86,10 +89,6 @@ def filter_null_or_not_future(df: DataFrame, cols: Sequence[str], cutoff: Column
     return keep_valid(df, [require_null_or_not_after(f"future_{n}", c(n), cutoff) for n in cols])
 
 
-def filter_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return keep_valid(df, rules)
-
-
 def weekly_counts(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Rows per key and Monday week, NULL values included."""
     return df.groupBy(c(key), calendar.week_start(c(ts)).alias("week_start_date")).agg(

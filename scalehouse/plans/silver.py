@@ -42,7 +42,7 @@ from ..operators.rules import (
     require_null_or_not_after,
 )
 from ..operators.sequence import dedupe_latest
-from ..sources.schemas import WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
+from ..sources.schemas import WEIGHIN_COLUMNS
 
 c = F.col
 TS = "timestamp_ntz"
@@ -336,7 +336,3 @@ SILVER_SPECS: list[SilverSpec] = [
 
 SILVER_BY_NAME = {s.silver: s for s in SILVER_SPECS}
 SILVER_BY_LANDING = {s.landing: s for s in SILVER_SPECS}
-
-
-def weighin_summary(silver: DataFrame) -> DataFrame:
-    return silver.select(*WEIGHIN_SUMMARY_COLUMNS)

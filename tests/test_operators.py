@@ -118,3 +118,43 @@ def test_frame_operators_compose(spark):
     assert [r.id for r in frames.filter_range(frames.require_not_null(df, ["id"]), {"n": (1, 100)}).collect()] == ["a"]
     renamed = frames.project_rename(df, {"n": "count", "id": "key"})
     assert renamed.columns == ["count", "key"]
+
+
+def test_frame_screens_match_the_fact_stages(spark):
+    from collections import Counter as C
+
+    from scalehouse.config import Clock
+    from scalehouse.operators import frames
+    from scalehouse.plans import gold as G
+    from scalehouse.plans import series as S
+    from scalehouse.plans.layers import Layers
+
+    from .conftest import data_dir
+
+    layers = Layers.from_raw(spark, data_dir("sf0.01"))
+    owned = G.owned_readings(layers.silver_readings)
+    counts = {(r.owner_id, r.week_start_date): r.num_weighins for r in frames.weekly_counts(owned, "owner_id", "created_at").collect()}
+    stats = {(r.customer_id, r.week_start_date): r.num_weighins for r in S.weekly_weight_stats(layers.silver_readings).collect()}
+    assert counts == stats
+    weekly = frames.filter_weekly_outliers(owned, "owner_id", "created_at", "weight_kg")
+    assert C(weekly.collect()) == C(G.weekly_survivors(owned).collect())
+    assert frames.filter_weekly_outliers(owned, "owner_id", "created_at", "weight_kg", tolerance=1e-9).count() >= weekly.count()
+    kept = frames.filter_iqr_outliers(weekly, "owner_id", "weight_kg")
+    assert C(kept.collect()) == C(G.kept_readings(owned).collect())
+    fenced = frames.attach_quartiles(weekly, "owner_id", "weight_kg")
+    assert {"q1", "q3", "iqr", "lower_bound", "upper_bound"} <= set(fenced.columns) and fenced.count() == weekly.count()
+    numbered = frames.sequence_number(
+        layers.silver_readings.filter("created_at is not null").select(
+            F.col("id").alias("weighin_id"), F.col("owner_id").alias("customer_id"), F.col("created_at").alias("weighin_date")
+        ),
+        "customer_id",
+        ["weighin_date", "weighin_id"],
+    )
+    assert C(numbered.collect()) == C(S.weighin_sequence_numbers(layers.silver_readings).collect())
+
+    clock = Clock.of("2024-01-25 12:00:00")
+    # Made-up rows for the test.
+    dates = spark.createDataFrame([("a", "2024-01-25 00:00:00"), ("b", "2024-01-25 09:00:00"), ("c", None)], "id string, t string")
+    typed = frames.cast_columns(dates, {"t": "timestamp_ntz"})
+    assert sorted(r.id for r in frames.filter_not_future(typed, ["t"], clock.midnight).collect()) == ["a"]
+    assert sorted(r.id for r in frames.filter_null_or_not_future(typed, ["t"], clock.midnight).collect()) == ["a", "c"]
