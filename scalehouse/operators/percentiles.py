@@ -2,9 +2,10 @@
 
 For p, with n values sorted ascending and 0-based ranks, the result is
 ``v[lo] + (pos - lo) * (v[hi] - v[lo])`` where ``pos = p * (n - 1)``,
-``lo = floor(pos)`` and ``hi = ceil(pos)``. That is the interpolation
-PostgreSQL's ``percentile_cont`` uses; values sitting exactly on an IQR
-fence are kept or dropped the same way.
+``lo = floor(pos)`` and ``hi = ceil(pos)``: the interpolation of SQL's
+``percentile_cont``, written in the ``lo + d * (hi - lo)`` form so values
+sitting exactly on an IQR fence are kept or dropped as SQL engines do
+(Spark's built-in ``percentile`` rounds ``(1 - d) * lo + d * hi`` instead).
 
 The work is done on (group, value, count) rows: counting is combined
 map-side, so memory and shuffle follow the number of distinct values per
