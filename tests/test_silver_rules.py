@@ -21,6 +21,7 @@ CLOCK = Clock.of("2024-01-25 12:00:00")
 
 
 def _rows(schema, *dicts):
+    """Landing rows made up for the test, one per dict (missing columns are NULL)."""
     return [tuple(d.get(f.name) for f in schema.fields) for d in dicts]
 
 
