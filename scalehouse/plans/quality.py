@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import MICROS_PER_HOUR, ntz_micros, week_start
@@ -13,9 +13,10 @@ from ..functions.cleaning import null_after
 from ..functions.json import parse_text_fields, top_level_keys, unwrap_extended_json
 from ..operators.joins import broadcast_if_small
 from ..operators.rules import all_pass, rejected
+from ..operators.sequence import bucketed_lag, bucketed_row_number
 from ..sources.schemas import RAW_SCHEMAS, expected_json_keys
 from .layers import LANDING_TABLES, Layers
-from .silver import SILVER_BY_LANDING, customer_version_order
+from .silver import CUSTOMER_COLUMNS, SILVER_BY_LANDING
 
 c = F.col
 
@@ -270,28 +271,49 @@ def customer_version_conflicts(layers: Layers) -> DataFrame:
     )
 
 
+def _newest_first_keys(typed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Ascending sort columns that reproduce the deduplication order (newest first).
+
+    NULL creation first, then creation time descending, then every other
+    column ascending with NULLs last; spelled as plain ascending columns so
+    the day-bucketed operators can use them.
+    """
+    keys = {
+        "_k0": c("customer_created_at").isNotNull(),
+        "_k1": F.negative(F.coalesce(ntz_micros(c("customer_created_at")), F.lit(0))),
+    }
+    rest = [n for n in CUSTOMER_COLUMNS if n not in ("customer_id", "customer_created_at")]
+    for i, name in enumerate(rest):
+        keys[f"_n{i}"] = c(name).isNull()
+        keys[f"_v{i}"] = c(name)
+    return typed.withColumns(keys), list(keys)
+
+
 def customer_version_history(layers: Layers) -> DataFrame:
     """Every distinct customer version as a dated history (slowly changing dimension).
 
     Versions of a customer are ordered so the one deduplication keeps comes
     last: ``version_number`` counts from 1, ``valid_from`` is the version's
     creation time, ``valid_to`` the next version's, and ``is_current`` marks
-    the row equal to the silver customer row.
+    the row equal to the silver customer row. Ordering runs per customer and
+    creation day, so a customer with very many versions is not one task.
     """
     spec = SILVER_BY_LANDING["customer_raw"]
     typed = spec.typed(layers.bronze_customer, layers.clock).filter(c("customer_id").isNotNull()).distinct()
-    newest_first = Window.partitionBy("customer_id").orderBy(*customer_version_order())
-    ranked = typed.withColumn("_from_newest", F.row_number().over(newest_first)).withColumn(
-        "_versions", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    keyed, order = _newest_first_keys(typed)
+    day = F.when(c("customer_created_at").isNull(), F.lit(-(10**9))).otherwise(
+        F.negative(F.datediff(F.to_date("customer_created_at"), F.lit("1970-01-01").cast("date")))
     )
-    oldest_first = Window.partitionBy("customer_id").orderBy(c("_from_newest").desc())
-    return ranked.select(
+    numbered = bucketed_row_number(keyed, ["customer_id"], [c(k) for k in order], day, "_from_newest")
+    with_next = bucketed_lag(numbered, ["customer_id"], order, day, ["customer_created_at"], prefix="_newer_")
+    versions = typed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_versions"))
+    return with_next.join(versions, "customer_id").select(
         "customer_id",
         (c("_versions") - c("_from_newest") + 1).cast("int").alias("version_number"),
         c("customer_created_at").alias("valid_from"),
-        F.lead("customer_created_at").over(oldest_first).alias("valid_to"),
+        c("_newer_customer_created_at").alias("valid_to"),
         (c("_from_newest") == 1).alias("is_current"),
-        *[n for n in typed.columns if n not in ("customer_id",)],
+        *[n for n in typed.columns if n != "customer_id"],
     )
 
 

@@ -95,3 +95,31 @@ def test_every_landing_row_is_accounted_for(spark):
             assert r.deduplicated_rows == 0
     quarantine = jobs.silver_rejects_quarantine(spark, data_dir("odd"))
     assert quarantine.filter("rule is null").count() == 0
+
+
+def test_version_history_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from scalehouse import jobs
+
+    for scale in ("sf0.01", "odd"):
+        layers = Layers.from_raw(spark, data_dir(scale))
+        typed = S.typed_customer(layers.bronze_customer, layers.clock).filter("customer_id is not null").distinct()
+        newest = Window.partitionBy("customer_id").orderBy(*S.customer_version_order())
+        ranked = typed.withColumn("_r", F.row_number().over(newest)).withColumn(
+            "_n", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+        )
+        expected = ranked.select(
+            "customer_id",
+            (F.col("_n") - F.col("_r") + 1).cast("int").alias("version_number"),
+            F.col("customer_created_at").alias("valid_from"),
+            F.lag("customer_created_at").over(newest).alias("valid_to"),
+            (F.col("_r") == 1).alias("is_current"),
+            *[n for n in typed.columns if n != "customer_id"],
+        )
+        got = jobs.customer_version_history(spark, data_dir(scale))
+        assert got.columns == expected.columns
+        assert Counter(got.collect()) == Counter(expected.collect())
+        current = got.filter("is_current").drop("version_number", "valid_from", "valid_to", "is_current")
+        assert Counter(current.collect()) == Counter(jobs.silver_customer(spark, data_dir(scale)).collect())
