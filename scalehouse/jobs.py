@@ -189,7 +189,7 @@ def customer_weight_trend(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def iterative_weekly_outlier_removal(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The weekly deviation screen repeated until no reading is removed."""
-    return S.iterative_weekly_outlier_removal(_layers(spark, root, as_of).silver_readings)
+    return S.iterative_weekly_outlier_removal(_layers(spark, root, as_of).owned_readings)
 
 
 def body_composition_by_cohort(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -181,6 +181,8 @@ def customer_weight_trend(fact: DataFrame) -> DataFrame:
 def iterative_weekly_outlier_removal(silver_weighins: DataFrame, k: float = WEEKLY_DEVIATIONS) -> DataFrame:
     """Repeat the weekly deviation screen within each owner-week until nothing is removed.
 
+    Takes silver readings (or the owned readings of ``gold.owned_readings``).
+
     Only owner-weeks that lost a reading in the last round are screened
     again: a week whose round removed nothing keeps the same survivors, so
     it is settled. Each round's state is checkpointed to the shared
