@@ -61,7 +61,14 @@ def trailing_stats(df: DataFrame, key: str, ts: str, value: str, days: int, coun
         F.lit(0).alias("_kind"),
         *[F.lit(0).cast("long" if c != "_vs" else "double").alias(c) for c in sums],
     )
-    data = rows.select("_k", "_d", F.col("_t").alias("_at"), F.lit(None).cast(rows.schema["_t"].dataType).alias("_probe"), F.lit(1).alias("_kind"), *sums)
+    data = rows.select(
+        "_k",
+        "_d",
+        F.col("_t").alias("_at"),
+        F.lit(None).cast(rows.schema["_t"].dataType).alias("_probe"),
+        F.lit(1).alias("_kind"),
+        *sums,
+    )
     before = Window.partitionBy("_k", "_d").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     part_edge = (
         markers.unionByName(data)

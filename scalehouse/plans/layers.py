@@ -53,7 +53,14 @@ BRONZE_FOR_LANDING = {**B.BRONZE_COPIES, "raw_weighins": "bronze_weighins"}
 class Layers:
     """Warehouse tables over one source of inputs and one clock."""
 
-    def __init__(self, spark: SparkSession, clock: Clock, raw_root: str | None = None, stored_root: str | None = None, read_stored_from: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        clock: Clock,
+        raw_root: str | None = None,
+        stored_root: str | None = None,
+        read_stored_from: str | None = None,
+    ):
         self.spark = spark
         self.clock = clock
         self.raw_root = raw_root
@@ -66,9 +73,12 @@ class Layers:
         return cls(spark, job_clock(spark, as_of), raw_root=raw_root)
 
     @classmethod
-    def stored(cls, spark: SparkSession, warehouse_root: str, compute_layer: str, as_of=None, raw_root: str | None = None) -> "Layers":
+    def stored(
+        cls, spark: SparkSession, warehouse_root: str, compute_layer: str, as_of=None, raw_root: str | None = None
+    ) -> "Layers":
         """Compute ``compute_layer`` from the stored tables of the layer below."""
-        return cls(spark, job_clock(spark, as_of), raw_root=raw_root, stored_root=warehouse_root, read_stored_from=compute_layer)
+        clock = job_clock(spark, as_of)
+        return cls(spark, clock, raw_root=raw_root, stored_root=warehouse_root, read_stored_from=compute_layer)
 
     def _stored(self, layer: str) -> bool:
         order = ["bronze", "silver", "gold"]
