@@ -79,6 +79,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     folder = f"{warehouse_root(spark)}/_checkpoints"
+    if not spark.sparkContext.master.startswith("local") and not spark.conf.get(WAREHOUSE_CONF, None):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
 

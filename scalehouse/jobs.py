@@ -19,53 +19,61 @@ from .plans import reports as R
 from .plans import series as S
 from .plans import warehouse as W
 from .plans.layers import Layers
+from .sources.tables import read_table, write_table
 
 
 def _layers(spark: SparkSession, root: str, as_of=None) -> Layers:
     return Layers.from_raw(spark, root, as_of)
 
 
+def _published(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a table of the warehouse, replacing its earlier version, and read back what was written."""
+    layer, warehouse = name.split("_", 1)[0], W.default_warehouse(spark, root)
+    write_table(df, warehouse, layer, name)
+    return read_table(spark, warehouse, layer, name)
+
+
 # --- bronze ----------------------------------------------------------------
 
 
 def bronze_customer(spark: SparkSession, root: str) -> DataFrame:
     """Raw customer versions copied unchanged."""
-    return _layers(spark, root).bronze_customer
+    return _published(spark, root, "bronze_customer", _layers(spark, root).bronze_customer)
 
 
 def bronze_customer_meal_plan(spark: SparkSession, root: str) -> DataFrame:
     """Raw meal-plan assignments copied unchanged."""
-    return _layers(spark, root).bronze_customer_meal_plan
+    return _published(spark, root, "bronze_customer_meal_plan", _layers(spark, root).bronze_customer_meal_plan)
 
 
 def bronze_customer_medicines_prescriptions(spark: SparkSession, root: str) -> DataFrame:
     """Raw prescriptions copied unchanged."""
-    return _layers(spark, root).bronze_customer_medicines_prescriptions
+    return _published(spark, root, "bronze_customer_medicines_prescriptions", _layers(spark, root).bronze_customer_medicines_prescriptions)
 
 
 def bronze_customer_objectives(spark: SparkSession, root: str) -> DataFrame:
     """Raw objective assignments copied unchanged."""
-    return _layers(spark, root).bronze_customer_objectives
+    return _published(spark, root, "bronze_customer_objectives", _layers(spark, root).bronze_customer_objectives)
 
 
 def bronze_meal_plans(spark: SparkSession, root: str) -> DataFrame:
     """The meal-plan catalogue copied unchanged."""
-    return _layers(spark, root).bronze_meal_plans
+    return _published(spark, root, "bronze_meal_plans", _layers(spark, root).bronze_meal_plans)
 
 
 def bronze_medicines(spark: SparkSession, root: str) -> DataFrame:
     """The medicine catalogue copied unchanged."""
-    return _layers(spark, root).bronze_medicines
+    return _published(spark, root, "bronze_medicines", _layers(spark, root).bronze_medicines)
 
 
 def bronze_objectives(spark: SparkSession, root: str) -> DataFrame:
     """The objective catalogue copied unchanged."""
-    return _layers(spark, root).bronze_objectives
+    return _published(spark, root, "bronze_objectives", _layers(spark, root).bronze_objectives)
 
 
 def bronze_weighins(spark: SparkSession, root: str) -> DataFrame:
     """Weigh-in documents shredded to typed columns (the 20 summary columns)."""
-    return B.summary(_layers(spark, root).bronze_readings)
+    return B.summary(_published(spark, root, "bronze_weighins", _layers(spark, root).bronze_weighins))
 
 
 # --- silver ----------------------------------------------------------------
@@ -73,42 +81,42 @@ def bronze_weighins(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_customer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One current, typed and cleaned row per customer id."""
-    return _layers(spark, root, as_of).silver_customer
+    return _published(spark, root, "silver_customer", _layers(spark, root, as_of).silver_customer)
 
 
 def silver_customer_meal_plan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Typed meal-plan assignments without missing ids or future dates."""
-    return _layers(spark, root, as_of).silver_customer_meal_plan
+    return _published(spark, root, "silver_customer_meal_plan", _layers(spark, root, as_of).silver_customer_meal_plan)
 
 
 def silver_customer_medicines_prescriptions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Typed prescriptions without missing ids or future dates, placeholders blanked."""
-    return _layers(spark, root, as_of).silver_customer_medicines_prescriptions
+    return _published(spark, root, "silver_customer_medicines_prescriptions", _layers(spark, root, as_of).silver_customer_medicines_prescriptions)
 
 
 def silver_customer_objectives(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Typed objective assignments; future start and update times blanked."""
-    return _layers(spark, root, as_of).silver_customer_objectives
+    return _published(spark, root, "silver_customer_objectives", _layers(spark, root, as_of).silver_customer_objectives)
 
 
 def silver_meal_plans(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The typed meal-plan catalogue."""
-    return _layers(spark, root, as_of).silver_meal_plans
+    return _published(spark, root, "silver_meal_plans", _layers(spark, root, as_of).silver_meal_plans)
 
 
 def silver_medicines(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The typed medicine catalogue with placeholder dosage slots blanked."""
-    return _layers(spark, root, as_of).silver_medicines
+    return _published(spark, root, "silver_medicines", _layers(spark, root, as_of).silver_medicines)
 
 
 def silver_objectives(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The objective catalogue as text, without entries lacking an id."""
-    return _layers(spark, root, as_of).silver_objectives
+    return _published(spark, root, "silver_objectives", _layers(spark, root, as_of).silver_objectives)
 
 
 def silver_weighins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Plausible weigh-ins (the 20 summary columns)."""
-    return B.summary(_layers(spark, root, as_of).silver_readings)
+    return B.summary(_published(spark, root, "silver_weighins", _layers(spark, root, as_of).silver_weighins))
 
 
 # --- gold ------------------------------------------------------------------
@@ -116,27 +124,27 @@ def silver_weighins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def gold_dim_customer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The customer dimension."""
-    return _layers(spark, root, as_of).gold_dim_customer
+    return _published(spark, root, "gold_dim_customer", _layers(spark, root, as_of).gold_dim_customer)
 
 
 def gold_dim_meal_plan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Meal-plan assignments joined to the plan catalogue."""
-    return _layers(spark, root, as_of).gold_dim_meal_plan
+    return _published(spark, root, "gold_dim_meal_plan", _layers(spark, root, as_of).gold_dim_meal_plan)
 
 
 def gold_dim_medicines(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Prescriptions joined to the medicine catalogue."""
-    return _layers(spark, root, as_of).gold_dim_medicines
+    return _published(spark, root, "gold_dim_medicines", _layers(spark, root, as_of).gold_dim_medicines)
 
 
 def gold_dim_objectives(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Objective assignments joined to the objective catalogue by id."""
-    return _layers(spark, root, as_of).gold_dim_objectives
+    return _published(spark, root, "gold_dim_objectives", _layers(spark, root, as_of).gold_dim_objectives)
 
 
 def gold_fact_weighins(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Trustworthy weigh-ins with changes since the previous kept weigh-in."""
-    return _layers(spark, root, as_of).gold_fact_weighins
+    return _published(spark, root, "gold_fact_weighins", _layers(spark, root, as_of).gold_fact_weighins)
 
 
 # --- weigh-in series -------------------------------------------------------
@@ -292,7 +300,7 @@ def active_meal_plans_on_date(spark: SparkSession, root: str, as_of=None, day=No
 
 def silver_rejects_quarantine(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Every landing row a silver table drops, with the first rule it fails."""
-    return Q.silver_rejects_quarantine(_layers(spark, root, as_of))
+    return _published(spark, root, "silver_rejects_quarantine", Q.silver_rejects_quarantine(_layers(spark, root, as_of)))
 
 
 def raw_cast_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -97,7 +97,7 @@ def weekly_counts(df: DataFrame, key: str, ts: str) -> DataFrame:
 
 
 def filter_weekly_outliers(
-    df: DataFrame, key: str, ts: str, value: str, k: float = outliers.WEEKLY_DEVIATIONS, tolerance: float = 0.0
+    df: DataFrame, key: str, ts: str, value: str, k: float = outliers.WEEKLY_DEVIATIONS, tolerance: float = outliers.TOLERANCE
 ) -> DataFrame:
     """Keep values within ``k`` sample deviations (plus ``tolerance``) of their key-week mean."""
     return outliers.weekly_filter(df, key, ts, value, k, tolerance)

@@ -5,27 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Catalogues at or under this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the limit the plain
-    DataFrame is returned and Spark plans a shuffle join, with adaptive
-    execution splitting skewed partitions.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Attach catalogue attributes to assignment rows by id.
 
     Inner by default: rows whose id is missing from the catalogue, and
     entries never assigned, are absent; NULL ids never match; an id listed
-    twice in the catalogue yields a row per entry.
+    twice in the catalogue yields a row per entry. Spark picks the join from the
+    sizes it measures.
     """
-    return rows.join(broadcast_if_small(catalogue), on, how)
+    return rows.join(catalogue, on, how)

@@ -16,6 +16,8 @@ from .percentiles import exact_percentiles
 
 WEEKLY_DEVIATIONS = 1.5
 IQR_MULTIPLIER = 1.0
+# A limit exceeded by at most this many kilograms still holds, so neither rounding nor row order decides.
+TOLERANCE = 1e-9
 
 
 def weekly_stats(rows: DataFrame, key: str, ts: str, value: str) -> DataFrame:
@@ -33,19 +35,18 @@ def attach_weekly_stats(rows: DataFrame, key: str, ts: str, value: str) -> DataF
     return rows.withColumn("week_start_date", week_start(F.col(ts))).join(stats, [key, "week_start_date"])
 
 
-def within_weekly_band(value: Column, mean: Column, sd: Column, k: float = WEEKLY_DEVIATIONS, tolerance: float = 0.0) -> Column:
-    """|value - mean| <= k * sd (+ tolerance) in plain double arithmetic; NULL is False.
+def within_weekly_band(value: Column, mean: Column, sd: Column, k: float = WEEKLY_DEVIATIONS, tolerance: float = TOLERANCE) -> Column:
+    """|value - mean| <= k * sd + tolerance; NULL is False."""
+    return F.coalesce(F.abs(value - mean) <= F.lit(k) * sd + F.lit(tolerance), F.lit(False))
 
-    With the default tolerance of 0 the rule is literal: a week of identical
-    readings whose double mean is off by one unit in the last place drops
-    them all; a tolerance such as 1e-9 keeps such weeks.
-    """
-    limit = F.lit(k) * sd if not tolerance else F.lit(k) * sd + F.lit(tolerance)
-    return F.coalesce(F.abs(value - mean) <= limit, F.lit(False))
+
+def within_fences(value: Column, lower: Column, upper: Column, tolerance: float = TOLERANCE) -> Column:
+    """lower - tolerance <= value <= upper + tolerance; NULL is False."""
+    return F.coalesce(value.between(lower - F.lit(tolerance), upper + F.lit(tolerance)), F.lit(False))
 
 
 def weekly_filter(
-    rows: DataFrame, key: str, ts: str, value: str, k: float = WEEKLY_DEVIATIONS, tolerance: float = 0.0
+    rows: DataFrame, key: str, ts: str, value: str, k: float = WEEKLY_DEVIATIONS, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Keep rows within k sample deviations of their key-week mean.
 
@@ -76,6 +77,6 @@ def iqr_filter(rows: DataFrame, key: str, value: str, k: float = IQR_MULTIPLIER)
     fences = iqr_bounds(quartiles(rows, key, value), k).select(key, "lower_bound", "upper_bound")
     return (
         rows.join(fences, key)
-        .filter(F.col(value).between(F.col("lower_bound"), F.col("upper_bound")))
+        .filter(within_fences(F.col(value), F.col("lower_bound"), F.col("upper_bound")))
         .drop("lower_bound", "upper_bound")
     )

@@ -11,7 +11,6 @@ from ..functions.calendar import MICROS_PER_HOUR, ntz_micros, week_start
 from ..functions.casts import blank_as_null, cast_blank_as_null, castable
 from ..functions.cleaning import null_after
 from ..functions.json import parse_text_fields, top_level_keys, unwrap_extended_json
-from ..operators.joins import broadcast_if_small
 from ..operators.rules import all_pass, rejected
 from ..operators.sequence import bucketed_lag, bucketed_row_number
 from ..sources.schemas import RAW_SCHEMAS, expected_json_keys
@@ -146,11 +145,11 @@ def gold_key_duplicates(layers: Layers) -> DataFrame:
 
 def orphan_assignments(layers: Layers) -> DataFrame:
     """Silver assignments whose catalogue reference is NULL or matches no catalogue id."""
-    plan_ids = broadcast_if_small(layers.silver_meal_plans.select(c("meal_plan_id").alias("_ref")).distinct())
-    medicine_ids = broadcast_if_small(layers.silver_medicines.select(c("medicine_id").alias("_ref")).distinct())
+    plan_ids = layers.silver_meal_plans.select(c("meal_plan_id").alias("_ref")).distinct()
+    medicine_ids = layers.silver_medicines.select(c("medicine_id").alias("_ref")).distinct()
     catalogue = layers.silver_objectives
-    objective_ids = broadcast_if_small(catalogue.select(c("objectives_id").alias("_ref")).distinct())
-    objective_keys = broadcast_if_small(
+    objective_ids = catalogue.select(c("objectives_id").alias("_ref")).distinct()
+    objective_keys = (
         catalogue.filter(c("key").isNotNull()).select(c("key").alias("_ref"), F.lit(True).alias("_is_key")).distinct()
     )
 

@@ -19,6 +19,7 @@ from ..operators.outliers import (
     iqr_bounds,
     quartiles,
     weekly_stats,
+    within_fences,
     within_weekly_band,
 )
 from ..operators.percentiles import exact_percentiles
@@ -77,7 +78,7 @@ def weighin_outlier_audit(owned: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(~c("_weekly_ok"), F.lit("dropped_weekly"))
-        .when(~F.coalesce(c("weight_kg").between(c("lower_bound"), c("upper_bound")), F.lit(False)), F.lit("dropped_iqr"))
+        .when(~within_fences(c("weight_kg"), c("lower_bound"), c("upper_bound")), F.lit("dropped_iqr"))
         .otherwise(F.lit("kept"))
     )
     return staged.join(fences, "owner_id", "left").select(

@@ -68,7 +68,7 @@ week_stats AS (
 ),
 weekly_kept AS (
     SELECT b.* FROM base_w b JOIN week_stats s USING (owner_id, week_start_date)
-    WHERE abs(b.weight_kg - s.weekly_avg_weight) <= 1.5 * s.weekly_stddev_weight
+    WHERE abs(b.weight_kg - s.weekly_avg_weight) <= 1.5 * s.weekly_stddev_weight + 1e-9
 )"""
 
 FACT = """quartile_w AS (
@@ -77,7 +77,7 @@ FACT = """quartile_w AS (
 ),
 iqr_kept AS (
     SELECT k.* FROM weekly_kept k JOIN quartile_w q USING (owner_id)
-    WHERE k.weight_kg >= q.q1 - (q.q3 - q.q1) AND k.weight_kg <= q.q3 + (q.q3 - q.q1)
+    WHERE k.weight_kg >= q.q1 - (q.q3 - q.q1) - 1e-9 AND k.weight_kg <= q.q3 + (q.q3 - q.q1) + 1e-9
 ),
 fact_ids AS (
     SELECT owner_id AS customer_id, created_at AS weighin_date, weight_kg, skeletal_muscle_kg, body_fat_percent,
@@ -294,8 +294,8 @@ FROM silver_w WHERE created_at IS NOT NULL"""
 WEIGHIN_OUTLIER_AUDIT_SQL = _with(CLOCK, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT) + """SELECT b.id AS weighin_id,
     b.owner_id AS customer_id, b.created_at AS weighin_date, b.weight_kg,
     s.weekly_avg_weight AS weekly_mean, s.weekly_stddev_weight AS weekly_stddev,
-    CASE WHEN NOT coalesce(abs(b.weight_kg - s.weekly_avg_weight) <= 1.5 * s.weekly_stddev_weight, false) THEN 'dropped_weekly'
-         WHEN NOT coalesce(b.weight_kg >= q.q1 - (q.q3 - q.q1) AND b.weight_kg <= q.q3 + (q.q3 - q.q1), false) THEN 'dropped_iqr'
+    CASE WHEN NOT coalesce(abs(b.weight_kg - s.weekly_avg_weight) <= 1.5 * s.weekly_stddev_weight + 1e-9, false) THEN 'dropped_weekly'
+         WHEN NOT coalesce(b.weight_kg >= q.q1 - (q.q3 - q.q1) - 1e-9 AND b.weight_kg <= q.q3 + (q.q3 - q.q1) + 1e-9, false) THEN 'dropped_iqr'
          ELSE 'kept' END AS outcome
 FROM base_w b JOIN week_stats s USING (owner_id, week_start_date) LEFT JOIN quartile_w q USING (owner_id)"""
 

@@ -38,7 +38,9 @@ INPUTS = {
 
 def default_warehouse(spark: SparkSession, raw_root: str) -> str:
     """A warehouse folder for one landing folder, under the session's warehouse root."""
-    tag = hashlib.sha1(os.path.abspath(raw_root).encode()).hexdigest()[:10]
+    # an address such as s3://... is already absolute
+    address = raw_root.rstrip("/") if "://" in raw_root else os.path.abspath(raw_root)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:10]
     return f"{warehouse_root(spark)}/{os.path.basename(raw_root.rstrip('/'))}-{tag}"
 
 

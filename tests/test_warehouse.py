@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scalehouse import jobs
+from scalehouse.plans import gold
 from scalehouse.plans import incremental as I
-from scalehouse.plans.layers import LAYER_TABLES
+from scalehouse.plans.layers import LAYER_TABLES, Layers
+from scalehouse.plans.warehouse import default_warehouse
 from scalehouse.sources.tables import read_table, table_path, write_table
 
 from .conftest import data_dir
@@ -65,3 +67,19 @@ def test_weekly_export_replaces_changed_and_clears_emptied_weeks(spark, scratch_
     ]
     expected = smaller.withColumn("week_start_date", F.trunc(F.to_date("weighin_date"), "week"))
     assert rows(out.select(*sorted(out.columns))) == rows(expected.select(*sorted(expected.columns)))
+
+
+def test_table_jobs_write_what_they_return(spark):
+    folder = data_dir("sf0.001")
+    warehouse = default_warehouse(spark, folder)
+    for name, job in (("bronze_weighins", jobs.bronze_weighins), ("silver_customer", jobs.silver_customer), ("silver_rejects_quarantine", jobs.silver_rejects_quarantine)):
+        returned = job(spark, folder)
+        stored = read_table(spark, warehouse, name.split("_")[0], name)
+        assert Counter(stored.select(returned.columns).collect()) == Counter(returned.collect())
+    assert len(read_table(spark, warehouse, "bronze", "bronze_weighins").columns) == 107
+
+
+def test_fact_does_not_depend_on_row_order(spark):
+    silver = Layers.from_raw(spark, data_dir("sf0.01")).silver_readings
+    kept = [Counter(gold.gold_fact_weighins(rows).collect()) for rows in (silver, silver.repartition(7, "weight_kg"), silver.orderBy(silver.weight_kg.desc()))]
+    assert kept[0] == kept[1] == kept[2]
