@@ -66,8 +66,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from four fifths of the labelled ones."""
     docs = _read(spark, folder, "documents")
-    labelled = docs.where(~_held_out(5, 0)).select("doc_id", "text").join(_read(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score(docs, toxicity.train(labelled))
+    labels = _read(spark, folder, "labels").where(~_held_out(5, 0))
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -87,13 +87,15 @@ def probability(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def train(labelled: DataFrame, sample_rows: int = 2_000) -> ToxicityModel:
-    """Fit on ``labelled`` (text, toxic 0/1) rows: whole texts, at most ``sample_rows`` of each class by text hash."""
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    picked = [
-        rows.where(F.col("toxic") == c).orderBy(F.xxhash64("text"), "text").limit(sample_rows).toArrow() for c in (0, 1)
-    ]
-    table = pa.concat_tables(picked)
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 2_000) -> ToxicityModel:
+    """Fit on whole texts of ``docs`` (doc_id, text) marked in ``labels`` (doc_id, toxic 0/1).
+
+    At most ``sample_rows`` labels of each class are used, by a hash of doc_id. They are picked before their texts
+    are read, so only this bounded list is broadcast and no text is shuffled.
+    """
+    marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    other, toxic = (marks.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (0, 1))
+    table = docs.select("doc_id", "text").join(F.broadcast(other.unionByName(toxic)), "doc_id").select("text", "toxic").toArrow()
     return fit(table["text"].to_pylist(), table["toxic"].to_numpy())
 
 

@@ -189,5 +189,5 @@ def test_empty_tables(spark):
     assert pii.find_personal_data(empty).count() == 0
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
     assert packing.pack(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
-    assert toxicity.score(empty, toxicity.train(empty.selectExpr("text", "1 as toxic"))).count() == 0
+    assert toxicity.score(empty, toxicity.train(empty, empty.selectExpr("doc_id", "1 as toxic"))).count() == 0
     assert decontaminate.find_leaks(empty, empty.selectExpr("doc_id as item_id", "text")).count() == 0
