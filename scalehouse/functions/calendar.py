@@ -24,8 +24,9 @@ def utc_instant(ts_ntz: Column) -> Column:
 
 
 def ntz_micros(ts_ntz: Column) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp, read as UTC."""
-    return F.unix_micros(utc_instant(ts_ntz))
+    """Microseconds since the epoch of a zone-less timestamp, read as UTC whatever the session's zone."""
+    minutes = (day_number(ts_ntz).cast("long") * 24 + F.hour(ts_ntz)) * 60 + F.minute(ts_ntz)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("long")
 
 
 def day_number(ts: Column) -> Column:

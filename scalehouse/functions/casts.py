@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 
 TRUE_TEXT = ("true", "t")
 FALSE_TEXT = ("false", "f")
+# Forms that text must have before it is cast; Spark alone would also take "2024" as a date or "170d" as a number.
+FORMS = {
+    "date": r"^\d{4}-\d{2}-\d{2}$",
+    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$",
+    "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)$",
+}
 
 
 def blank_as_null(c: Column) -> Column:
@@ -23,7 +29,10 @@ def cast_blank_as_null(c: Column, kind: str) -> Column:
     """``''`` becomes NULL, then a strict cast to ``kind``."""
     if kind == "boolean":
         return flag_text(blank_as_null(c))
-    return blank_as_null(c).cast(kind)
+    text = blank_as_null(c)
+    if kind in FORMS:
+        text = F.when(~text.rlike(FORMS[kind]), F.raise_error(F.concat(F.lit(f"invalid {kind} text: "), c))).otherwise(text)
+    return text.cast(kind)
 
 
 def flag_text(c: Column) -> Column:
@@ -41,4 +50,4 @@ def castable(c: Column, kind: str) -> Column:
     """Whether non-blank text ``c`` passes the cast used by ``cast_blank_as_null``."""
     if kind == "boolean":
         return F.lower(c).isin(*TRUE_TEXT, *FALSE_TEXT)
-    return c.try_cast(kind).isNotNull()
+    return c.try_cast(kind).isNotNull() & c.rlike(FORMS.get(kind, ""))

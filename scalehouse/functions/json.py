@@ -25,8 +25,12 @@ def text_struct(keys: Sequence[str]) -> T.StructType:
 
 
 def parse_text_fields(doc: Column, keys: Sequence[str]) -> Column:
-    """Parse a JSON object column into a struct of the given keys, all as text."""
-    return F.from_json(doc, text_struct(keys), STRICT_JSON)
+    """Parse a JSON object column into a struct of the given keys, all as text.
+
+    The parser takes blank text as no value and stops after the first object, so text outside the braces is refused here.
+    """
+    whole = doc.rlike(r"^\s*\{") & doc.rlike(r"\}\s*$")
+    return F.from_json(F.when(~whole, F.raise_error(F.lit("document is not a JSON object"))).otherwise(doc), text_struct(keys), STRICT_JSON)
 
 
 def unwrap_extended_json(wrapper_text: Column, inner_key: str) -> Column:

@@ -8,6 +8,8 @@ else the current UTC time, read once per call.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from .plans import incremental as I
 from .plans import models as M
 from .plans import quality as Q
 from .plans import reports as R
+from .plans import research
 from .plans import series as S
 from .plans import warehouse as W
 from .plans.layers import Layers
-from .sources.tables import read_table, write_table
+from .sources.tables import name_table, read_table, write_table
 
 
 def _layers(spark: SparkSession, root: str, as_of=None) -> Layers:
@@ -29,7 +32,7 @@ def _layers(spark: SparkSession, root: str, as_of=None) -> Layers:
 def _published(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Write a table of the warehouse, replacing its earlier version, and read back what was written."""
     layer, warehouse = name.split("_", 1)[0], W.default_warehouse(spark, root)
-    write_table(df, warehouse, layer, name)
+    name_table(spark, layer, name, write_table(df, warehouse, layer, name))
     return read_table(spark, warehouse, layer, name)
 
 
@@ -283,6 +286,12 @@ def churn_cohort_retention(spark: SparkSession, root: str, as_of=None) -> DataFr
     return R.churn_cohort_retention(L.silver_customer, L.clock)
 
 
+def acquisition_funnel_by_channel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How many customers of each acquisition channel start, pay, weigh in and churn."""
+    L = _layers(spark, root, as_of)
+    return R.acquisition_funnel_by_channel(L.silver_customer, L.silver_readings)
+
+
 def medicine_dosage_options(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One row per medicine and offered dosage slot."""
     return R.medicine_dosage_options(_layers(spark, root, as_of).silver_medicines)
@@ -368,6 +377,11 @@ def warehouse_full_rebuild(spark: SparkSession, root: str, as_of=None, warehouse
     return W.warehouse_full_rebuild(spark, root, warehouse or W.default_warehouse(spark, root), as_of)
 
 
+def warehouse_data_dictionary(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Every column of every warehouse table, with its type and how full it is."""
+    return W.warehouse_data_dictionary(spark, root, warehouse or W.default_warehouse(spark, root), as_of)
+
+
 def rebuild_layer(spark: SparkSession, root: str, layer: str = "bronze", as_of=None, warehouse: str | None = None) -> DataFrame:
     """Rebuild one layer from the stored layer below; one row per written table."""
     return W.rebuild_layer(spark, root, warehouse or W.default_warehouse(spark, root), layer, as_of)
@@ -379,6 +393,17 @@ def fact_weighins_weekly_export(spark: SparkSession, root: str, as_of=None, path
     return I.fact_weighins_weekly_export(spark, _layers(spark, root, as_of).gold_fact_weighins, target)
 
 
+def research_weighin_export(
+    spark: SparkSession, root: str, as_of=None, k: int = 5, secret: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Write weigh-in histories for research and return them; without a ``secret``, pseudonyms differ in every run."""
+    L = _layers(spark, root, as_of)
+    target = path or f"{W.default_warehouse(spark, root)}/exports/research_weighins"
+    released = research.research_weighins(L.gold_fact_weighins, L.gold_dim_customer, secret or secrets.token_hex(32), k)
+    released.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # --- models ----------------------------------------------------------------
 
 

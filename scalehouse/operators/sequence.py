@@ -93,7 +93,8 @@ def bucketed_lag(
     NULL values are carried as they are (no skipping).
     """
     b = "_bucket"
-    staged = df.withColumn(b, bucket)
+    # rows that arrive dealt by key alone would otherwise stay in one task per key
+    staged = df.withColumn(b, bucket).repartition(*keys, b)
     within = Window.partitionBy(*_cols(keys), F.col(b)).orderBy(*_cols(order))
     lagged = staged.withColumn("_pos", F.row_number().over(within))
     for v in values:

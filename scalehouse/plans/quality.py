@@ -128,13 +128,20 @@ def layer_row_reconciliation(layers: Layers) -> DataFrame:
     return _union(frames)
 
 
+# Tables whose repeated ids multiply the rows of a join, with the id each is joined on.
+JOIN_KEYS = {
+    "silver_meal_plans": "meal_plan_id",
+    "silver_medicines": "medicine_id",
+    "silver_objectives": "objectives_id",
+    "gold_dim_meal_plan": "customer_id",
+    "gold_dim_medicines": "customer_id",
+    "gold_dim_objectives": "customer_id",
+}
+
+
 def gold_key_duplicates(layers: Layers) -> DataFrame:
-    """Catalogue ids that appear in two or more silver catalogue rows."""
-    ids = (
-        layers.silver_meal_plans.select(F.lit("silver_meal_plans").alias("table_name"), c("meal_plan_id").alias("id_value"))
-        .unionByName(layers.silver_medicines.select(F.lit("silver_medicines").alias("table_name"), c("medicine_id").alias("id_value")))
-        .unionByName(layers.silver_objectives.select(F.lit("silver_objectives").alias("table_name"), c("objectives_id").alias("id_value")))
-    )
+    """Ids found in two or more rows of a catalogue (its own id) or an assignment dimension (the customer's id)."""
+    ids = _union([layers.table(t).select(F.lit(t).alias("table_name"), c(key).alias("id_value")) for t, key in JOIN_KEYS.items()])
     return (
         ids.filter(c("id_value").isNotNull())
         .groupBy("table_name", "id_value")
@@ -294,7 +301,9 @@ def customer_version_history(layers: Layers) -> DataFrame:
     Versions of a customer are ordered so the one deduplication keeps comes
     last: ``version_number`` counts from 1, ``valid_from`` is the version's
     creation time, ``valid_to`` the next version's, and ``is_current`` marks
-    the row equal to the silver customer row. Ordering runs per customer and
+    the row equal to the silver customer row. A version without a usable creation
+    time counts from the customer's latest known one, else from the job's clock, so
+    only current versions are open-ended. Ordering runs per customer and
     creation day, so a customer with very many versions is not one task.
     """
     spec = SILVER_BY_LANDING["customer_raw"]
@@ -305,12 +314,14 @@ def customer_version_history(layers: Layers) -> DataFrame:
     )
     numbered = bucketed_row_number(keyed, ["customer_id"], [c(k) for k in order], day, "_from_newest")
     with_next = bucketed_lag(numbered, ["customer_id"], order, day, ["customer_created_at"], prefix="_newer_")
-    versions = typed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_versions"))
+    versions = typed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_versions"), F.coalesce(F.max("customer_created_at"), layers.clock.now).alias("_known")
+    )
     return with_next.join(versions, "customer_id").select(
         "customer_id",
         (c("_versions") - c("_from_newest") + 1).cast("int").alias("version_number"),
-        c("customer_created_at").alias("valid_from"),
-        c("_newer_customer_created_at").alias("valid_to"),
+        F.coalesce("customer_created_at", "_known").alias("valid_from"),
+        F.when(c("_from_newest") > 1, F.coalesce("_newer_customer_created_at", "_known")).alias("valid_to"),
         (c("_from_newest") == 1).alias("is_current"),
         *[n for n in typed.columns if n != "customer_id"],
     )

@@ -224,3 +224,20 @@ def active_meal_plans_on_date(dim_meal_plan: DataFrame, day) -> DataFrame:
     return active.groupBy("customer_id", "meal_plan_id").agg(
         F.min("meal_plan_name").alias("meal_plan_name"), F.count(F.lit(1)).alias("active_rows")
     )
+
+
+def acquisition_funnel_by_channel(silver_customer: DataFrame, silver_weighins: DataFrame) -> DataFrame:
+    """Per acquisition channel: customers acquired, started, paying, weighing in and churned, and the median days to pay.
+
+    Each count stands alone: a customer without a start date may still count as paid.
+    """
+    weighers = silver_weighins.select(c("owner_id").alias("customer_id"), F.lit(True).alias("_weighed")).distinct()
+    return silver_customer.join(weighers, "customer_id", "left").groupBy("origin_channel_group").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("acquired_date").alias("acquired"),
+        F.count("first_start_date").alias("started"),
+        F.count("first_payment_date").alias("paid"),
+        F.count("_weighed").alias("weighed"),
+        F.count_if(c("churn_status") == "churn").alias("churned"),
+        F.median(F.datediff("first_payment_date", "acquired_date")).alias("median_days_to_payment"),
+    )

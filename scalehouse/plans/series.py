@@ -172,7 +172,8 @@ def customer_weight_trend(fact: DataFrame) -> DataFrame:
     points = rows.join(starts, "customer_id").select(
         "customer_id", "weight_kg", ((c("_us") - c("_first")) / F.lit(float(MICROS_PER_DAY))).alias("_x")
     )
-    return points.groupBy("customer_id").agg(
+    # dealt by day too, so that one account's readings are summed up in many tasks
+    return points.repartition("customer_id", F.floor("_x")).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.max("_x").alias("span_days"),
         (F.lit(7.0) * F.regr_slope(c("weight_kg"), c("_x"))).alias("slope_kg_per_week"),

@@ -441,6 +441,14 @@ SELECT g.cohort_month, g.months_since,
         AND (b.churn_date IS NULL OR b.churn_date > last_day(g.cohort_month + to_months(g.months_since)))) AS retained
 FROM grid g"""
 
+ACQUISITION_FUNNEL_BY_CHANNEL_SQL = _with(CLOCK, SILVER_CUSTOMER, BRONZE_WEIGHINS, SILVER_WEIGHINS) + """SELECT
+    origin_channel_group, count(*) AS customers, count(acquired_date) AS acquired, count(first_start_date) AS started,
+    count(first_payment_date) AS paid,
+    count(*) FILTER (WHERE customer_id IN (SELECT owner_id FROM silver_w WHERE owner_id IS NOT NULL)) AS weighed,
+    count(*) FILTER (WHERE churn_status = 'churn') AS churned,
+    CAST(quantile_cont(first_payment_date - acquired_date, 0.5) AS DOUBLE) AS median_days_to_payment
+FROM silver_c GROUP BY 1"""
+
 MEDICINE_DOSAGE_OPTIONS_SQL = _with(CLOCK, SILVER_MEDICINES) + """SELECT * FROM (
     SELECT medicine_id, name, 0 AS slot, dosage_0 AS dosage FROM silver_med UNION ALL
     SELECT medicine_id, name, 1, dosage_1 FROM silver_med UNION ALL
@@ -503,10 +511,16 @@ SELECT * FROM (
     UNION ALL SELECT * FROM mp UNION ALL SELECT * FROM med UNION ALL SELECT * FROM obj UNION ALL SELECT * FROM w
 ) WHERE rule IS NOT NULL"""
 
-GOLD_KEY_DUPLICATES_SQL = _with(CLOCK, SILVER_MEAL_PLANS, SILVER_MEDICINES, SILVER_OBJECTIVES) + """SELECT * FROM (
+GOLD_KEY_DUPLICATES_SQL = _with(
+    CLOCK, SILVER_MEAL_PLANS, SILVER_MEDICINES, SILVER_OBJECTIVES, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_PRESCRIPTIONS,
+    SILVER_OBJECTIVE_ASSIGNMENTS, DIM_MEAL_PLAN, DIM_MEDICINES, DIM_OBJECTIVES,
+) + """SELECT * FROM (
     SELECT 'silver_meal_plans' AS table_name, meal_plan_id AS id_value, count(*) AS occurrences FROM silver_mp GROUP BY 2
     UNION ALL SELECT 'silver_medicines', medicine_id, count(*) FROM silver_med GROUP BY 2
     UNION ALL SELECT 'silver_objectives', objectives_id, count(*) FROM silver_obj GROUP BY 2
+    UNION ALL SELECT 'gold_dim_meal_plan', customer_id, count(*) FROM dim_mp GROUP BY 2
+    UNION ALL SELECT 'gold_dim_medicines', customer_id, count(*) FROM dim_med GROUP BY 2
+    UNION ALL SELECT 'gold_dim_objectives', customer_id, count(*) FROM dim_obj GROUP BY 2
 ) WHERE occurrences >= 2 AND id_value IS NOT NULL"""
 
 ORPHAN_ASSIGNMENTS_SQL = _with(
@@ -721,6 +735,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_prescribed_medicines": TOP_PRESCRIBED_MEDICINES_SQL,
     "top_weight_losers": TOP_WEIGHT_LOSERS_SQL,
     "churn_cohort_retention": CHURN_COHORT_RETENTION_SQL,
+    "acquisition_funnel_by_channel": ACQUISITION_FUNNEL_BY_CHANNEL_SQL,
     "medicine_dosage_options": MEDICINE_DOSAGE_OPTIONS_SQL,
     "active_meal_plans_on_date": ACTIVE_MEAL_PLANS_ON_DATE_SQL,
     "silver_rejects_quarantine": SILVER_REJECTS_QUARANTINE_SQL,

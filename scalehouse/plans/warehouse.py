@@ -13,12 +13,14 @@ from __future__ import annotations
 import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import Clock, job_clock, run_id, warehouse_root
-from ..sources.tables import path_exists, raw_path, table_exists, write_table
+from ..sources.tables import name_table, path_exists, raw_path, table_exists, write_table
 from .layers import LANDING_TABLES, LAYER_TABLES, Layers
 
 REPORT_SCHEMA = T.StructType(
@@ -62,6 +64,7 @@ def _publish_layer(spark: SparkSession, layer: str, clock: Clock, raw_root: str,
 
     def publish(name: str) -> tuple:
         folder = write_table(frames[name], root, layer, name, run)
+        name_table(spark, layer, name, folder)
         return (layer, name, spark.read.parquet(folder).count())
 
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
@@ -103,3 +106,27 @@ def rebuild_layer(spark: SparkSession, raw_root: str, root: str, layer: str, as_
     check_inputs(spark, layer, raw_root, root)
     written = _publish_layer(spark, layer, clock, raw_root, root, run_id())
     return spark.createDataFrame(written, REPORT_SCHEMA).select("table_name", "row_count")
+
+
+def describe_columns(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """One row per column of a named table: position, type, rows of the table and rows where the column is NULL."""
+    table = spark.table(f"{layer}.{name}")
+    counts = table.agg(F.count(F.lit(1)).alias("_rows"), *(F.count(f"`{column}`").alias(f"_{i}") for i, column in enumerate(table.columns)))
+    columns = [
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(column).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.col("_rows").alias("row_count"),
+            (F.col("_rows") - F.col(f"_{i}")).alias("null_rows"),
+        )
+        for i, (column, kind) in enumerate(table.dtypes)
+    ]
+    return counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
+
+
+def warehouse_data_dictionary(spark: SparkSession, raw_root: str, root: str, as_of=None) -> DataFrame:
+    """Rebuild the warehouse and describe every column of its tables, read by the names that SQL users see."""
+    warehouse_full_rebuild(spark, raw_root, root, as_of)
+    described = [describe_columns(spark, layer, name) for layer, names in LAYER_TABLES.items() for name in names]
+    return reduce(DataFrame.unionByName, described)

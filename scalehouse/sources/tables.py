@@ -85,6 +85,20 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, run: str | None
     return folder
 
 
+def name_table(spark: SparkSession, layer: str, name: str, folder: str) -> None:
+    """Let SQL read the version in ``folder`` as ``<layer>.<name>``.
+
+    A name that exists already moves to the new version in one step; no data is dropped.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    address = folder.replace("\\", "\\\\").replace("'", "\\'")
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{address}'")
+        spark.catalog.refreshTable(f"{layer}.{name}")
+    else:
+        spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{address}'")
+
+
 # --- keyed tables ----------------------------------------------------------
 
 BUCKET = "_bucket"
