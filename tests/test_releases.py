@@ -82,3 +82,10 @@ def test_microseconds_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert micros[1] - micros[0] == 3_600_000_000 and micros[0] % 1_000_000 == 1 and micros[2] == -500_000
+
+
+def test_research_export_holds_every_shared_profile_k_times(spark, scratch_dir):
+    rows = jobs.research_weighin_export(spark, data_dir("odd"), path=f"{scratch_dir}/release")
+    profiles = rows.groupBy("gender", "age_band").agg(F.count_distinct("pseudonym").alias("people"))
+    assert rows.columns == ["pseudonym", "gender", "age_band", "day", "weight_kg", "skeletal_muscle_kg", "body_fat_percent"]
+    assert not rows.isEmpty() and profiles.where("people < 5").isEmpty() and rows.where("day < 0").isEmpty()
