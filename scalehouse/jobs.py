@@ -250,6 +250,14 @@ def objective_progress(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return R.objective_progress(L.gold_dim_objectives, L.fact_with_ids, L.clock)
 
 
+def weighin_treatment_context(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every kept weigh-in with the plan, prescription and objective in force at the time."""
+    L = _layers(spark, root, as_of)
+    return R.weighin_treatment_context(
+        L.fact_with_ids, L.silver_customer_meal_plan, L.silver_customer_medicines_prescriptions, L.silver_customer_objectives
+    )
+
+
 def medicine_cohort_weight_change(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per medicine: prescribed customers and their mean total weight change."""
     L = _layers(spark, root, as_of)

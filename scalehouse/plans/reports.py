@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import Clock
@@ -98,6 +98,62 @@ def objective_progress(dim_objectives: DataFrame, fact_with_ids: DataFrame, cloc
     )
 
 
+def _month(time: str) -> Column:
+    return F.year(time) * 12 + F.month(time)
+
+
+def _with_ended_plan(readings: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add ``ended``: of the plans with an end date, the latest started one that runs at ``weighin_date``.
+
+    A plan covers the months between its first and last whole, so one plan per customer and month is kept for
+    those. Only in a plan's first and last month are its dates compared with the readings.
+    """
+    order = F.struct("start_date", "customer_meal_plan_id", "meal_plan_id").alias("plan")
+    spans = plans.where("start_date <= end_date").select(
+        "customer_id", "start_date", "end_date", order, _month("start_date").alias("first"), _month("end_date").alias("last")
+    )
+    whole = (
+        spans.where("last - first > 1")
+        .select("customer_id", "plan", F.explode(F.sequence(c("first") + 1, c("last") - 1)).alias("month"))
+        .groupBy("customer_id", "month").agg(F.max("plan").alias("whole"))
+    )
+    partly = spans.select("customer_id", "start_date", "end_date", "plan", F.explode(F.array_distinct(F.array("first", "last"))).alias("month"))
+    dated = readings.withColumn("month", _month("weighin_date"))
+    matched = (
+        dated.select("customer_id", "month", "weighin_date").distinct()
+        .join(partly, ["customer_id", "month"]).where(c("weighin_date").between(c("start_date"), c("end_date")))
+        .groupBy("customer_id", "weighin_date").agg(F.max("plan").alias("partly"))
+    )
+    joined = dated.join(whole, ["customer_id", "month"], "left").join(matched, ["customer_id", "weighin_date"], "left")
+    return joined.withColumn("ended", F.greatest("whole", "partly")).drop("month", "whole", "partly")
+
+
+def weighin_treatment_context(fact: DataFrame, plans: DataFrame, prescriptions: DataFrame, objectives: DataFrame) -> DataFrame:
+    """Each kept weigh-in with the meal plan, prescription and objective in force at that moment.
+
+    The latest started assignment wins, then the greatest assignment id. Every weigh-in comes back exactly once,
+    with NULL where nothing applied.
+    """
+    rows = fact.select("customer_id", "weighin_date", "weight_kg", "weight_change")
+
+    def latest(probes: DataFrame, assignments: DataFrame, order: list[str], out: str) -> DataFrame:
+        return asof_lookup(probes, "customer_id", "weighin_date", assignments, "customer_id", order, [], out)
+
+    rows = latest(rows, prescriptions, ["created_at", "customer_medicines_prescriptions_id", "medicine_id", "dosage"], "prescription")
+    rows = latest(rows, objectives, ["start_date", "customer_objectives_id", "objective"], "goal")
+    rows = latest(rows, plans.where("end_date is null"), ["start_date", "customer_meal_plan_id", "meal_plan_id"], "running")
+    return _with_ended_plan(rows, plans).select(
+        "customer_id",
+        "weighin_date",
+        "weight_kg",
+        "weight_change",
+        F.greatest("running", "ended").getField("meal_plan_id").alias("meal_plan_id"),
+        "prescription.medicine_id",
+        "prescription.dosage",
+        "goal.objective",
+    )
+
+
 def medicine_cohort_weight_change(dim_medicines: DataFrame, journey: DataFrame) -> DataFrame:
     """Per medicine: customers prescribed it, those measured twice or more, their mean change."""
     pairs = dim_medicines.select("medicine_id", "medicine_name", "customer_id").distinct()

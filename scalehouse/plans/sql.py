@@ -388,6 +388,30 @@ OBJECTIVE_PROGRESS_SQL = _with(
 )
 SELECT *, latest_weight - baseline_weight AS change FROM looked"""
 
+WEIGHIN_TREATMENT_CONTEXT_SQL = _with(
+    CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_PRESCRIPTIONS, SILVER_OBJECTIVE_ASSIGNMENTS, BRONZE_WEIGHINS,
+    SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT,
+) + """, moments AS (SELECT DISTINCT customer_id, weighin_date FROM fact_ids),
+plan AS (
+    SELECT m.*, p.meal_plan_id FROM moments m JOIN silver_cmp p USING (customer_id)
+    WHERE p.start_date <= m.weighin_date AND (p.end_date IS NULL OR p.end_date >= m.weighin_date)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, weighin_date
+        ORDER BY p.start_date DESC, p.customer_meal_plan_id DESC, p.meal_plan_id DESC NULLS LAST) = 1
+), prescription AS (
+    SELECT m.*, p.medicine_id, p.dosage FROM moments m JOIN silver_cmed p USING (customer_id)
+    WHERE p.created_at <= m.weighin_date
+    QUALIFY row_number() OVER (PARTITION BY customer_id, weighin_date ORDER BY p.created_at DESC,
+        p.customer_medicines_prescriptions_id DESC, p.medicine_id DESC NULLS LAST, p.dosage DESC NULLS LAST) = 1
+), goal AS (
+    SELECT m.*, o.objective FROM moments m JOIN silver_cobj o USING (customer_id)
+    WHERE o.start_date <= m.weighin_date
+    QUALIFY row_number() OVER (PARTITION BY customer_id, weighin_date
+        ORDER BY o.start_date DESC, o.customer_objectives_id DESC, o.objective DESC NULLS LAST) = 1
+)
+SELECT f.customer_id, f.weighin_date, f.weight_kg, f.weight_change, meal_plan_id, medicine_id, dosage, objective
+FROM fact_ids f LEFT JOIN plan USING (customer_id, weighin_date) LEFT JOIN prescription USING (customer_id, weighin_date)
+LEFT JOIN goal USING (customer_id, weighin_date)"""
+
 MEDICINE_COHORT_WEIGHT_CHANGE_SQL = _with(
     CLOCK, SILVER_PRESCRIPTIONS, SILVER_MEDICINES, DIM_MEDICINES, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS,
     FACT, JOURNEY,
@@ -729,6 +753,7 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_360": CUSTOMER_360_SQL,
     "meal_plan_weight_outcomes": MEAL_PLAN_WEIGHT_OUTCOMES_SQL,
     "objective_progress": OBJECTIVE_PROGRESS_SQL,
+    "weighin_treatment_context": WEIGHIN_TREATMENT_CONTEXT_SQL,
     "medicine_cohort_weight_change": MEDICINE_COHORT_WEIGHT_CHANGE_SQL,
     "staff_caseload": STAFF_CASELOAD_SQL,
     "meal_plan_restriction_summary": MEAL_PLAN_RESTRICTION_SUMMARY_SQL,

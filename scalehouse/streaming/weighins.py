@@ -1,6 +1,6 @@
 """Streaming weigh-in jobs over a landing folder of synced documents.
 
-All three read the landing folder as a Parquet file stream with the
+All read the landing folder as a Parquet file stream with the
 declared schema and keep their progress in a checkpoint folder, so a job
 stopped at any point (even mid-batch) resumes where it left off without
 losing or duplicating rows:
@@ -11,7 +11,12 @@ losing or duplicating rows:
   emission of every weigh-in id, with no watermark, so a late re-emission
   still replaces an earlier one;
 * ``start_weekly_stats`` keeps per customer-week counts and mean weight in
-  state; a late reading updates its own week whenever it arrives.
+  state; a late reading updates its own week whenever it arrives;
+* ``start_lapse_watch`` appends the times at which customers weighed in, from which ``weighin_lapses`` reports
+  who has fallen silent.
+
+By default a job takes what has landed and ends; with ``every`` (such as "1 minute") it keeps running and
+looks for new documents at that interval.
 
 The keyed jobs run in update mode and upsert each micro-batch's changed keys
 into a table partitioned by a hash bucket of the key (id, or customer and
@@ -24,12 +29,12 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..config import Clock
-from ..functions.calendar import week_start
+from ..functions.calendar import MICROS_PER_DAY, ntz_micros, week_start
 from ..plans import bronze as B
 from ..plans import silver as S
 from ..sources.schemas import RAW_WEIGHINS, WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
@@ -45,19 +50,17 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_batch: int
     return reader.parquet(landing)
 
 
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
 def start_ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, clock: Clock, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, output: str, checkpoint: str, clock: Clock, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Shred and validate new documents, appending all 107 silver columns to ``output``."""
     silver = S.silver_weighins(B.bronze_weighins(read_landing_stream(spark, landing, files_per_batch)), clock)
-    return (
-        silver.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(silver.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, every)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -70,7 +73,8 @@ def _merge_keys(spark: SparkSession, updates: DataFrame, root: str, table: str,
 
 
 def start_dedup_latest(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, table: str = "weighins_latest", files_per_batch: int | None = None
+    spark: SparkSession, landing: str, root: str, checkpoint: str, table: str = "weighins_latest", files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Maintain the latest synced version of every weigh-in document id."""
     shredded = B.shred_weighins(read_landing_stream(spark, landing, files_per_batch), with_sync=True).filter(
@@ -85,13 +89,7 @@ def start_dedup_latest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_keys(batch.sparkSession, batch.select(*WEIGHIN_COLUMNS, "emitted_at"), root, table, ["id"])
 
-    return (
-        flat.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(flat.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
 
 def read_latest(spark: SparkSession, root: str, table: str = "weighins_latest") -> DataFrame:
@@ -106,6 +104,7 @@ def start_weekly_stats(
     clock: Clock,
     table: str = "weekly_stats_live",
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Maintain per customer-week reading counts and mean weight of silver readings."""
     silver = S.silver_weighins(B.bronze_weighins(read_landing_stream(spark, landing, files_per_batch)), clock)
@@ -118,16 +117,38 @@ def start_weekly_stats(
     def merge(batch: DataFrame, batch_id: int) -> None:
         _merge_keys(batch.sparkSession, batch, root, table, ["customer_id", "week_start_date"])
 
-    return (
-        weekly.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(weekly.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
 
 def read_weekly_stats(spark: SparkSession, root: str, table: str = "weekly_stats_live") -> DataFrame:
     return read_keyed(spark, table_path(root, "silver", table)).select(
         "customer_id", "week_start_date", "num_weighins", "weekly_avg_weight"
     )
+
+
+def start_lapse_watch(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, clock: Clock, files_per_batch: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Append customer and time of every valid weigh-in to ``output``."""
+    silver = S.silver_weighins(B.shred_weighins(read_landing_stream(spark, landing, files_per_batch), columns=B.READING_COLUMNS), clock)
+    times = silver.where(c("owner_id").isNotNull()).select(c("owner_id").alias("customer_id"), "created_at")
+    return _start(times.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, every)
+
+
+def weighin_lapses(spark: SparkSession, output: str, clock: Clock, days: int = 14) -> DataFrame:
+    """Spells of more than ``days`` days without a weigh-in, up to the clock's time.
+
+    A spell that is still open has no ``next_weighin``. As spells follow from all times that the watch has stored, a late
+    weigh-in corrects them whenever it arrives. Each customer's days are reduced to their first and last
+    weigh-in first, so ``days`` must be at least 1.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    times = spark.read.schema("customer_id string, created_at timestamp_ntz").parquet(output).where(c("created_at") <= clock.now)
+    daily = times.groupBy("customer_id", F.to_date("created_at").alias("day")).agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last_weighin")
+    )
+    following = F.lead("first").over(Window.partitionBy("customer_id").orderBy("day"))
+    spells = daily.withColumn("next_weighin", following)
+    length = ntz_micros(F.coalesce("next_weighin", clock.now)) - ntz_micros(c("last_weighin"))
+    return spells.where(length > days * MICROS_PER_DAY).select("customer_id", "last_weighin", "next_weighin", (length / MICROS_PER_DAY).alias("silent_days"))
