@@ -436,7 +436,7 @@ def body_composition_segments(spark: SparkSession, root: str, as_of=None) -> Dat
     return M.body_composition_segments(_layers(spark, root, as_of).silver_readings)
 
 
-def shared_scale_reading_attribution(spark: SparkSession, root: str, as_of=None, share: float = 0.01) -> DataFrame:
+def shared_scale_reading_attribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Readings of shared accounts split into the people who took them."""
     L = _layers(spark, root, as_of)
-    return M.shared_scale_reading_attribution(L.silver_readings, S.heavy_weighin_accounts(L.bronze_readings, share))
+    return M.shared_scale_reading_attribution(L.silver_readings, L.clock)
