@@ -1,8 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 Every vector is described by its nearest reference vectors (pivots), in order. Inverted lists hold, per
-label and pivot, the vectors that have this pivot among their nearest. Vectors that meet in a list and
-share enough pivots are compared by cosine in double precision.
+label and pivot, the vectors that have this pivot among their nearest. Vectors that meet in a list are
+compared by cosine in double precision. Pivots lie apart, so that near copies have the same ones nearest.
 
 Equal vectors are merged first and counted, so a vector that occurs very often is compared once. Long lists
 are cut into blocks, and each task compares two blocks. Tasks return link counts and, per vector, one
@@ -23,20 +23,34 @@ from scalehouse.llm.components import components
 from scalehouse.llm.storage import saved
 
 NEAREST = 8
-SHARED = 2
 BLOCK = 2048
 MOST_PIVOTS = 2048
+#: Vectors looked at for each pivot, as those close to a chosen pivot are passed over.
+CANDIDATES = 4
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """Reference vectors: about twice the square root of the row count, 32 to ``MOST_PIVOTS``, by vector hash."""
+def choose_pivots(vectors: DataFrame, least: float) -> np.ndarray:
+    """Reference vectors: at most about twice the square root of the row count, 32 to ``MOST_PIVOTS``, by vector hash.
+
+    Any two are more than twice the angle of cosine ``least`` apart, so a group of near copies holds one at most. With
+    few pivots the lists are longer, but no link is lost.
+    """
     count = int(min(MOST_PIVOTS, max(32, 2 * vectors.count() ** 0.5)))
-    rows = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(count).collect()
-    return _unit(np.array([r["embedding"] for r in rows], np.float64)) if rows else np.zeros((0, 0))
+    rows = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(CANDIDATES * count).collect()
+    if not rows:
+        return np.zeros((0, 0))
+    candidates = _unit(np.array([r["embedding"] for r in rows], np.float64))
+    chosen: list[int] = []
+    closest = np.full(len(candidates), -1.0)
+    for k, candidate in enumerate(candidates):
+        if closest[k] < 2 * least**2 - 1 and len(chosen) < count:
+            chosen.append(k)
+            closest = np.maximum(closest, candidates @ candidate)
+    return candidates[chosen]
 
 
 def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -72,38 +86,45 @@ def _compare(least: float):
         linked = a @ b.T >= least
         if i == j:
             np.fill_diagonal(linked, False)
-        at, to = np.nonzero(linked)
-        pa_, pb = np.stack(left.pivots.to_numpy())[at], np.stack(right.pivots.to_numpy())[to]
-        common = pa_[:, :, None] == pb[:, None, :]
-        first = np.where(common.any(axis=2), pa_, np.iinfo(np.int32).max).min(axis=1)
-        real = (first == pivot) & ((common.sum(axis=(1, 2)) >= min(SHARED, pa_.shape[1])) | (pivot < 0))
-        at, to = at[real], to[real]
+        at, to = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        linked, left, right = linked[np.ix_(at, to)], left.iloc[at], right.iloc[to]
+        if not len(at):
+            return pd.DataFrame({"id": [], "links": [], "other": []})
+        near = [np.stack(side.pivots.to_numpy()) for side in (left, right)]
+        earlier = np.intersect1d(*near)
+        earlier = earlier[earlier < pivot]
+        has = [np.stack([(n == p).any(axis=1) for p in earlier], axis=1).astype(np.float32) if len(earlier) else np.zeros((len(n), 0), np.float32) for n in near]
+        linked &= has[0] @ has[1].T == 0
         ids_a, ids_b = left.id.to_numpy(), right.id.to_numpy()
-        times_a, times_b = left.copies.to_numpy(), right.copies.to_numpy()
-        found = [pd.DataFrame({"id": ids_a[at], "links": times_b[to], "other": ids_b[to]})]
+        low_a, low_b = _smallest(linked, ids_a, ids_b)
+        found = [pd.DataFrame({"id": ids_a, "links": linked @ right.copies.to_numpy(), "other": low_a})]
         if i != j:
-            found.append(pd.DataFrame({"id": ids_b[to], "links": times_a[at], "other": ids_a[at]}))
-        # within a block, pointing at the smallest neighbour's neighbour keeps the component connected through few edges
-        return _forest(pd.concat(found))
+            found.append(pd.DataFrame({"id": ids_b, "links": left.copies.to_numpy() @ linked, "other": low_b}))
+        found = pd.concat(found)
+        return found[found.links > 0]
 
     return run
 
 
-def _forest(pairs: pd.DataFrame) -> pd.DataFrame:
-    """One row per vector: its summed links, and the smallest id of its component among these pairs."""
-    ids, flat = np.unique(np.concatenate([pairs.id, pairs.other]).astype(np.int64), return_inverse=True)
-    a, b = flat[:len(pairs)], flat[len(pairs):]
-    root = np.arange(len(ids))
-    while True:
-        new = root.copy()
-        np.minimum.at(new, a, root[b])
-        np.minimum.at(new, b, root[a])
-        new = new[new]
-        if (new == root).all():
-            break
-        root = new
-    links = np.bincount(a, pairs.links.to_numpy(), len(ids)).astype(np.int64)
-    return pd.DataFrame({"id": ids, "links": links, "other": ids[root]})
+def _smallest(linked: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a link matrix, the smallest id of its component: few edges that keep it connected."""
+    low_a, low_b = ids_a.copy(), ids_b.copy()
+    new_a, new_b = np.ones(len(ids_a), bool), np.ones(len(ids_b), bool)
+    for start in range(len(ids_a)):
+        if not new_a[start]:
+            continue
+        new_a[start] = False
+        rows, columns, step = [np.array([start])], [], np.array([start])
+        while len(step):
+            across = np.flatnonzero(linked[step].any(axis=0) & new_b)
+            new_b[across] = False
+            columns.append(across)
+            step = np.flatnonzero(linked[:, across].any(axis=1) & new_a)
+            new_a[step] = False
+            rows.append(step)
+        a, b = np.concatenate(rows), np.concatenate(columns)
+        low_a[a] = low_b[b] = min(ids_a[a].min(), ids_b[b].min(initial=ids_a[start]))
+    return low_a, low_b
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -121,7 +142,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     distinct = saved(
         marked.where("usable").groupBy("label", "hash", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    described = saved(describe(distinct.select("id", "copies", "label", "embedding"), choose_pivots(distinct)), "pivots")
+    described = saved(describe(distinct.select("id", "copies", "label", "embedding"), choose_pivots(distinct, least)), "pivots")
     lists = described.withColumn("pivot", F.explode("pivots"))
     lists = lists.dropDuplicates(["id", "pivot"])
     sizes = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
