@@ -3,7 +3,8 @@
 Texts become templates: numbers, units and names are replaced with typed placeholders, other words are
 lower-cased and stripped of punctuation. Windows of ``WINDOW`` template words are joined by hash with the
 windows of the benchmark. For each document and item the placeholders' values are then compared: a
-re-parameterised question replaces each value by the same new value throughout, a chance match does not.
+re-parameterised question replaces most values by the same new value throughout, a chance match does not. Where most
+are replaced in several ways, only the windows without such values count.
 
 The corpus side is thinned before the join by a bit table of the benchmark's window hashes. Its size is fixed, whatever
 the benchmark holds, and it only skips windows that cannot match.
@@ -117,22 +118,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5)
     """Documents that hold benchmark items.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; nulls and texts of fewer than ``WINDOW`` words match
-    nothing. Returns a row per document and item with at least ``least_share`` of the item's windows in aligned places
-    with consistent values: doc_id, item_id, matched_windows, item_windows and reparameterised (some value differs).
+    nothing. Returns a row per document and item with at least ``least_share`` of the item's windows in aligned places,
+    counted as the module describes: doc_id, item_id, matched_windows, item_windows and reparameterised (some value differs).
     """
     items = windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").distinct()
     sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("item_windows"))
     hits = windows(docs, "doc_id", _bit_table(items)).toDF("doc_id", "at", "window", "found")
     matched = hits.join(items, "window").withColumn("shift", F.col("at") - F.col("position"))
-    # a value must be replaced by one value only, over all windows of the same alignment
     pairs = F.expr("filter(arrays_zip(slots, found), x -> x.slots != 0 or x.found != 0)")
-    aligned = matched.groupBy("doc_id", "item_id", "shift").agg(
-        F.countDistinct("position").alias("matched_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
-    )
-    consistent = F.expr("size(array_distinct(transform(values, x -> x.slots))) = size(values)")
+    aligned = matched.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("position", pairs.alias("pairs"))).alias("windows"))
+    aligned = aligned.withColumn("values", F.expr("array_distinct(flatten(windows.pairs))")).withColumn("old", F.expr("array_distinct(values.slots)"))
+    # values with several replacements in this alignment: the same number may stand in two roles, or the match is by chance
+    torn = F.expr("if(size(old) = size(values), array(), filter(old, o -> size(filter(values, x -> x.slots = o)) > 1))")
+    kept = F.expr("if(2 * size(torn) <= size(old), windows, filter(windows, w -> not arrays_overlap(w.pairs.slots, torn)))")
+    aligned = aligned.withColumn("torn", torn).withColumn("matched_windows", F.size(F.array_distinct(kept.getField("position"))))
     changed = F.expr("exists(values, x -> x.slots != x.found)")
     return (
-        aligned.where(consistent).groupBy("doc_id", "item_id")
+        aligned.where("matched_windows > 0").groupBy("doc_id", "item_id")
         .agg(F.sum("matched_windows").alias("matched"), F.max(changed).alias("reparameterised"))
         .join(sizes, "item_id").where(F.col("matched") >= least_share * F.col("item_windows"))
         .select("doc_id", "item_id", F.least("matched", "item_windows").alias("matched_windows"), "item_windows", "reparameterised")

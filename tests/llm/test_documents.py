@@ -124,6 +124,18 @@ def test_one_value_replaced_by_two_is_no_leak(spark):
     assert [r.doc_id for r in decontaminate.find_leaks(_frame(spark, texts), rows).collect()] == [0]
 
 
+def test_one_number_in_two_roles_does_not_hide_a_leak(spark):
+    rest = "and carries them slowly over the narrow bridge to the village where her old friends wait for lunch beside the river"
+    items = [f"Every morning the farmer picks 3 apples and 3 pears {rest}", "On Monday old Anna buys 3 apples and 3 pears and gives them all to her friend"]
+    texts = [
+        items[0].replace("3 apples", "5 apples").replace("3 pears", "4 pears"), items[0].replace("3 pears", "4 pears"),
+        items[1].replace("3 apples", "5 apples").replace("3 pears", "4 pears").replace("Anna", "Maria"),
+    ]
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reparameterised for r in decontaminate.find_leaks(_frame(spark, texts), rows).collect()}
+    assert found == {(0, 0): True, (1, 0): True, (2, 1): True}
+
+
 def test_language_is_learnt_from_labelled_text(spark):
     rng = random.Random(5)
     alphabets = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
