@@ -6,6 +6,9 @@ windows of the benchmark. For each document and item the placeholders' values ar
 re-parameterised question replaces most values by the same new value throughout, a chance match does not. Where most
 are replaced in several ways, only the windows without such values count.
 
+Texts without such a window, being shorter or full of placeholders, have windows of their exact words instead, as long as
+the text if it is short. A short text with ``LITERAL`` words besides its placeholders is also matched as a template.
+
 The corpus side is thinned before the join by a bit table of the benchmark's window hashes. Its size is fixed, whatever
 the benchmark holds, and it only skips windows that cannot match.
 """
@@ -71,37 +74,62 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return form, value, name | unit | (kind == _VALUE), offsets
 
 
-def _windows(texts: pa.Array, table: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Windows as (text, position, hash) and their values; with ``table``, only those that it holds."""
-    form, value, slot, offsets = templates(texts)
-    at = np.flatnonzero(inside(offsets, WINDOW))
-    hashes = shingles(form, WINDOW)[at]
+def _windows(words: tuple[np.ndarray, ...], shape: int, table: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Windows of one kind as (text, position, hash) and their values; with ``table``, only those that it holds.
+
+    ``shape`` is the number of words of a window, negative if its exact words count.
+    """
+    form, value, slot, offsets = words
+    size = abs(shape)
+    at = np.flatnonzero(inside(offsets, size))
+    # inverted, so that exact words never meet a template
+    hashes = shingles(form, size)[at] if shape > 0 else ~shingles(value, size)[at]
     if table is not None:
         spot = hashes >> np.uint64(64 - FILTER_BITS)
         hit = np.flatnonzero((table[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1)
         at, hashes = at[hit], hashes[hit]
-    slots = np.concatenate([[0], np.cumsum(slot)])
-    rich = slots[at + WINDOW] - slots[at] <= WINDOW - LITERAL
-    at, hashes = at[rich], hashes[rich]
+    if shape > 0:
+        slots = np.concatenate([[0], np.cumsum(slot)])
+        rich = slots[at + size] - slots[at] <= size - LITERAL
+        at, hashes = at[rich], hashes[rich]
     text = np.searchsorted(offsets, at, "right") - 1
-    places = at[:, None] + np.arange(WINDOW)
-    values = np.where(slot[places], value[places], np.uint64(0)) if len(at) else np.zeros((0, WINDOW), np.uint64)
+    values = np.zeros((len(at), WINDOW), np.uint64)
+    if len(at) and shape > 0:
+        places = at[:, None] + np.arange(size)
+        values[:, :size] = np.where(slot[places], value[places], np.uint64(0))
     return text, at - offsets[text], hashes, values
 
 
-def windows(rows: DataFrame, key: str, table: np.ndarray | None = None) -> DataFrame:
-    """The template windows of ``rows`` (key, text) as (key, position, window, slots)."""
+def _item_windows(words: tuple[np.ndarray, ...]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """The windows that stand for benchmark texts, by kind: every text with a word has some."""
+    found = _windows(words, WINDOW)
+    yield WINDOW, found
+    sizes = np.minimum(np.diff(words[3]), WINDOW)
+    sizes[found[0]] = 0
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        for shape in (-size, size) if size < WINDOW else (-size,):
+            found = _windows(words, shape)
+            own = sizes[found[0]] == size
+            yield shape, tuple(part[own] for part in found)
+
+
+def windows(rows: DataFrame, key: str, table: np.ndarray | None = None, shapes: list[int] | None = None) -> DataFrame:
+    """The windows of ``rows`` (key, text) as (key, position, window, slots, shape): those of the kinds ``shapes``, else
+    those that stand for benchmark texts."""
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            text, position, hashes, values = _windows(batch["text"], shared.value)
-            slots = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * WINDOW), pa.array(values.view(np.int64).reshape(-1)))
-            yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(text)), pa.array(position), pa.array(hashes.view(np.int64)), slots], names=[key, "position", "window", "slots"]
-            )
+            words = templates(batch["text"])
+            found = _item_windows(words) if shapes is None else ((shape, _windows(words, shape, shared.value)) for shape in shapes)
+            for shape, (text, position, hashes, values) in found:
+                slots = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * WINDOW), pa.array(values.view(np.int64).reshape(-1)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch[key].take(pa.array(text)), pa.array(position), pa.array(hashes.view(np.int64)), slots, pa.array(np.full(len(text), shape, np.int32))],
+                    names=[key, "position", "window", "slots", "shape"],
+                )
 
-    return rows.select(key, "text").mapInArrow(run, f"{key} long, position long, window long, slots array<long>")
+    return rows.select(key, "text").mapInArrow(run, f"{key} long, position long, window long, slots array<long>, shape int")
 
 
 def _bit_table(items: DataFrame) -> np.ndarray:
@@ -117,13 +145,14 @@ def _bit_table(items: DataFrame) -> np.ndarray:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Documents that hold benchmark items.
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text; nulls and texts of fewer than ``WINDOW`` words match
-    nothing. Returns a row per document and item with at least ``least_share`` of the item's windows in aligned places,
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text; nulls and texts without words match
+    nothing. An item of one word is held by every document with that word. Returns a row per document and item with at least ``least_share`` of the item's windows in aligned places,
     counted as the module describes: doc_id, item_id, matched_windows, item_windows and reparameterised (some value differs).
     """
     items = windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").distinct()
     sizes = items.groupBy("item_id").agg(F.countDistinct("position").alias("item_windows"))
-    hits = windows(docs, "doc_id", _bit_table(items)).toDF("doc_id", "at", "window", "found")
+    shapes = [r["shape"] for r in items.select("shape").distinct().collect()]
+    hits = windows(docs, "doc_id", _bit_table(items), shapes).drop("shape").toDF("doc_id", "at", "window", "found")
     matched = hits.join(items, "window").withColumn("shift", F.col("at") - F.col("position"))
     pairs = F.expr("filter(arrays_zip(slots, found), x -> x.slots != 0 or x.found != 0)")
     aligned = matched.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("position", pairs.alias("pairs"))).alias("windows"))

@@ -136,6 +136,14 @@ def test_one_number_in_two_roles_does_not_hide_a_leak(spark):
     assert found == {(0, 0): True, (1, 0): True, (2, 1): True}
 
 
+def test_short_and_number_heavy_items_are_found(spark):
+    items = ["Which planet has the most moons?", "Define entropy.", "Add 3 4 5 6 and 7 8 9 10 then take 11 12 13 14 away", "How many days do 3 weeks have?"]
+    texts = [f"Then he asked: {items[0]} Nobody knew.", f"Task one. {items[1]}", f"Now {items[2]} again", "Say how many days do 5 weeks have?", "Which planet has moons? Define it.", items[2].replace("5 6", "6 5")[:30]]
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reparameterised for r in decontaminate.find_leaks(_frame(spark, texts), rows).collect()}
+    assert found == {(0, 0): False, (1, 1): False, (2, 2): False, (3, 3): True}
+
+
 def test_language_is_learnt_from_labelled_text(spark):
     rng = random.Random(5)
     alphabets = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
