@@ -177,7 +177,7 @@ def tagged_spans(texts: list[str], weights: tagger.Weights) -> list[list[Span]]:
         points_of.append(points)
         digit = np.flatnonzero((points - np.uint32(48)) < 10)
         marks = np.flatnonzero(points == 64)
-        if "at)" in text or "at]" in text or "AT)" in text:
+        if "(" in text or "[" in text:
             marks = np.concatenate([marks, [m.start() for m in _OTHER_AT.finditer(text)]]).astype(np.int64)
         if len(digit) < 4 and not len(marks):
             continue

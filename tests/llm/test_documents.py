@@ -202,6 +202,14 @@ def test_personal_data_patterns_and_other_spellings(spark):
     assert masked[0] is None and masked[5] == "<phone>" and masked[2] == "mail <email>, or c@d"
 
 
+def test_addresses_with_other_at_signs_reach_the_tagger():
+    # addresses are made up for the test
+    for address in ("jane [AT] example.org", "jane (At) example.org", "jo.ha [ at ] mail.example.com"):
+        text = f"write to {address} today"
+        _, spans = pii.all_spans([text], pii.trained_tagger())[0]
+        assert [text[a:b] for a, _, b in spans] == [address]
+
+
 def test_empty_tables(spark):
     empty = _frame(spark, ["x"]).where("false")
     assert minhash_dedup.near_duplicates(empty).count() == 0
