@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.llm import (
+    centroid_clustering,
     decontaminate,
     embedding_dedup,
     html_extract,
     language_id,
+    lexical_search,
     minhash_dedup,
     packing,
     pii,
     substring_dedup,
+    token_counts,
     toxicity,
     url_filter,
 )
@@ -95,3 +98,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_extract.extract_text(_read(spark, folder, "pages"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes and tokens every document has, and whether it exceeds a context of 4096 tokens."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_read(spark, folder, "documents"), model).withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(lexical_search.build_index(_read(spark, folder, "documents")), _read(spark, folder, "benchmark"), 50)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of vectors, with each vector's distance and its centroid's digest."""
+    placed = centroid_clustering.cluster(_read(spark, folder, "embeddings"))
+    return placed.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
