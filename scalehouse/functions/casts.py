@@ -15,9 +15,9 @@ TRUE_TEXT = ("true", "t")
 FALSE_TEXT = ("false", "f")
 # Forms that text must have before it is cast; Spark alone would also take "2024" as a date or "170d" as a number.
 FORMS = {
-    "date": r"^\d{4}-\d{2}-\d{2}$",
-    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$",
-    "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)$",
+    "date": r"^\d{4}-\d{2}-\d{2}\z",
+    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z",
+    "double": r"^[+-]?(\d+(\.\d*)?|\.\d+)\z",
 }
 
 

@@ -16,21 +16,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Malformed documents must fail the job, and single quotes are not JSON.
-STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+# Malformed documents must fail the job; single quotes and bare NaN are not JSON.
+STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's cast to double would also take "80.5d", "NaN" or "0x1p3".
+NOT_IN_NUMBERS = r"[^0-9.eE+, -]"
+# Key of a marker that is parsed behind every document.
+END = "_end_of_document"
 
 
 def text_struct(keys: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
 
 
-def parse_text_fields(doc: Column, keys: Sequence[str]) -> Column:
-    """Parse a JSON object column into a struct of the given keys, all as text.
+def one_object(doc: Column, keys: Sequence[str], numbers: Sequence[str] = ()) -> Column:
+    """An array with one struct, whose field ``_doc`` is a struct of the given keys, all as text.
 
-    The parser takes blank text as no value and stops after the first object, so text outside the braces is refused here.
+    Fails unless the text is exactly one JSON object. The parser alone stops after the first value and ignores what follows. So
+    the text is parsed as the first element of an array whose second one is a marker: more than one value, or a bracket that ends
+    the array early, moves or hides the marker. Values of the keys in ``numbers`` must look like decimal numbers; one test covers
+    them all, since dozens of separate ones would cost half as much as the parse. NULL text gives a NULL struct.
     """
-    whole = doc.rlike(r"^\s*\{") & doc.rlike(r"\}\s*$")
-    return F.from_json(F.when(~whole, F.raise_error(F.lit("document is not a JSON object"))).otherwise(doc), text_struct(keys), STRICT_JSON)
+    both = F.from_json(F.concat(F.lit("["), doc, F.lit(f',{{"{END}":"1"}}]')), T.ArrayType(text_struct([*keys, END])), STRICT_JSON)
+
+    def checked(parsed: Column) -> Column:
+        fields = F.get(parsed, F.lit(0))
+        sound = (F.size(parsed) == 2) & fields.isNotNull() & (F.get(parsed, F.lit(1)).getField(END) == "1")
+        if numbers:
+            sound = sound & ~F.concat_ws(",", *(fields.getField(k) for k in numbers)).rlike(NOT_IN_NUMBERS)
+        refused = F.raise_error(F.lit("document is not exactly one JSON object, or holds other text in place of a number"))
+        return F.struct(F.when(parsed.isNull() | sound, fields).otherwise(refused).alias("_doc"))
+
+    # the lambda binds the parsed text, so that it is parsed once however often it is used
+    return F.transform(F.array(both), checked)
+
+
+def parse_text_fields(doc: Column, keys: Sequence[str]) -> Column:
+    """Parse a text that is exactly one JSON object into a struct of the given keys, all as text."""
+    return F.get(one_object(doc, keys), F.lit(0)).getField("_doc")
 
 
 def unwrap_extended_json(wrapper_text: Column, inner_key: str) -> Column:
@@ -50,15 +72,15 @@ def shred_json(df: DataFrame, source: str, fields: Sequence[tuple[str, str, str]
     carry through unchanged.
     """
     keys = list(dict.fromkeys(path.split(".", 1)[0] for path, _, _ in fields))
-    doc = "_doc"
+    numbers = [path for path, _, kind in fields if kind == "double" and "." not in path]
     # The parse sits behind a generator: Catalyst pushes filters on the typed
     # columns down to the parsed struct but not past the generator, so a
     # filter never re-parses the document.
-    parsed = df.select(*keep, F.inline(F.array(F.struct(parse_text_fields(F.col(source), keys).alias(doc)))))
+    parsed = df.select(*keep, F.inline(one_object(F.col(source), keys, numbers)))
     columns = []
     for path, name, kind in fields:
         top, _, inner = path.partition(".")
-        text = F.col(doc).getField(top)
+        text = F.col("_doc").getField(top)
         if inner:
             text = unwrap_extended_json(text, inner)
         columns.append(text.cast(kind).alias(name))
@@ -66,8 +88,5 @@ def shred_json(df: DataFrame, source: str, fields: Sequence[tuple[str, str, str]
 
 
 def top_level_keys(doc: Column) -> Column:
-    """The distinct top-level keys of a JSON object; fails for anything else."""
-    keys = F.json_object_keys(doc)
-    return F.when(keys.isNull(), F.raise_error(F.lit("weigh-in document is not a JSON object"))).otherwise(
-        F.array_distinct(keys)
-    )
+    """The distinct top-level keys of a text that is exactly one JSON object; fails for anything else."""
+    return F.when(parse_text_fields(doc, []).isNotNull(), F.array_distinct(F.json_object_keys(doc)))

@@ -302,8 +302,8 @@ def customer_version_history(layers: Layers) -> DataFrame:
     last: ``version_number`` counts from 1, ``valid_from`` is the version's
     creation time, ``valid_to`` the next version's, and ``is_current`` marks
     the row equal to the silver customer row. A version without a usable creation
-    time counts from the customer's latest known one, else from the job's clock, so
-    only current versions are open-ended. Ordering runs per customer and
+    time starts at the job's clock: until then the dated version before it holds, and a past version covers no time
+    only if the next one has the same creation time. Only current versions are open-ended. Ordering runs per customer and
     creation day, so a customer with very many versions is not one task.
     """
     spec = SILVER_BY_LANDING["customer_raw"]
@@ -314,14 +314,12 @@ def customer_version_history(layers: Layers) -> DataFrame:
     )
     numbered = bucketed_row_number(keyed, ["customer_id"], [c(k) for k in order], day, "_from_newest")
     with_next = bucketed_lag(numbered, ["customer_id"], order, day, ["customer_created_at"], prefix="_newer_")
-    versions = typed.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_versions"), F.coalesce(F.max("customer_created_at"), layers.clock.now).alias("_known")
-    )
+    versions = typed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_versions"))
     return with_next.join(versions, "customer_id").select(
         "customer_id",
         (c("_versions") - c("_from_newest") + 1).cast("int").alias("version_number"),
-        F.coalesce("customer_created_at", "_known").alias("valid_from"),
-        F.when(c("_from_newest") > 1, F.coalesce("_newer_customer_created_at", "_known")).alias("valid_to"),
+        F.coalesce("customer_created_at", layers.clock.now).alias("valid_from"),
+        F.when(c("_from_newest") > 1, F.coalesce("_newer_customer_created_at", layers.clock.now)).alias("valid_to"),
         (c("_from_newest") == 1).alias("is_current"),
         *[n for n in typed.columns if n != "customer_id"],
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scalehouse import jobs
 from scalehouse.functions.calendar import ntz_micros
 from scalehouse.functions.casts import cast_blank_as_null, castable
-from scalehouse.functions.json import parse_text_fields
+from scalehouse.functions.json import parse_text_fields, shred_json, top_level_keys
 from scalehouse.plans.research import research_weighins
 
 from .compare import spark_rows
@@ -54,17 +54,44 @@ def test_research_release_hides_rare_profiles(spark):
 def test_only_current_versions_are_open_ended(spark):
     history = jobs.customer_version_history(spark, data_dir("sf0.01"))
     assert history.where("valid_from is null or (valid_to is null) != is_current or valid_to < valid_from").isEmpty()
+    # a past version covers no time only if the next one was created at the same moment
+    own = history.alias("own").join(history.alias("next"), F.expr("own.customer_id = next.customer_id and own.version_number + 1 = next.version_number"))
+    empty = own.where("own.valid_to = own.valid_from")
+    assert empty.where("not (own.customer_created_at <=> next.customer_created_at)").isEmpty()
 
 
-@pytest.mark.parametrize("text", ["", "  ", '{"age": 3} trailing', "[1]", "{"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "", "  ", "null", "5", '"text"', "[]", "[1]", '[{"age": 3}]', "{", '{"age": 3} trailing', '{"age":3}{"age":4}', '{"age":3},{"age":4}',
+        '{"age":3} oops }', '{"age":3}]', '{"age":3}] [{"age":4}', '{"age":3}, "age": 4}', "{'age': 3}", '{"age": NaN}',
+    ],
+)
 def test_documents_other_than_one_object_fail(spark, text):
-    rows = spark.createDataFrame([(text,)], "doc string").select(parse_text_fields(F.col("doc"), ["age"]).alias("d"))
+    rows = spark.createDataFrame([(text,)], "doc string")
+    for parsed in (parse_text_fields(F.col("doc"), ["age"]), top_level_keys(F.col("doc"))):
+        with pytest.raises(Exception):
+            rows.select(parsed).collect()
+    with pytest.raises(Exception):
+        shred_json(rows, "doc", [("age", "age", "int")]).collect()
+
+
+def test_one_object_is_read_as_it_is(spark):
+    rows = spark.createDataFrame([(' {"age": "3", "a": {"b": [1, "]}"]}, "w": 8.05e1} \n',), ("{}",), (None,)], "doc string")
+    shredded = shred_json(rows, "doc", [("age", "age", "int"), ("a.b", "b", "string"), ("w", "w", "double")])
+    assert [tuple(r) for r in shredded.collect()] == [(3, '[1,"]}"]', 80.5), (None, None, None), (None, None, None)]
+    assert [r[0] for r in rows.select(top_level_keys(F.col("doc"))).collect()] == [["age", "a", "w"], [], None]
+
+
+@pytest.mark.parametrize("number", ["80.5d", "80.5F", "NaN", "Infinity", "0x1p3", "", "1,5"])
+def test_documents_with_other_number_text_fail(spark, number):
+    rows = spark.createDataFrame([(f'{{"w": "{number}"}}',)], "doc string")
     with pytest.raises(Exception):
-        rows.collect()
+        shred_json(rows, "doc", [("w", "w", "double")]).collect()
 
 
 @pytest.mark.parametrize(
-    "kind, text", [("date", "2024"), ("date", "2024-01-02Txyz"), ("double", "170d"), ("double", "NaN"), ("timestamp_ntz", "2024-01"), ("boolean", "yes")]
+    "kind, text", [("date", "2024"), ("date", "2024-01-02Txyz"), ("date", "2024-01-02\n"), ("double", "170\n"), ("double", "170d"), ("double", "NaN"), ("timestamp_ntz", "2024-01"), ("boolean", "yes")]
 )
 def test_check_and_cast_refuse_the_same_text(spark, kind, text):
     rows = spark.createDataFrame([(text,)], "v string")

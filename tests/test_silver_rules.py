@@ -107,14 +107,15 @@ def test_version_history_matches_a_plain_window(spark):
         layers = Layers.from_raw(spark, data_dir(scale))
         typed = S.typed_customer(layers.bronze_customer, layers.clock).filter("customer_id is not null").distinct()
         newest = Window.partitionBy("customer_id").orderBy(*S.customer_version_order())
+        start = F.coalesce("customer_created_at", layers.clock.now)
         ranked = typed.withColumn("_r", F.row_number().over(newest)).withColumn(
             "_n", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
         )
         expected = ranked.select(
             "customer_id",
             (F.col("_n") - F.col("_r") + 1).cast("int").alias("version_number"),
-            F.col("customer_created_at").alias("valid_from"),
-            F.lag("customer_created_at").over(newest).alias("valid_to"),
+            start.alias("valid_from"),
+            F.lag(start).over(newest).alias("valid_to"),
             (F.col("_r") == 1).alias("is_current"),
             *[n for n in typed.columns if n != "customer_id"],
         )
