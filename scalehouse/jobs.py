@@ -9,12 +9,16 @@ else the current UTC time, read once per call.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .config import Clock
 from .plans import bronze as B
+from .plans import changes
 from .plans import incremental as I
+from .plans import journeys as J
 from .plans import models as M
 from .plans import quality as Q
 from .plans import reports as R
@@ -312,6 +316,35 @@ def active_meal_plans_on_date(spark: SparkSession, root: str, as_of=None, day=No
     return R.active_meal_plans_on_date(L.gold_dim_meal_plan, when)
 
 
+# --- customer journeys ------------------------------------------------------
+
+
+def conflicting_meal_plans(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Meal plans of one customer that overlap in time."""
+    return J.conflicting_meal_plans(_layers(spark, root, as_of).silver_customer_meal_plan)
+
+
+def weight_plateaus(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """When each customer's weight trend changed and when it stood still."""
+    L = _layers(spark, root, as_of)
+    return J.weight_plateaus(L.gold_fact_weighins, L.clock)
+
+
+def churn_survival_curves(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How long customers stay, by plan and by acquisition channel."""
+    L = _layers(spark, root, as_of)
+    return J.churn_survival_curves(L.silver_customer, L.clock)
+
+
+def treatment_pathways(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The orders in which customers commonly receive plans, medicines and objectives."""
+    L = _layers(spark, root, as_of)
+    plans = J.treatment_events(L.silver_customer_meal_plan, L.silver_meal_plans, "meal_plan_id", "plan", "group_name")
+    medicines = J.treatment_events(L.silver_customer_medicines_prescriptions, L.silver_medicines, "medicine_id", "medicine", "tipo")
+    objectives = J.treatment_events(L.silver_customer_objectives, L.silver_objectives, "objective", "objective", "tipo")
+    return J.treatment_pathways(plans.unionByName(medicines).unionByName(objectives))
+
+
 # --- data quality ----------------------------------------------------------
 
 
@@ -395,6 +428,26 @@ def rebuild_layer(spark: SparkSession, root: str, layer: str = "bronze", as_of=N
     return W.rebuild_layer(spark, root, warehouse or W.default_warehouse(spark, root), layer, as_of)
 
 
+def warehouse_changes(spark: SparkSession, root: str, as_of=None, before="2024-07-01", path: str | None = None) -> DataFrame:
+    """Rows of the gold tables that were added or removed since ``before``, per table and customer."""
+    earlier = Clock.of(before)
+    old = Layers(spark, earlier, raw_root=root, synced_until=earlier)
+    return changes.warehouse_changes(old, _layers(spark, root, as_of), path or f"{W.default_warehouse(spark, root)}/exports/changes")
+
+
+def customer_data_erasure(
+    spark: SparkSession, root: str, as_of=None, customer_ids: Sequence[str] | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Build a warehouse of its own without the given customers (default: all who churned), and report what went."""
+    target = warehouse or f"{W.default_warehouse(spark, root)}-erased"
+    W.warehouse_full_rebuild(spark, root, target, as_of, named=False)
+    if customer_ids is None:
+        customers = read_table(spark, target, "silver", "silver_customer").where("churn_date is not null")
+    else:
+        customers = spark.createDataFrame([(i,) for i in customer_ids], "customer_id string")
+    return changes.erase_customers(spark, target, customers)
+
+
 def fact_weighins_weekly_export(spark: SparkSession, root: str, as_of=None, path: str | None = None) -> DataFrame:
     """Write the weigh-in fact as week folders, replacing only changed weeks."""
     target = path or f"{W.default_warehouse(spark, root)}/exports/fact_weighins_weekly"

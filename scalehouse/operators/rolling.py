@@ -94,3 +94,26 @@ def trailing_stats(df: DataFrame, key: str, ts: str, value: str, days: int, coun
         (total("_vs") / F.nullif(total("_vn"), F.lit(0))).alias(mean_as),
     )
     return df.join(stats, [key, ts], "left")
+
+
+def trailing_max(df: DataFrame, key: str, ts: str, value: str, days: int, out: str) -> DataFrame:
+    """Add the greatest ``value`` over [t - days, t], both ends included. Keys and times must not be NULL.
+
+    The window's first day is covered by moving every row ``days`` ahead: among the moved rows of t's day, those from t on count.
+    """
+    rows = df.withColumn("_d", day_number(F.col(ts)))
+    moved = rows.select(
+        key, (F.col(ts) + F.expr(f"INTERVAL {days} DAYS")).alias(ts), (F.col("_d") + days).alias("_d"), F.col(value).alias("_moved")
+    )
+    day = Window.partitionBy(key, "_d")
+    both = rows.withColumn("_own", F.lit(True)).unionByName(moved, allowMissingColumns=True)
+    near = both.withColumn(
+        "_near",
+        F.greatest(
+            F.max(value).over(day.orderBy(ts).rangeBetween(Window.unboundedPreceding, 0)),
+            F.max("_moved").over(day.orderBy(F.desc(ts)).rangeBetween(Window.unboundedPreceding, 0)),
+        ),
+    ).where("_own")
+    between = Window.partitionBy(key).orderBy("_d").rangeBetween(-(days - 1), -1)
+    daily = rows.groupBy(key, "_d").agg(F.max(value).alias("_most")).select(key, "_d", F.max("_most").over(between).alias("_between"))
+    return near.join(daily, [key, "_d"]).select(*df.columns, F.greatest("_near", "_between").alias(out))

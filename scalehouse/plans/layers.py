@@ -8,9 +8,11 @@ instead reads the layers below from the tables a previous job published.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import Clock, checkpoint_root, job_clock
 from ..sources.tables import read_raw, read_table
@@ -60,6 +62,7 @@ class Layers:
         raw_root: str | None = None,
         stored_root: str | None = None,
         read_stored_from: str | None = None,
+        synced_until: Clock | None = None,
     ):
         self.spark = spark
         self.clock = clock
@@ -67,6 +70,8 @@ class Layers:
         self.stored_root = stored_root
         # Layer whose tables (and those above it) are computed; lower ones are read.
         self.read_stored_from = read_stored_from
+        # Leaves out weigh-ins that were synced later.
+        self.synced_until = synced_until
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_root: str, as_of=None) -> "Layers":
@@ -88,7 +93,10 @@ class Layers:
         return getattr(self, name)
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_root, name)
+        rows = read_raw(self.spark, self.raw_root, name)
+        if name == "raw_weighins" and self.synced_until:
+            rows = rows.where(F.col("_airbyte_emitted_at") <= F.lit(self.synced_until.as_of.replace(tzinfo=dt.timezone.utc)))
+        return rows
 
     # --- bronze ------------------------------------------------------------
 

@@ -489,6 +489,28 @@ FROM dim_mp, clock
 WHERE start_date IS NOT NULL AND CAST(start_date AS DATE) <= today AND (end_date IS NULL OR CAST(end_date AS DATE) >= today)
 GROUP BY customer_id, meal_plan_id"""
 
+CONFLICTING_MEAL_PLANS_SQL = _with(CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS) + """, plans AS (
+    SELECT DISTINCT * FROM silver_cmp WHERE start_date IS NOT NULL AND meal_plan_id IS NOT NULL
+)
+SELECT a.customer_id, a.customer_meal_plan_id AS first_assignment, a.meal_plan_id AS first_plan,
+    b.customer_meal_plan_id AS second_assignment, b.meal_plan_id AS second_plan,
+    b.start_date AS overlap_start, least(a.end_date, b.end_date) AS overlap_end
+FROM plans a JOIN plans b ON a.customer_id = b.customer_id AND a.meal_plan_id <> b.meal_plan_id
+    AND (a.start_date, a.customer_meal_plan_id, a.meal_plan_id) < (b.start_date, b.customer_meal_plan_id, b.meal_plan_id)
+WHERE b.start_date < coalesce(least(a.end_date, b.end_date), 'infinity'::TIMESTAMP)"""
+
+CHURN_SURVIVAL_CURVES_SQL = _with(CLOCK, SILVER_CUSTOMER) + """, stays AS (
+    SELECT dimension, value, CAST(date_diff('day', first_start_date, coalesce(churn_date, today)) AS INTEGER) AS days, churn_date IS NOT NULL AS gone
+    FROM clock, (SELECT 'customer_plan' AS dimension, customer_plan AS value, first_start_date, churn_date FROM silver_c
+          UNION ALL SELECT 'origin_channel_group', origin_channel_group, first_start_date, churn_date FROM silver_c)
+    WHERE first_start_date <= coalesce(churn_date, today)
+), steps AS (
+    SELECT dimension, value, days, (SELECT count(*) FROM stays o WHERE o.dimension = s.dimension AND o.value IS NOT DISTINCT FROM s.value AND o.days >= s.days) AS at_risk,
+        count(*) AS churned
+    FROM stays s WHERE gone GROUP BY dimension, value, days
+)
+SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY dimension, value ORDER BY days) AS survival FROM steps"""
+
 SILVER_REJECTS_QUARANTINE_SQL = _with(CLOCK, BRONZE_WEIGHINS) + """, cust AS (
     SELECT 'customer_raw' AS source_table, "CustomerId" AS record_id, 'missing_id' AS rule FROM customer_raw WHERE "CustomerId" IS NULL
 ), cmp AS (
@@ -763,6 +785,8 @@ REFERENCE_SQL: dict[str, str] = {
     "acquisition_funnel_by_channel": ACQUISITION_FUNNEL_BY_CHANNEL_SQL,
     "medicine_dosage_options": MEDICINE_DOSAGE_OPTIONS_SQL,
     "active_meal_plans_on_date": ACTIVE_MEAL_PLANS_ON_DATE_SQL,
+    "conflicting_meal_plans": CONFLICTING_MEAL_PLANS_SQL,
+    "churn_survival_curves": CHURN_SURVIVAL_CURVES_SQL,
     "silver_rejects_quarantine": SILVER_REJECTS_QUARANTINE_SQL,
     "gold_key_duplicates": GOLD_KEY_DUPLICATES_SQL,
     "orphan_assignments": ORPHAN_ASSIGNMENTS_SQL,

@@ -52,7 +52,7 @@ def _layers_for(spark: SparkSession, layer: str, clock: Clock, raw_root: str, ro
     return Layers(spark, clock, raw_root=raw_root, stored_root=root, read_stored_from=layer)
 
 
-def _publish_layer(spark: SparkSession, layer: str, clock: Clock, raw_root: str, root: str, run: str) -> list[tuple]:
+def _publish_layer(spark: SparkSession, layer: str, clock: Clock, raw_root: str, root: str, run: str, named: bool = True) -> list[tuple]:
     """Write every table of one layer; returns (layer, table, rows) in table order.
 
     Tables of a layer do not depend on each other, so their jobs are
@@ -64,7 +64,8 @@ def _publish_layer(spark: SparkSession, layer: str, clock: Clock, raw_root: str,
 
     def publish(name: str) -> tuple:
         folder = write_table(frames[name], root, layer, name, run)
-        name_table(spark, layer, name, folder)
+        if named:
+            name_table(spark, layer, name, folder)
         return (layer, name, spark.read.parquet(folder).count())
 
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
@@ -81,17 +82,18 @@ def check_inputs(spark: SparkSession, layer: str, raw_root: str, root: str) -> N
         raise FileNotFoundError(f"cannot rebuild {layer}: missing input tables {missing}")
 
 
-def warehouse_full_rebuild(spark: SparkSession, raw_root: str, root: str, as_of=None) -> DataFrame:
+def warehouse_full_rebuild(spark: SparkSession, raw_root: str, root: str, as_of=None, named: bool = True) -> DataFrame:
     """Rebuild bronze, silver and gold from the landing tables under one clock.
 
-    Returns one row per written table: layer, table name and row count.
+    Returns one row per written table: layer, table name and row count. Unless ``named`` is false, SQL users then read these tables
+    by name.
     """
     clock = job_clock(spark, as_of)
     run = run_id()
     check_inputs(spark, "bronze", raw_root, root)
     written = []
     for layer in ("bronze", "silver", "gold"):
-        written += _publish_layer(spark, layer, clock, raw_root, root, run)
+        written += _publish_layer(spark, layer, clock, raw_root, root, run, named)
     return spark.createDataFrame(written, REPORT_SCHEMA)
 
 

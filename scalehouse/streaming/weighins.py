@@ -13,7 +13,8 @@ losing or duplicating rows:
 * ``start_weekly_stats`` keeps per customer-week counts and mean weight in
   state; a late reading updates its own week whenever it arrives;
 * ``start_lapse_watch`` appends the times at which customers weighed in, from which ``weighin_lapses`` reports
-  who has fallen silent.
+  who has fallen silent;
+* ``start_loss_watch`` appends readings, from which ``rapid_losses`` reports who is losing weight too fast.
 
 By default a job takes what has landed and ends; with ``every`` (such as "1 minute") it keeps running and
 looks for new documents at that interval.
@@ -35,7 +36,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..config import Clock
 from ..functions.calendar import MICROS_PER_DAY, ntz_micros, week_start
+from ..operators.rolling import trailing_max
+from ..operators.sequence import bucketed_row_number
 from ..plans import bronze as B
+from ..plans import gold as G
 from ..plans import silver as S
 from ..sources.schemas import RAW_WEIGHINS, WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
 from ..sources.tables import read_keyed, table_path, upsert_by_key
@@ -152,3 +156,34 @@ def weighin_lapses(spark: SparkSession, output: str, clock: Clock, days: int = 1
     spells = daily.withColumn("next_weighin", following)
     length = ntz_micros(F.coalesce("next_weighin", clock.now)) - ntz_micros(c("last_weighin"))
     return spells.where(length > days * MICROS_PER_DAY).select("customer_id", "last_weighin", "next_weighin", (length / MICROS_PER_DAY).alias("silent_days"))
+
+
+def start_loss_watch(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, clock: Clock, files_per_batch: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Append every valid weigh-in that has an owner to ``output``, for ``rapid_losses``."""
+    silver = S.silver_weighins(B.shred_weighins(read_landing_stream(spark, landing, files_per_batch), columns=B.READING_COLUMNS), clock)
+    return _start(G.owned_readings(silver).writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, every)
+
+
+def rapid_losses(spark: SparkSession, output: str, percent: float = 5.0, days: int = 28) -> DataFrame:
+    """Times in which customers were losing weight dangerously fast: customer_id, first_alert, last_alert, greatest_loss_percent.
+
+    A reading is alarming if it lies at least ``percent`` below the customer's greatest one of the last ``days`` days; unbroken
+    alarming readings make one alert. Outlying readings, such as those of another person, are left out first. Alerts follow from all
+    readings that the watch has stored, so one still open is reported, and a late weigh-in corrects it whenever it arrives.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    schema = "owner_id string, created_at timestamp_ntz, id string, weight_kg double, skeletal_muscle_kg double, body_fat_percent double"
+    fact = G.fact_from_owned(spark.read.schema(schema).parquet(output))
+    readings = fact.where("weight_kg > 0").groupBy("customer_id", "weighin_date").agg(F.avg("weight_kg").alias("weight_kg"))
+    loss = 100 * (c("peak") - c("weight_kg")) / c("peak")
+    losses = trailing_max(readings, "customer_id", "weighin_date", "weight_kg", days, "peak").withColumn("loss", loss).drop("peak")
+    order, day = [c("weighin_date")], F.to_date("weighin_date")
+    numbered = bucketed_row_number(losses, ["customer_id"], order, day, "place")
+    alarming = bucketed_row_number(numbered.where(c("loss") >= percent - 1e-9), ["customer_id"], order, day, "alarm")
+    # within an unbroken run both numbers rise together
+    runs = alarming.groupBy("customer_id", (c("place") - c("alarm")).alias("run"))
+    found = runs.agg(F.min("weighin_date").alias("first_alert"), F.max("weighin_date").alias("last_alert"), F.max("loss").alias("greatest_loss_percent"))
+    return found.drop("run")
