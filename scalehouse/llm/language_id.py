@@ -62,11 +62,13 @@ def train(labelled: DataFrame, sample_rows: int = 80, sample_chars: int = 24_000
     """Fit on ``labelled`` (lang, text) rows.
 
     The sample is bounded: per language at most ``sample_rows`` texts, chosen by a hash of the text,
-    and ``sample_chars`` characters, an equal share from each. Rows without a language or text are ignored.
+    and ``sample_chars`` characters, an equal share from any part of each. Rows without a language or text are ignored.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     share = max(1, sample_chars // sample_rows)
-    key = F.struct(F.xxhash64("text").alias("h"), F.substring("text", 1, 4 * share).alias("text"))
+    # from a place that the hash picks, as texts often begin with menus or notices in another language
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 4 * share, F.lit(0)) + 1) + 1
+    key = F.struct(F.xxhash64("text").alias("h"), F.substr("text", place.cast("int"), F.lit(4 * share)).alias("text"))
     # the smallest hashes are kept in each task before anything is shuffled
     picked = (
         rows.select("lang", key.alias("k")).distinct()

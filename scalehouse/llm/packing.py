@@ -24,7 +24,7 @@ from scalehouse.llm.words import split_words, text_slices
 
 #: Words whose tokens a worker remembers.
 REMEMBERED = 2_000_000
-#: Branches tried for one filling before the best one found is taken.
+#: Branches tried for one filling before the fullest one is computed from the sums that can be reached.
 BRANCHES = 2_000
 
 
@@ -117,6 +117,24 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece long, start long, length long, ids_crc32 long")
 
 
+def fullest(room: int, counts: np.ndarray) -> list[int]:
+    """A filling of ``room`` with the least waste, from all sums that pieces can reach."""
+    steps, sums, full = [], 1, (1 << room + 1) - 1
+    for n in np.flatnonzero(counts[:room + 1]).tolist():
+        left, copies = min(int(counts[n]), room // n), 1
+        while left:  # 1, 2, 4, ... copies together give every number of copies
+            copies = min(copies, left)
+            steps.append((n, copies, sums))
+            sums |= sums << n * copies & full
+            left, copies = left - copies, copies * 2
+    rest, filling = sums.bit_length() - 1, []
+    for n, copies, before in reversed(steps):
+        if not before >> rest & 1:
+            filling += [n] * copies
+            rest -= n * copies
+    return sorted(filling, reverse=True)
+
+
 def complete(room: int, counts: np.ndarray) -> list[int]:
     """The filling of ``room`` with the least waste, as lengths in descending order, at most ``counts`` of each.
 
@@ -146,7 +164,7 @@ def complete(room: int, counts: np.ndarray) -> list[int]:
     if not len(lengths) or reach[-1] <= room:  # everything left fits
         return [int(n) for n in lengths[::-1] for _ in range(counts[n])]
     search(room, len(lengths), [])
-    return best
+    return fullest(room, counts) if least and tried >= BRANCHES else best
 
 
 def plan(counts: np.ndarray) -> np.ndarray:

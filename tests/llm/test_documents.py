@@ -102,6 +102,15 @@ def test_bin_completion_finds_exact_fillings():
     assert sorted(packing.complete(55, counts)) == [25, 30]
     counts[:] = 0
     counts[1] = 5_000
+    pick = np.random.default_rng(1)
+    for _ in range(50):
+        few = np.where(pick.random(61) < 0.15, pick.integers(1, 4, 61), 0)
+        few[0] = 0
+        sums = {0}
+        for n in np.repeat(np.arange(61), few).tolist():
+            sums |= {s + n for s in sums}
+        filling = packing.fullest(60, few)
+        assert sum(filling) == max(s for s in sums if s <= 60) and all(np.bincount(filling, minlength=61) <= few)
     assert len(packing.plan(counts)) and packing.complete(99, counts) == [1] * 99
 
 
