@@ -183,8 +183,10 @@ def tagged_spans(texts: list[str], weights: tagger.Weights) -> list[list[Span]]:
         if len(digit) < 4 and not len(marks):
             continue
         blocks = -(-len(points) // HALF) + 1
-        weight = np.bincount(digit // HALF, minlength=blocks) + 4 * np.bincount(marks // HALF, minlength=blocks)
-        for k in np.flatnonzero(weight + np.append(weight[1:], 0) >= 4):
+        digits, marked = np.bincount(digit // HALF, minlength=blocks), np.bincount(marks // HALF, minlength=blocks)
+        digits, marked = (n + np.append(n[1:], 0) for n in (digits, marked))
+        # a window of digits alone lies in a number too long for any kind
+        for k in np.flatnonzero((digits + 4 * marked >= 4) & (digits < WIDTH)):
             window = np.zeros(WIDTH, np.uint32)
             part = points[k * HALF:k * HALF + WIDTH]
             window[:len(part)] = part

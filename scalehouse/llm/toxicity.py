@@ -20,7 +20,8 @@ from scalehouse.llm.words import text_slices
 
 GRAM = 5
 BITS = 20
-CERTAIN = 2.5
+#: Standard errors by which a feature's ratio must stand out. Lower ones let in features that tell languages apart, not toxicity.
+CERTAIN = 3.5
 
 
 @dataclass(frozen=True)
@@ -44,15 +45,18 @@ def grams(text: str | None) -> np.ndarray:
     return hashed[np.concatenate([[True], hashed[1:] != hashed[:-1]])]
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 150, l2: float = 5.0, smooth: float = 1.0) -> ToxicityModel:
-    """Train on texts and their 0/1 labels. With one class only, every text scores that class's share."""
+def fit(sets: list[np.ndarray], toxic: np.ndarray, rounds: int = 150, l2: float = 5.0, smooth: float = 1.0) -> ToxicityModel:
+    """Train on texts' ``grams`` and 0/1 labels. With one class only, every text scores that class's share.
+
+    The rarer class weighs more, by the root of how much rarer it is, so that toxic texts of rare languages count.
+    """
     size = 1 << BITS
     toxic = np.asarray(toxic, np.float64)
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(rate / (1 - rate)))
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(size, np.float32), bias)
-    sets = [grams(t) for t in texts]
+    weight = np.where(toxic == 1, np.sqrt((1 - toxic).sum() / toxic.sum()), 1.0)
     lengths = np.array([len(s) for s in sets])
     flat = np.concatenate(sets)
     of = np.repeat(np.arange(len(sets)), lengths)
@@ -72,6 +76,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 150, l2: float
     for k in range(1, rounds + 1):
         score = np.bincount(row, (theta[:-1] * scale)[column], len(sets)) + theta[-1]
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic
+        error *= weight
         slope = np.append(np.bincount(column, error[row], len(used)) * scale + l2 * theta[:-1], error.sum())
         moment = 0.9 * moment + 0.1 * slope
         step = 0.99 * step + 0.01 * slope**2
@@ -91,12 +96,20 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 2_000) -> Toxic
     """Fit on whole texts of ``docs`` (doc_id, text) marked in ``labels`` (doc_id, toxic 0/1).
 
     At most ``sample_rows`` labels of each class are used, by a hash of doc_id. They are picked before their texts
-    are read, so only this bounded list is broadcast and no text is shuffled.
+    are read, so only this bounded list is broadcast and no text is shuffled. Tasks return the texts' n-grams, of which there are
+    at most ``2**BITS`` however long a text is.
     """
     marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     other, toxic = (marks.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for c in (0, 1))
-    table = docs.select("doc_id", "text").join(F.broadcast(other.unionByName(toxic)), "doc_id").select("text", "toxic").toArrow()
-    return fit(table["text"].to_pylist(), table["toxic"].to_numpy())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = pa.array([grams(t).astype(np.int32) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([sets, batch["toxic"]], names=["grams", "toxic"])
+
+    picked = docs.select("doc_id", "text").join(F.broadcast(other.unionByName(toxic)), "doc_id").select("text", "toxic")
+    table = picked.mapInArrow(run, "grams array<int>, toxic int").toArrow()
+    return fit([s.values.to_numpy() for s in table["grams"]], table["toxic"].to_numpy())
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

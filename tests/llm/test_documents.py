@@ -175,7 +175,7 @@ def test_toxicity_on_held_out_texts():
                 words[place] = rng.choice(bad)
         texts.append(" ".join(words))
         labels.append(int(k % 4 == 0))
-    model = toxicity.fit(texts[:200], np.array(labels[:200]))
+    model = toxicity.fit([toxicity.grams(t) for t in texts[:200]], np.array(labels[:200]))
     assert ((toxicity.probability(texts[200:], model) >= 0.5) == np.array(labels[200:])).mean() > 0.95
     assert (toxicity.probability([None, "", "a"], model) < 0.5).all()
 
