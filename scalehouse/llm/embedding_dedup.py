@@ -6,7 +6,7 @@ meet in a list are compared by cosine in double precision. Pivots lie apart, so
 number grows with the table, so that lists stay short.
 
 Equal vectors are merged first and counted, so a vector that occurs very often is compared once. Long lists
-are cut into blocks, and each task compares two blocks. Tasks return link counts and, per vector, one
+are cut into blocks and short ones bundled, and each call compares two blocks or one bundle. Tasks return link counts and, per vector, one
 linked representative, never the pairs themselves.
 """
 
@@ -83,31 +83,35 @@ def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def _compare(least: float):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between block i and block j of one list; a pair counts in the first list that both are in."""
-        _, pivot, i, j = key
-        left, right = rows[rows.block == i], rows[rows.block == j]
-        a, b = (_unit(np.stack(side.embedding.to_numpy()).astype(np.float64)) if len(side) else None for side in (left, right))
-        if a is None or b is None:
-            return pd.DataFrame({"id": [], "links": [], "other": []})
-        linked = a @ b.T >= least
-        if i == j:
-            np.fill_diagonal(linked, False)
-        at, to = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        linked, left, right = linked[np.ix_(at, to)], left.iloc[at], right.iloc[to]
-        if not len(at):
-            return pd.DataFrame({"id": [], "links": [], "other": []})
-        near = [np.stack(side.pivots.to_numpy()) for side in (left, right)]
-        earlier = np.intersect1d(*near)
-        earlier = earlier[earlier < pivot]
-        has = [np.stack([(n == p).any(axis=1) for p in earlier], axis=1).astype(np.float32) if len(earlier) else np.zeros((len(n), 0), np.float32) for n in near]
-        linked &= has[0] @ has[1].T == 0
-        ids_a, ids_b = left.id.to_numpy(), right.id.to_numpy()
-        low_a, low_b = _smallest(linked, ids_a, ids_b)
-        found = [pd.DataFrame({"id": ids_a, "links": linked @ right.copies.to_numpy(), "other": low_a})]
-        if i != j:
-            found.append(pd.DataFrame({"id": ids_b, "links": left.copies.to_numpy() @ linked, "other": low_b}))
-        found = pd.concat(found)
-        return found[found.links > 0]
+        """Links between the blocks i and j of every list in a bundle; a pair counts in the first list that both are in."""
+        _, i, j = key
+        ids, copies, block = rows.id.to_numpy(), rows.copies.to_numpy(), rows.block.to_numpy()
+        embeddings, pivots = rows.embedding.to_numpy(), rows.pivots.to_numpy()
+        found = [(ids[:0], copies[:0], ids[:0])]
+        for (_, pivot), members in rows.groupby(["label", "pivot"], sort=False).indices.items():
+            left, right = members[block[members] == i], members[block[members] == j]
+            if not len(left) or not len(right):
+                continue
+            a = _unit(np.stack(embeddings[left]).astype(np.float64))
+            b = a if i == j else _unit(np.stack(embeddings[right]).astype(np.float64))
+            linked = a @ b.T >= least
+            if i == j:
+                np.fill_diagonal(linked, False)
+            if not linked.any():
+                continue
+            at, to = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            linked, left, right = linked[np.ix_(at, to)], left[at], right[to]
+            near = [np.stack(pivots[side]) for side in (left, right)]
+            earlier = np.intersect1d(*near)
+            earlier = earlier[earlier < pivot]
+            has = [np.stack([(n == p).any(axis=1) for p in earlier], axis=1).astype(np.float32) if len(earlier) else np.zeros((len(n), 0), np.float32) for n in near]
+            linked &= has[0] @ has[1].T == 0
+            low_a, low_b = _smallest(linked, ids[left], ids[right])
+            found.append((ids[left], linked @ copies[right], low_a))
+            if i != j:
+                found.append((ids[right], copies[left] @ linked, low_b))
+        id_, links, other = (np.concatenate(column) for column in zip(*found))
+        return pd.DataFrame({"id": id_, "links": links, "other": other})[links > 0]
 
     return run
 
@@ -151,14 +155,20 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     described = saved(describe(distinct.select("id", "copies", "label", "embedding"), choose_pivots(distinct, least)), "pivots")
     lists = described.select("id", "label", F.explode(F.array_distinct("pivots")).alias("pivot"))
     # most lists hold one vector; the vectors themselves only go where they meet another
-    sizes = lists.groupBy("label", "pivot").agg(F.count("*").alias("n")).where("n > 1").select("label", "pivot", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    blocks = lists.join(sizes, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    sizes = lists.groupBy("label", "pivot").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    sizes = saved(sizes, "pivot-lists")
+    # short lists are compared in bundles, as a task's call for each would take longer than the comparison
+    short = sizes.where("blocks = 1").agg(F.sum("n")).first()[0] or 0
+    own = F.xxhash64("label", "pivot")
+    bundle = F.when(F.col("blocks") > 1, own).otherwise(F.pmod(own, F.lit(short // BLOCK + 1)))
+    blocks = lists.join(sizes.select("label", "pivot", "blocks", bundle.alias("bundle")), ["label", "pivot"])
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     meetings = blocks.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meetings = meetings.withColumn("i", F.least("block", "with")).withColumn("j", F.greatest("block", "with"))
     found = saved(
         meetings.join(described.select("id", "copies", "embedding", "pivots"), "id")
-        .select("label", "pivot", "i", "j", "block", "id", "copies", "embedding", "pivots")
-        .groupBy("label", "pivot", "i", "j").applyInPandas(_compare(least), "id long, links long, other long"), "vector-links",
+        .select("bundle", "label", "pivot", "i", "j", "block", "id", "copies", "embedding", "pivots")
+        .groupBy("bundle", "i", "j").applyInPandas(_compare(least), "id long, links long, other long"), "vector-links",
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
