@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .config import Clock
+from .config import Clock, job_clock
 from .plans import bronze as B
 from .plans import changes
 from .plans import incremental as I
@@ -358,9 +358,18 @@ def raw_cast_validation(spark: SparkSession, root: str) -> DataFrame:
     return Q.raw_cast_validation(_layers(spark, root))
 
 
-def layer_row_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Row counts per landing table from raw through silver, with rejects."""
-    return Q.layer_row_reconciliation(_layers(spark, root, as_of))
+def layer_row_reconciliation(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Row counts per landing table from raw through silver, with rejects, as stored in ``warehouse``.
+
+    Without a warehouse, the two layers are built and stored in one of their own first.
+    """
+    clock = job_clock(spark, as_of)
+    if warehouse is None:
+        warehouse = f"{W.default_warehouse(spark, root)}-reconciled"
+        W.warehouse_full_rebuild(spark, root, warehouse, clock, named=False, layers=("bronze", "silver"))
+    return Q.layer_row_reconciliation(
+        Layers.stored(spark, warehouse, "silver", clock, raw_root=root), lambda name: read_table(spark, warehouse, "silver", name)
+    )
 
 
 def gold_key_duplicates(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -96,12 +98,12 @@ def raw_cast_validation(layers: Layers) -> DataFrame:
     return _union(frames)
 
 
-def layer_row_reconciliation(layers: Layers) -> DataFrame:
+def layer_row_reconciliation(layers: Layers, stored_silver: Callable[[str], DataFrame]) -> DataFrame:
     """Row counts per landing table through bronze and silver, with rejects and dropped duplicates.
 
-    Each table's typed rows are scanned once: one aggregation counts them and
-    splits them into valid and rejected by the silver rules. Only customers
-    need a second pass, for the versions deduplication drops.
+    ``layers`` reads stored bronze tables and ``stored_silver`` gives a stored silver table. Silver rows are counted as they lie in
+    storage, while rejected and dropped rows follow from the bronze rows and the silver rules: a row lost on the way
+    leaves the counts unequal. Each bronze table is scanned once.
     """
     frames = []
     for landing in LANDING_TABLES:
@@ -109,11 +111,10 @@ def layer_row_reconciliation(layers: Layers) -> DataFrame:
         typed = spec.typed(layers.bronze_rows_for(landing), layers.clock)
         valid = all_pass(spec.rules(typed, layers.clock))
         raw_rows = layers.raw(landing).select(F.count(F.lit(1))).scalar()
+        silver_rows = stored_silver(spec.silver).select(F.count(F.lit(1))).scalar()
         if landing == "customer_raw":
-            silver_rows = layers.silver_customer.select(F.count(F.lit(1))).scalar()
-            deduplicated = F.count(F.when(valid, 1)) - silver_rows
+            deduplicated = F.count(F.when(valid, 1)) - F.count_distinct(F.when(valid, c("customer_id")))
         else:
-            silver_rows = F.count(F.when(valid, 1))
             deduplicated = F.lit(0).cast("long")
         frames.append(
             typed.agg(

@@ -82,8 +82,8 @@ def check_inputs(spark: SparkSession, layer: str, raw_root: str, root: str) -> N
         raise FileNotFoundError(f"cannot rebuild {layer}: missing input tables {missing}")
 
 
-def warehouse_full_rebuild(spark: SparkSession, raw_root: str, root: str, as_of=None, named: bool = True) -> DataFrame:
-    """Rebuild bronze, silver and gold from the landing tables under one clock.
+def warehouse_full_rebuild(spark: SparkSession, raw_root: str, root: str, as_of=None, named: bool = True, layers=("bronze", "silver", "gold")) -> DataFrame:
+    """Rebuild bronze, silver and gold, or the first of these ``layers``, from the landing tables under one clock.
 
     Returns one row per written table: layer, table name and row count. Unless ``named`` is false, SQL users then read these tables
     by name.
@@ -92,7 +92,7 @@ def warehouse_full_rebuild(spark: SparkSession, raw_root: str, root: str, as_of=
     run = run_id()
     check_inputs(spark, "bronze", raw_root, root)
     written = []
-    for layer in ("bronze", "silver", "gold"):
+    for layer in layers:
         written += _publish_layer(spark, layer, clock, raw_root, root, run, named)
     return spark.createDataFrame(written, REPORT_SCHEMA)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scalehouse import jobs
 from scalehouse.plans.changes import CUSTOMER_KEYS, changed_rows
 from scalehouse.plans.layers import LAYER_TABLES, Layers
-from scalehouse.sources.tables import read_table
+from scalehouse.sources.tables import read_table, write_table
 
 from .compare import spark_rows
 from .conftest import data_dir
@@ -64,3 +64,19 @@ def test_erased_warehouse_equals_one_that_never_knew_the_customers(spark, scratc
     assert report["bronze_customer"].removed_rows >= len(gone) and report["silver_medicines"].removed_rows == 0
     # ids that nobody has change nothing
     assert not any(r.removed_rows for r in jobs.customer_data_erasure(spark, folder, customer_ids=["nobody"], warehouse=root).collect())
+
+
+def test_rows_lost_in_storage_show_in_the_reconciliation(spark, scratch_dir):
+    folder = data_dir("odd")
+    jobs.warehouse_full_rebuild(spark, folder, warehouse=scratch_dir)
+
+    def unequal():
+        counts = jobs.layer_row_reconciliation(spark, folder, warehouse=scratch_dir).collect()
+        assert len(counts) == 8
+        return {r.source_table for r in counts if not r.raw_rows == r.bronze_rows == r.silver_rows + r.rejected_rows + r.deduplicated_rows}
+
+    assert unequal() == set()
+    for layer, name in (("silver", "silver_customer"), ("silver", "silver_weighins"), ("bronze", "bronze_medicines")):
+        stored = read_table(spark, scratch_dir, layer, name)
+        write_table(stored.limit(stored.count() - 1), scratch_dir, layer, name)
+    assert unequal() == {"customer_raw", "raw_weighins", "medicines"}
