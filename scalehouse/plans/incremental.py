@@ -23,14 +23,16 @@ from ..operators.rules import all_pass
 from ..operators.sequence import dedupe_latest
 from ..sources.schemas import WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
 from ..sources.tables import (
+    BATCH,
     BUCKET,
     DEFAULT_BUCKETS,
-    append_bucketed,
     key_bucket,
     path_exists,
+    period_bucket,
     read_keyed,
     read_touched_buckets,
     replace_buckets,
+    store_batch,
     table_path,
     upsert_by_key,
 )
@@ -88,17 +90,17 @@ def latest_versions(shredded_with_sync: DataFrame) -> DataFrame:
     return dedupe_latest(rows, ["id"], emission_order())
 
 
-def merge_weighin_batch(spark: SparkSession, path: str, batch_raw: DataFrame, clock: Clock, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_weighin_batch(spark: SparkSession, path: str, batch_raw: DataFrame, clock: Clock, buckets: int = 1) -> None:
     """Upsert one batch into the weigh-in version table: the latest version of every id seen.
 
-    The table is partitioned by a hash bucket of the id and only buckets
-    holding an id of the batch are read and rewritten. Invalid latest
+    The table is partitioned by the 12 days in which an id was created, each cut into ``buckets``, and only buckets
+    holding an id of the batch are read and rewritten: new weigh-ins leave the history as it is. Invalid latest
     versions stay in the table with ``is_valid`` false, so an older version
     arriving later cannot resurrect the document.
     """
     incoming = latest_versions(B.shred_weighins(batch_raw, with_sync=True))
     incoming = incoming.select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id")
-    staged = incoming.withColumn(BUCKET, key_bucket(["id"], buckets))
+    staged = incoming.withColumn(BUCKET, period_bucket("id", buckets))
     touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
     schema = T.StructType([*staged.schema.fields, T.StructField("is_valid", T.BooleanType(), True)])
     current = read_touched_buckets(spark, path, schema, touched)
@@ -135,7 +137,8 @@ def fact_incremental_restatement(
 ) -> DataFrame:
     """Keep the weigh-in fact current by recomputing only the owners each batch touches.
 
-    Silver readings are appended batch by batch into owner-bucket partitions;
+    Silver readings are stored batch by batch in owner-bucket partitions. A batch is known by a digest of its rows, so repeating
+    one after a stop replaces its readings instead of doubling them;
     after each batch the fact rows of every owner in it are recomputed from
     that owner's readings so far (reading only the touched buckets) and
     replace the owner's previous rows. A customer's fact depends only on
@@ -145,7 +148,8 @@ def fact_incremental_restatement(
     fact_path = table_path(root, "gold", table)
     for batch in batches:
         shredded = B.shred_weighins(batch, columns=B.READING_COLUMNS)
-        append_bucketed(S.silver_weighins(shredded, clock).withColumnRenamed("owner_id", "customer_id"), readings_path, ["customer_id"])
+        readings = S.silver_weighins(shredded, clock).withColumnRenamed("owner_id", "customer_id")
+        store_batch(readings, readings_path, ["customer_id"], _batch_name(batch))
         owners = shredded.filter(c("owner_id").isNotNull()).select(c("owner_id").alias("customer_id")).distinct()
         touched = [r[BUCKET] for r in owners.select(key_bucket(["customer_id"], DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()]
         readings = (
@@ -158,9 +162,16 @@ def fact_incremental_restatement(
     return read_keyed(spark, fact_path).select(*G.FACT_COLUMNS)
 
 
+def _batch_name(batch: DataFrame) -> str:
+    """A name that follows from a batch's rows, in whatever order they come."""
+    digest = F.sum(F.xxhash64(*[c(f"`{n}`") for n in batch.columns]).cast("decimal(38,0)"))
+    rows, total = batch.agg(F.count(F.lit(1)), digest).first()
+    return f"{rows}-rows-{hashlib.sha1(str(total).encode()).hexdigest()[:16]}"
+
+
 def read_keyed_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame:
     """Rows of a bucket-partitioned table in the given buckets, without the bucket column."""
-    return spark.read.parquet(path).filter(c(BUCKET).isin(touched)).drop(BUCKET)
+    return spark.read.parquet(path).filter(c(BUCKET).isin(touched)).drop(BUCKET, BATCH)
 
 
 # --- weekly export ---------------------------------------------------------

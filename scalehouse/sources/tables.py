@@ -15,7 +15,7 @@ and rollback; pruning them is a storage-retention decision left to operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,6 +112,17 @@ def key_bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def period_bucket(key: str, buckets: int = 1):
+    """The storage bucket of an object id: the 12 days in which it was created, cut into ``buckets`` by a hash.
+
+    Object ids begin with their creation time. New rows and late changes to them thus fall into the latest few buckets, however
+    long the table's history is. Other ids share the first period.
+    """
+    created = F.conv(F.substring(key, 1, 3), 16, 10).cast("int")
+    period = F.when(F.col(key).rlike(r"^[0-9a-f]{24}\z"), created).otherwise(0)
+    return (period * buckets + F.pmod(F.xxhash64(key), F.lit(buckets))).cast("int")
+
+
 def read_touched_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame | None:
     """Rows of a keyed table in the given buckets (partition-pruned), or None if it does not exist."""
     if not path_exists(spark, path):
@@ -142,6 +153,7 @@ def upsert_by_key(
     keys: list[str],
     buckets: int = DEFAULT_BUCKETS,
     replaced: DataFrame | None = None,
+    bucket: Column | None = None,
 ) -> None:
     """Replace all rows of the given keys in a bucket-partitioned Parquet table.
 
@@ -149,11 +161,12 @@ def upsert_by_key(
     ``updates``) is dropped and ``updates`` is inserted; a key may have many
     rows. Only the buckets holding such a key are read and rewritten, so a
     small batch costs in proportion to the buckets it touches, not to the
-    table. Replaying the same updates rewrites the same rows.
+    table. Replaying the same updates rewrites the same rows. ``bucket`` replaces the hash of the keys.
     """
-    staged = updates.withColumn(BUCKET, key_bucket(keys, buckets))
+    bucket = key_bucket(keys, buckets) if bucket is None else bucket
+    staged = updates.withColumn(BUCKET, bucket)
     replaced_keys = (replaced if replaced is not None else updates).select(*keys).distinct()
-    replaced_keys = replaced_keys.withColumn(BUCKET, key_bucket(keys, buckets))
+    replaced_keys = replaced_keys.withColumn(BUCKET, bucket)
     touched = [r[BUCKET] for r in replaced_keys.select(BUCKET).distinct().collect()]
     schema = T.StructType([*updates.schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
     current = read_touched_buckets(spark, path, schema, touched)
@@ -165,12 +178,15 @@ def upsert_by_key(
         replace_buckets(staged, path)
 
 
-def append_bucketed(rows: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Append rows to a bucket-partitioned table (buckets by ``keys``), one file per bucket."""
-    staged = rows.withColumn(BUCKET, key_bucket(keys, buckets))
-    staged.repartition(BUCKET).write.partitionBy(BUCKET).mode("append").parquet(path)
+BATCH = "_batch"
+
+
+def store_batch(rows: DataFrame, path: str, keys: list[str], batch: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Add a batch of rows to a table partitioned by batch and bucket, one file per bucket; storing it again replaces it."""
+    staged = rows.withColumn(BATCH, F.lit(batch)).withColumn(BUCKET, key_bucket(keys, buckets))
+    staged.repartition(BUCKET).write.partitionBy(BATCH, BUCKET).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A bucket-partitioned keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).drop(BUCKET, BATCH)

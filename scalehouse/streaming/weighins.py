@@ -30,7 +30,7 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -42,7 +42,7 @@ from ..plans import bronze as B
 from ..plans import gold as G
 from ..plans import silver as S
 from ..sources.schemas import RAW_WEIGHINS, WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
-from ..sources.tables import read_keyed, table_path, upsert_by_key
+from ..sources.tables import period_bucket, read_keyed, table_path, upsert_by_key
 
 c = F.col
 
@@ -72,8 +72,8 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(*WEIGHIN_SUMMARY_COLUMNS)
 
 
-def _merge_keys(spark: SparkSession, updates: DataFrame, root: str, table: str, keys: list[str]) -> None:
-    upsert_by_key(spark, updates, table_path(root, "silver", table), keys)
+def _merge_keys(spark: SparkSession, updates: DataFrame, root: str, table: str, keys: list[str], bucket: Column | None = None) -> None:
+    upsert_by_key(spark, updates, table_path(root, "silver", table), keys, bucket=bucket)
 
 
 def start_dedup_latest(
@@ -91,7 +91,7 @@ def start_dedup_latest(
     flat = latest.select("id", *[c(f"_v.{n}").alias(n) for n in WEIGHIN_COLUMNS if n != "id"], c("_v.emitted_at").alias("emitted_at"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_keys(batch.sparkSession, batch.select(*WEIGHIN_COLUMNS, "emitted_at"), root, table, ["id"])
+        _merge_keys(batch.sparkSession, batch.select(*WEIGHIN_COLUMNS, "emitted_at"), root, table, ["id"], period_bucket("id"))
 
     return _start(flat.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
