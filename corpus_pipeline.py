@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-``STAGES`` lists the steps in order. Each takes (spark, docs, folder) and works on everything the step before it kept.
+``STAGES`` lists the steps in order. Each takes (spark, docs, folder) and works on everything the step before it kept. The first
+one drops null and empty texts, which have no letter; each later stage still takes them, finds nothing in them and keeps them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
     masked = pii.mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
