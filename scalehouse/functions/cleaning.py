@@ -46,6 +46,6 @@ def age_years(birth: Column, today: Column) -> Column:
     """Completed calendar years from ``birth`` to ``today``, truncated toward zero.
 
     Computed on zone-less timestamps so daylight-saving shifts cannot move a
-    birthday; 29 February birthdays complete a year on 28 February.
+    birthday; who was born on 29 February completes a year on 1 March, or on 29 February in leap years.
     """
     return F.timestamp_diff("YEAR", birth.cast("timestamp_ntz"), today.cast("timestamp_ntz")).cast("int")
