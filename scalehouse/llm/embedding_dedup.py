@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scalehouse.llm.components import components
 from scalehouse.llm.storage import saved
 
-#: Of random pairs at cosine 0.98, over 99.5 % share two of their six nearest pivots, with 32 to 20,000 pivots and 16 to 384 dimensions.
+#: Of simulated random pairs at cosine 0.98, at least 98 % share two of their six nearest pivots, with 32 to 20,000 pivots and 16 to 384 dimensions.
 NEAREST = 6
 BLOCK = 2048
 MOST_PIVOTS = 16_384
