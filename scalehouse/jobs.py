@@ -22,7 +22,7 @@ from .plans import journeys as J
 from .plans import models as M
 from .plans import quality as Q
 from .plans import reports as R
-from .plans import research
+from .plans import matching, research
 from .plans import series as S
 from .plans import warehouse as W
 from .plans.layers import Layers
@@ -345,6 +345,12 @@ def treatment_pathways(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return J.treatment_pathways(plans.unionByName(medicines).unionByName(objectives))
 
 
+def medicine_effect_matched(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per medicine, the weight change of customers who start it against similar customers who never took it."""
+    L = _layers(spark, root, as_of)
+    return matching.medicine_effect_matched(L.silver_customer_medicines_prescriptions, L.silver_customer, L.gold_fact_weighins)
+
+
 # --- data quality ----------------------------------------------------------
 
 

@@ -422,6 +422,28 @@ SELECT p.medicine_id, p.medicine_name, count(p.customer_id) AS customers,
 FROM pairs p LEFT JOIN journey_c j USING (customer_id)
 GROUP BY p.medicine_id, p.medicine_name"""
 
+MEDICINE_EFFECT_MATCHED_SQL = _with(
+    CLOCK, SILVER_CUSTOMER, SILVER_PRESCRIPTIONS, BRONZE_WEIGHINS, SILVER_WEIGHINS, WEEKLY_SURVIVORS, FACT,
+) + """, starts AS (
+    SELECT medicine_id, customer_id, min(created_at) AS t FROM silver_cmed WHERE medicine_id IS NOT NULL GROUP BY ALL
+), weight_at AS (
+    SELECT u, customer_id, (array_agg(weight_kg ORDER BY weighin_date DESC, weight_kg))[1] AS kg
+    FROM (SELECT t AS u FROM starts UNION SELECT t + INTERVAL 84 DAY FROM starts)
+    JOIN fact_ids ON weighin_date > u - INTERVAL 28 DAY AND weighin_date <= u GROUP BY ALL
+), changes AS (
+    SELECT a.u AS t, a.customer_id, customer_gender, a.kg, b.kg - a.kg AS change
+    FROM weight_at a JOIN weight_at b ON b.customer_id = a.customer_id AND b.u = a.u + INTERVAL 84 DAY
+    JOIN silver_c c ON c.customer_id = a.customer_id
+), matched AS (
+    SELECT s.medicine_id, own.change, other.change AS control_change
+    FROM starts s JOIN changes own USING (customer_id, t) JOIN changes other ON other.t = s.t AND other.customer_gender = own.customer_gender
+    WHERE (other.customer_id, s.medicine_id) NOT IN (SELECT (customer_id, medicine_id) FROM silver_cmed WHERE medicine_id IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY s.medicine_id, s.customer_id ORDER BY round(abs(other.kg - own.kg), 3), other.customer_id) = 1
+)
+SELECT medicine_id, count(*) AS pairs, round(avg(change), 9) AS mean_change, round(avg(control_change), 9) AS control_change,
+       round(avg(change) - avg(control_change), 9) AS effect
+FROM matched GROUP BY medicine_id"""
+
 STAFF_CASELOAD_SQL = _with(CLOCK, SILVER_MEAL_PLAN_ASSIGNMENTS, SILVER_PRESCRIPTIONS, SILVER_OBJECTIVE_ASSIGNMENTS) + """, tagged AS (
     SELECT staff_id, customer_id, 0 AS src FROM silver_cmp
     UNION ALL SELECT staff_id, customer_id, 1 FROM silver_cmed
@@ -777,6 +799,7 @@ REFERENCE_SQL: dict[str, str] = {
     "objective_progress": OBJECTIVE_PROGRESS_SQL,
     "weighin_treatment_context": WEIGHIN_TREATMENT_CONTEXT_SQL,
     "medicine_cohort_weight_change": MEDICINE_COHORT_WEIGHT_CHANGE_SQL,
+    "medicine_effect_matched": MEDICINE_EFFECT_MATCHED_SQL,
     "staff_caseload": STAFF_CASELOAD_SQL,
     "meal_plan_restriction_summary": MEAL_PLAN_RESTRICTION_SUMMARY_SQL,
     "top_prescribed_medicines": TOP_PRESCRIBED_MEDICINES_SQL,
