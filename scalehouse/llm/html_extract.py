@@ -1,10 +1,10 @@
 """Main text of web pages.
 
-Pages that mark their article keep that element's blocks, without the menus, adverts, forms, notices and reader
-comments inside it. For other pages, what a site repeats is found by differencing: each page is paired with
-the page of the same host that shares most of its URL path, their text lines are aligned by longest
-common subsequence, and the shared lines are deleted. Copies and near copies of a page say nothing about what the site
-repeats, so the nearest page with other content is taken.
+What a site repeats is found by differencing: each page is paired with the page of the same host that shares most of its URL
+path, their text lines are aligned by longest common subsequence, and the shared lines are deleted. Copies and near copies of
+a page say nothing about what the site repeats, so the nearest page with other content is taken. Deleted lines are then checked
+against the page's own markup: those of the element it marks as its article come back, since a story may quote another one.
+Menus, adverts, forms, notices and reader comments never count as text, whether they differ from page to page or not.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scalehouse.llm.storage import saved
 from scalehouse.llm.url_filter import host_and_path
 from scalehouse.llm.words import text_slices
 
@@ -41,7 +42,6 @@ AROUND = NOT_ARTICLE | frozenset(
 CLOSED = frozenset("script style noscript template head nav footer aside iframe object svg canvas menu dialog".split())
 #: Share of a page's characters from which another page that holds them is a near copy of it.
 COPIED = 0.8
-_MARKED = r"(?i)<(article|main)[\s>]"
 #: Whether text counts, doesn't count unless an article holds it, or never counts.
 KEPT, SKIPPED, CLOSED_OFF = range(3)
 
@@ -102,13 +102,18 @@ class _Lines(HTMLParser):
         self._end_block()
 
 
-def text_lines(html: str | None) -> list[str]:
-    """The text blocks of a page in order: those of its article if it marks one, else all outside dropped elements."""
+def page_lines(html: str | None) -> tuple[list[str], list[int]]:
+    """The text blocks of a page outside dropped elements in order, and the positions of those in its article."""
     page = _Lines()
     page.feed(html or "")
     page.close()
-    article = [line for line, inside in page.lines if inside]
-    return article or [line for line, _ in page.lines]
+    return [line for line, _ in page.lines], [k for k, (_, inside) in enumerate(page.lines) if inside]
+
+
+def text_lines(html: str | None) -> list[str]:
+    """What a page's markup alone tells: the blocks of its article if it marks one, else all outside dropped elements."""
+    lines, article = page_lines(html)
+    return [lines[k] for k in article] or lines
 
 
 def _steps(lines: list[int], other: list[int]) -> Iterator[int]:
@@ -155,38 +160,49 @@ def unshared(lines: list[int], other: list[int], table: int = 1 << 28) -> list[i
     return [k for k in range(len(lines)) if k not in shared]
 
 
-def own_lines(lines: list[str], hashes: list[int], others: list[list[int]]) -> list[str]:
-    """The lines not shared with the first of the ``others`` that is no near copy; all lines if there is none."""
-    total = sum(map(len, lines))
+def own_lines(sizes: list[int], hashes: list[int], article: list[int], others: list[list[int]]) -> list[int] | None:
+    """Positions of a page's lines that aren't shared with the first of the ``others`` that is no near copy, or lie in its article.
+
+    None if there is no such page to compare with.
+    """
+    total = sum(sizes)
     for other in others:
         if other != hashes:
-            rest = [lines[k] for k in unshared(hashes, other)]
-            if total - sum(map(len, rest)) < COPIED * total:
-                return rest
-    return lines
+            rest = unshared(hashes, other)
+            if total - sum(sizes[k] for k in rest) < COPIED * total:
+                return sorted({*rest, *article})
+    return None
 
 
 def _parse(pages: DataFrame) -> DataFrame:
+    """Every page's lines with their lengths and hashes, and the positions of those in its article."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            lines = [text_lines(h) for h in batch["html"].to_pylist()]
-            hashes = [[xxhash.xxh3_64_intdigest(x) >> 1 for x in page] for page in lines]
-            yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], pa.array(lines, pa.list_(pa.string())), pa.array(hashes, pa.list_(pa.int64()))], names=["page_id", "url", "lines", "hashes"]
-            )
-
-    return pages.select("page_id", "url", "html").mapInArrow(run, "page_id long, url string, lines array<string>, hashes array<long>")
-
-
-def _without_shared_lines(pages: DataFrame) -> DataFrame:
-    """Delete the lines each page shares with the nearest page of its host that has other content.
-
-    Every folder of a host keeps up to four pages as references, found by grouped minima and maxima: the first and last
-    by path and by a hash of the content. A page is compared with those from its deepest folder first.
+            parsed = [page_lines(h) for h in batch["html"].to_pylist()]
+            lines = [page for page, _ in parsed]
+            columns = {
+                "lines": pa.array(lines, pa.list_(pa.string())),
+                "sizes": pa.array([[len(x) for x in page] for page in lines], pa.list_(pa.int32())),
+                "hashes": pa.array([[xxhash.xxh3_64_intdigest(x) >> 1 for x in page] for page in lines], pa.list_(pa.int64())),
+                "article": pa.array([article for _, article in parsed], pa.list_(pa.int32())),
+            }
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], *columns.values()], names=["page_id", "url", *columns])
+
+    schema = "page_id long, url string, lines array<string>, sizes array<int>, hashes array<long>, article array<int>"
+    return pages.select("page_id", "url", "html").mapInArrow(run, schema)
+
+
+def _compared(outlines: DataFrame) -> DataFrame:
+    """Which lines remain of each page after comparing it with the nearest page of its host that has other content.
+
+    One row (page_id, hashes, kept) per page for which that differs from what its markup alone tells. Every folder of a host
+    keeps up to four pages as references, found by grouped minima and maxima: the first and last by path and by a hash of the
+    content. A page is compared with those from its deepest folder first.
     """
     host, path = host_and_path(F.col("url"))
     parts = F.split(path, "/")
-    placed = pages.where(F.size("hashes") > 0).withColumn("by_path", F.struct(path.alias("path"), "page_id", "hashes")).withColumn("by_content", F.struct(F.xxhash64("hashes").alias("content"), "hashes"))
+    placed = outlines.where(F.size("hashes") > 0).withColumn("by_path", F.struct(path.alias("path"), "page_id", "hashes")).withColumn("by_content", F.struct(F.xxhash64("hashes").alias("content"), "hashes"))
     folders = placed.select("page_id", "by_path", "by_content", F.posexplode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.concat_ws("/", host, F.slice(parts, 1, k)))).alias("depth", "folder"))
     ends = folders.groupBy("folder").agg(F.array(*(end(order).getField("hashes") for order in ("by_path", "by_content") for end in (F.min, F.max))).alias("ends"))
     levels = folders.select("page_id", "depth", "folder").join(ends, "folder").groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("depth", "ends")), asc=False).alias("levels"))
@@ -194,21 +210,26 @@ def _without_shared_lines(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                own_lines(lines, own, others or [])
-                for lines, own, others in zip(batch["lines"].to_pylist(), batch["hashes"].to_pylist(), batch["others"].to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.list_(pa.string()))], names=["page_id", "url", "lines"])
+            found = []
+            for page in batch.to_pylist():
+                kept = own_lines(page["sizes"], page["hashes"], page["article"], page["others"])
+                if kept is not None and kept != (page["article"] or [*range(len(page["hashes"]))]):
+                    found.append({"page_id": page["page_id"], "hashes": page["hashes"], "kept": kept})
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"page_id": pa.int64(), "hashes": pa.list_(pa.int64()), "kept": pa.list_(pa.int32())}))
 
-    return pages.join(nearest, "page_id", "left").select("page_id", "url", "lines", "hashes", "others").mapInArrow(run, "page_id long, url string, lines array<string>")
+    compared = placed.join(nearest, "page_id").select("page_id", "sizes", "hashes", "article", "others")
+    return compared.mapInArrow(run, "page_id long, hashes array<long>, kept array<int>").dropDuplicates(["page_id", "hashes"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """The main text of every row of ``pages`` (unique page_id, url, html): page_id, url, text and n_chars.
+    """The main text of every row of ``pages`` (page_id, url, html): page_id, url, text and n_chars.
 
     Blocks are joined by a line break and have single spaces. Null or empty pages, and pages without text, get an empty text.
+    Only hashes of the lines are compared and shuffled; where all pages keep what their markup tells, their text never moves.
     """
-    marked = F.coalesce(F.col("html").rlike(_MARKED), F.lit(False))
-    article = _parse(pages.where(marked)).select("page_id", "url", "lines")
-    lines = article.unionByName(_without_shared_lines(_parse(pages.where(~marked))))
-    return lines.select("page_id", "url", F.array_join("lines", "\n").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    parsed = _parse(pages)
+    compared = saved(_compared(saved(parsed.drop("lines"), "page-outlines")), "page-differences")
+    told = F.when(F.size("article") > 0, F.transform("article", lambda k: F.get("lines", k))).otherwise(F.col("lines"))
+    lines = F.when(F.col("kept").isNotNull(), F.transform("kept", lambda k: F.get("lines", k))).otherwise(told)
+    texts = parsed.join(compared, ["page_id", "hashes"], "left").select("page_id", "url", F.array_join(lines, "\n").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

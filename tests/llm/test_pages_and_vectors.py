@@ -32,6 +32,14 @@ def test_article_text(spark):
     assert found == {1: "Head & line\nOne two three\nFour five", 2: "Fresh news", 3: "Other news", 4: "", 5: "", 6: "plain < text"}
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    """Made-up pages whose headline stands above the article, between lines that the site repeats."""
+    page = "<body><p>Welcome to the site</p><h1>{}</h1><article><p>{}</p><p>Quoted by both</p></article><p>Call us today</p></body>"
+    rows = [(1, "http://a.example/n/1", page.format("Flood", "The river rose")), (2, "http://a.example/n/2", page.format("Drought", "The river fell")), (3, "http://b.example/", page.format("Alone", "No other page"))]
+    found = {r.page_id: r.text for r in html_extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "Flood\nThe river rose\nQuoted by both", 2: "Drought\nThe river fell\nQuoted by both", 3: "No other page\nQuoted by both"}
+
+
 def test_copies_on_a_site_keep_their_text(spark):
     site = "<body><p>Welcome to the site</p>{}<p>Call us today</p></body>"
     story = [f"Part {k} of a long story about the river and its old bridge" for k in range(9)]
