@@ -4,8 +4,7 @@ All merges are keyed and idempotent: the surviving row for a key is chosen
 by a total order, so merging a batch twice, or batches in any order, gives
 the same table as one full rebuild. Merged tables are partitioned by a hash
 bucket of the key; a batch reads and replaces only the buckets holding its
-keys (see ``sources.tables.upsert_by_key``), and merged rows are
-checkpointed before they replace the buckets they were read from.
+keys (see ``sources.tables.upsert_by_key``).
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import Clock, checkpoint_root
 from ..functions.calendar import week_start
@@ -35,6 +33,7 @@ from ..sources.tables import (
     store_batch,
     table_path,
     upsert_by_key,
+    write_buckets,
 )
 from . import bronze as B
 from . import gold as G
@@ -90,32 +89,25 @@ def latest_versions(shredded_with_sync: DataFrame) -> DataFrame:
     return dedupe_latest(rows, ["id"], emission_order())
 
 
-def merge_weighin_batch(spark: SparkSession, path: str, batch_raw: DataFrame, clock: Clock, buckets: int = 1) -> None:
+def merge_weighin_batch(spark: SparkSession, path: str, batch_raw: DataFrame, clock: Clock | None = None, buckets: int = 1) -> None:
     """Upsert one batch into the weigh-in version table: the latest version of every id seen.
 
     The table is partitioned by the 12 days in which an id was created, each cut into ``buckets``, and only buckets
-    holding an id of the batch are read and rewritten: new weigh-ins leave the history as it is. Invalid latest
+    holding an id of the batch are read and rewritten: new weigh-ins leave the history as it is. With a ``clock``, invalid latest
     versions stay in the table with ``is_valid`` false, so an older version
-    arriving later cannot resurrect the document.
+    arriving later cannot resurrect the document. Stored and new versions meet in one shuffle by bucket, from which the buckets are written.
     """
-    incoming = latest_versions(B.shred_weighins(batch_raw, with_sync=True))
-    incoming = incoming.select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id")
-    staged = incoming.withColumn(BUCKET, period_bucket("id", buckets))
-    touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-    schema = T.StructType([*staged.schema.fields, T.StructField("is_valid", T.BooleanType(), True)])
-    current = read_touched_buckets(spark, path, schema, touched)
+    bucket = period_bucket("id", buckets)
+    staged = latest_versions(B.shred_weighins(batch_raw, with_sync=True)).select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id").withColumn(BUCKET, bucket)
+    ids = B.shred_weighins(batch_raw, columns=["id"]).where(c("id").isNotNull())
+    touched = [r[BUCKET] for r in ids.select(bucket.alias(BUCKET)).distinct().collect()]
+    current = read_touched_buckets(spark, path, staged.schema, touched)
     if current is not None:
-        checkpoint_root(spark)
-        same_ids = current.drop("is_valid").join(staged.select("id"), "id", "left_semi")
-        candidates = staged.unionByName(same_ids).withColumnRenamed("emitted_at", "_airbyte_emitted_at")
-        winners = latest_versions(candidates)
-        others = current.join(staged.select("id"), "id", "left_anti")
-        staged = others.unionByName(
-            winners.withColumn("is_valid", all_pass(S.weighins_rules(winners, clock)))
-        ).checkpoint(eager=True)
-    else:
-        staged = staged.withColumn("is_valid", all_pass(S.weighins_rules(staged, clock)))
-    replace_buckets(staged, path)
+        staged = staged.unionByName(current)
+    winners = dedupe_latest(staged.repartition(BUCKET), [BUCKET, "id"], emission_order())
+    if clock is not None:
+        winners = winners.withColumn("is_valid", all_pass(S.weighins_rules(winners, clock)))
+    write_buckets(winners, path)
 
 
 def weighin_incremental_merge(

@@ -43,3 +43,13 @@ def test_a_batch_repeated_after_a_stop_changes_nothing(spark, scratch_dir):
     again = I.fact_incremental_restatement(spark, [first, second, first], f"{scratch_dir}/again", CLOCK)
     columns = ["customer_id", "weighin_date", "weight_kg"]
     assert Counter(map(tuple, once.select(columns).collect())) == Counter(map(tuple, again.select(columns).collect()))
+
+
+def test_a_merge_writes_only_its_table(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
+    path = f"{scratch_dir}/weighins"
+    I.merge_weighin_batch(spark, path, raw, CLOCK)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept)), spark.read.parquet(path).count()
+    I.merge_weighin_batch(spark, path, raw, CLOCK)
+    assert (set(os.listdir(kept)), spark.read.parquet(path).count()) == before
