@@ -31,7 +31,8 @@ def weight_changes(fact: DataFrame, days: DataFrame) -> DataFrame:
     either is unknown. A weight is the last reading of the past 28 days, the least of those taken at the same time.
 
     Readings are looked at day by day: what earlier days pass on is one reading per customer, so an account with very many
-    readings is spread over its days.
+    readings is spread over its days. A reading is passed on up to the customer's next day with readings, and only to wanted days;
+    these are few, as many as the calendar has, so every task gets a copy of them.
     """
     wanted = days.select("day", F.explode(F.array(F.lit(0), F.lit(LATER))).alias("shift")).withColumn("seen", F.date_add("day", c("shift")))
     readings = (
@@ -39,12 +40,14 @@ def weight_changes(fact: DataFrame, days: DataFrame) -> DataFrame:
         .groupBy("customer_id", c("weighin_date").alias("taken")).agg(F.min("weight_kg").alias("weight"))
         .withColumn("seen", c("taken").cast("date"))
     )
+    wanted = F.broadcast(wanted)
     same_day = readings.join(wanted, "seen").select("customer_id", "day", "shift", c("taken").alias("at"), "taken", "weight")
+    following = F.lead("seen").over(Window.partitionBy("customer_id").orderBy("seen"))
     passed_on = (
         readings.groupBy("customer_id", "seen").agg(F.max(F.struct("taken", "weight")).alias("last"))
-        .select("customer_id", "last", F.explode(F.sequence(F.date_add("seen", 1), F.date_add("seen", RECENT))).alias("seen"))
+        .withColumn("until", F.least(F.date_add("seen", RECENT), following))
+        .select("customer_id", "last", F.explode(F.sequence(F.date_add("seen", 1), "until")).alias("seen"))
         .join(wanted, "seen")
-        .groupBy("customer_id", "day", "shift").agg(F.max("last").alias("last"))
         .select("customer_id", "day", "shift", F.date_add("day", c("shift")).cast("timestamp_ntz").alias("at"), "last.*")
     )
     moved = same_day.unionByName(passed_on).select(

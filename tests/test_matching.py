@@ -59,3 +59,13 @@ def test_controls_are_the_nearest_of_all_customers(spark, monkeypatch, group_row
         m: (n, pytest.approx(a, abs=1e-8), pytest.approx(b, abs=1e-8)) for m, (n, a, b) in expected.items()
     }
     assert all(r.effect == pytest.approx(r.mean_change - r.control_change, abs=1e-8) for r in got)
+
+
+def test_readings_are_passed_on_without_being_shuffled_by_day(spark, capsys):
+    fact = spark.createDataFrame([("a", START, 60.0), ("a", START + dt.timedelta(days=84), 58.0)], "customer_id string, weighin_date timestamp_ntz, weight_kg double")
+    days = spark.createDataFrame([(START.date(),), (START.date() + dt.timedelta(days=3),)], "day date")
+    changes = matching.weight_changes(fact, days)
+    assert {(r.day.day, r.weight, r.change) for r in changes.collect()} == {(1, 60.0, -2.0), (4, 60.0, -2.0)}
+    capsys.readouterr()
+    changes.explain()
+    assert "shift" not in "".join(line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line)
