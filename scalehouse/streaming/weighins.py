@@ -7,9 +7,8 @@ losing or duplicating rows:
 
 * ``start_ingest`` appends validated silver readings through Spark's file
   sink, whose commit log makes each micro-batch's files visible exactly once;
-* ``start_dedup_latest`` keeps, in the streaming state store, the latest
-  emission of every weigh-in id, with no watermark, so a late re-emission
-  still replaces an earlier one;
+* ``start_dedup_latest`` keeps the latest emission of every weigh-in id in a stored table, into which each micro-batch is
+  merged, so a late re-emission still replaces an earlier one;
 * ``start_weekly_stats`` keeps per customer-week counts and mean weight in
   state; a late reading updates its own week whenever it arrives;
 * ``start_lapse_watch`` appends the times at which customers weighed in, from which ``weighin_lapses`` reports
@@ -19,18 +18,14 @@ losing or duplicating rows:
 By default a job takes what has landed and ends; with ``every`` (such as "1 minute") it keeps running and
 looks for new documents at that interval.
 
-The keyed jobs run in update mode and upsert each micro-batch's changed keys
-into a table partitioned by a hash bucket of the key (id, or customer and
+The keyed jobs upsert each micro-batch's keys into a table partitioned by a bucket of the key (id, or customer and
 week), rewriting only the buckets the micro-batch touches; replaying a
 micro-batch after a restart rewrites the same keys with the same values.
-The state of the latest-version job grows with the number of documents (no
-watermark may drop a late re-emission); large deployments should use the
-RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -41,8 +36,9 @@ from ..operators.sequence import bucketed_row_number
 from ..plans import bronze as B
 from ..plans import gold as G
 from ..plans import silver as S
-from ..sources.schemas import RAW_WEIGHINS, WEIGHIN_COLUMNS, WEIGHIN_SUMMARY_COLUMNS
-from ..sources.tables import period_bucket, read_keyed, table_path, upsert_by_key
+from ..plans.incremental import merge_weighin_batch
+from ..sources.schemas import RAW_WEIGHINS, WEIGHIN_SUMMARY_COLUMNS
+from ..sources.tables import read_keyed, table_path, upsert_by_key
 
 c = F.col
 
@@ -72,28 +68,16 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(*WEIGHIN_SUMMARY_COLUMNS)
 
 
-def _merge_keys(spark: SparkSession, updates: DataFrame, root: str, table: str, keys: list[str], bucket: Column | None = None) -> None:
-    upsert_by_key(spark, updates, table_path(root, "silver", table), keys, bucket=bucket)
-
-
 def start_dedup_latest(
     spark: SparkSession, landing: str, root: str, checkpoint: str, table: str = "weighins_latest", files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Maintain the latest synced version of every weigh-in document id."""
-    shredded = B.shred_weighins(read_landing_stream(spark, landing, files_per_batch), with_sync=True).filter(
-        c("id").isNotNull()
-    )
-    payload = [c(n) for n in WEIGHIN_COLUMNS if n != "id"]
-    latest = shredded.groupBy("id").agg(
-        F.max(F.struct(c("_airbyte_emitted_at").alias("emitted_at"), c("_airbyte_ab_id"), *payload)).alias("_v")
-    )
-    flat = latest.select("id", *[c(f"_v.{n}").alias(n) for n in WEIGHIN_COLUMNS if n != "id"], c("_v.emitted_at").alias("emitted_at"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_keys(batch.sparkSession, batch.select(*WEIGHIN_COLUMNS, "emitted_at"), root, table, ["id"], period_bucket("id"))
+        merge_weighin_batch(batch.sparkSession, table_path(root, "silver", table), batch)
 
-    return _start(flat.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
+    return _start(read_landing_stream(spark, landing, files_per_batch).writeStream.foreachBatch(merge), checkpoint, every)
 
 
 def read_latest(spark: SparkSession, root: str, table: str = "weighins_latest") -> DataFrame:
@@ -119,7 +103,7 @@ def start_weekly_stats(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_keys(batch.sparkSession, batch, root, table, ["customer_id", "week_start_date"])
+        upsert_by_key(batch.sparkSession, batch, table_path(root, "silver", table), ["customer_id", "week_start_date"])
 
     return _start(weekly.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
