@@ -103,7 +103,9 @@ def start_weekly_stats(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the upsert reads it several times
         upsert_by_key(batch.sparkSession, batch, table_path(root, "silver", table), ["customer_id", "week_start_date"])
+        batch.unpersist()
 
     return _start(weekly.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
