@@ -138,11 +138,13 @@ def fact_incremental_restatement(
     """
     readings_path = table_path(root, "silver", f"{table}_readings")
     fact_path = table_path(root, "gold", table)
+    checkpoint_root(spark)
     for batch in batches:
         shredded = B.shred_weighins(batch, columns=B.READING_COLUMNS)
         readings = S.silver_weighins(shredded, clock).withColumnRenamed("owner_id", "customer_id")
         store_batch(readings, readings_path, ["customer_id"], _batch_name(batch))
-        owners = shredded.filter(c("owner_id").isNotNull()).select(c("owner_id").alias("customer_id")).distinct()
+        # used by every step below, which would otherwise parse the batch again each time
+        owners = shredded.filter(c("owner_id").isNotNull()).select(c("owner_id").alias("customer_id")).distinct().checkpoint()
         touched = [r[BUCKET] for r in owners.select(key_bucket(["customer_id"], DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()]
         readings = (
             read_keyed_buckets(spark, readings_path, touched)

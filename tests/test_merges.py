@@ -53,3 +53,16 @@ def test_a_merge_writes_only_its_table(spark, scratch_dir):
     before = set(os.listdir(kept)), spark.read.parquet(path).count()
     I.merge_weighin_batch(spark, path, raw, CLOCK)
     assert (set(os.listdir(kept)), spark.read.parquet(path).count()) == before
+
+
+def test_a_restatement_parses_its_batch_a_few_times_only(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    I.fact_incremental_restatement(spark, [raw.mapInArrow(count, raw.schema)], scratch_dir, CLOCK)
+    assert seen.value <= 3 * raw.count()  # its name, its readings and its owners
