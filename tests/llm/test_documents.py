@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scalehouse.llm import decontaminate, language_id, minhash_dedup, packing, pii, substring_dedup, tagger, toxicity
@@ -70,6 +71,15 @@ def test_repeated_passages_match_brute_force(spark, odd_texts, shard, monkeypatc
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
 
 
+def test_plain_words_are_tokenised_without_the_slow_tokenizer():
+    known = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["Straße,", "it's", "WE'RE", "a1b22", "!?Élan...", "</w>x", "ÿØß", "anonymous"]
+    expected = [e.ids for e in known.tokenizer.encode_batch(words, add_special_tokens=False)]
+    known.tokenizer = None
+    ids, sizes = known.lookup(pa.array(words))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_packing_matches_direct_tokenisation_and_fills_sequences(spark, odd_texts):
     from tokenizers import Tokenizer
 
