@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ..config import Clock
+from ..config import Clock, checkpoint_root
 from ..functions.calendar import MICROS_PER_DAY, ntz_micros, week_start
 from ..operators.rolling import trailing_max
 from ..operators.sequence import bucketed_row_number
@@ -162,10 +162,14 @@ def rapid_losses(spark: SparkSession, output: str, percent: float = 5.0, days: i
     if days < 1:
         raise ValueError("days must be at least 1")
     schema = "owner_id string, created_at timestamp_ntz, id string, weight_kg double, skeletal_muscle_kg double, body_fat_percent double"
+    checkpoint_root(spark)
     fact = G.fact_from_owned(spark.read.schema(schema).parquet(output))
     readings = fact.where("weight_kg > 0").groupBy("customer_id", "weighin_date").agg(F.avg("weight_kg").alias("weight_kg"))
+    # the steps after each checkpoint read its rows several times, and would screen all readings again each time
+    readings = readings.checkpoint()
     loss = 100 * (c("peak") - c("weight_kg")) / c("peak")
-    losses = trailing_max(readings, "customer_id", "weighin_date", "weight_kg", days, "peak").withColumn("loss", loss).drop("peak")
+    losses = trailing_max(readings, "customer_id", "weighin_date", "weight_kg", days, "peak").select("customer_id", "weighin_date", loss.alias("loss"))
+    losses = losses.checkpoint()
     order, day = [c("weighin_date")], F.to_date("weighin_date")
     numbered = bucketed_row_number(losses, ["customer_id"], order, day, "place")
     alarming = bucketed_row_number(numbered.where(c("loss") >= percent - 1e-9), ["customer_id"], order, day, "alarm")
