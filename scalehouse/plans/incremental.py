@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ..config import Clock, checkpoint_root
 from ..functions.calendar import week_start
@@ -96,18 +97,21 @@ def merge_weighin_batch(spark: SparkSession, path: str, batch_raw: DataFrame, cl
     holding an id of the batch are read and rewritten: new weigh-ins leave the history as it is. With a ``clock``, invalid latest
     versions stay in the table with ``is_valid`` false, so an older version
     arriving later cannot resurrect the document. Stored and new versions meet in one shuffle by bucket, from which the buckets are written.
+    The batch's latest versions wait on the executors' disks, as their buckets must be known before stored versions are read; so
+    its documents are parsed once.
     """
-    bucket = period_bucket("id", buckets)
-    staged = latest_versions(B.shred_weighins(batch_raw, with_sync=True)).select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id").withColumn(BUCKET, bucket)
-    ids = B.shred_weighins(batch_raw, columns=["id"]).where(c("id").isNotNull())
-    touched = [r[BUCKET] for r in ids.select(bucket.alias(BUCKET)).distinct().collect()]
-    current = read_touched_buckets(spark, path, staged.schema, touched)
-    if current is not None:
-        staged = staged.unionByName(current)
-    winners = dedupe_latest(staged.repartition(BUCKET), [BUCKET, "id"], emission_order())
-    if clock is not None:
-        winners = winners.withColumn("is_valid", all_pass(S.weighins_rules(winners, clock)))
-    write_buckets(winners, path)
+    latest = latest_versions(B.shred_weighins(batch_raw, with_sync=True)).select(*WEIGHIN_COLUMNS, "emitted_at", "_airbyte_ab_id")
+    latest = latest.withColumn(BUCKET, period_bucket("id", buckets)).persist(StorageLevel.DISK_ONLY)
+    try:
+        touched = [r[BUCKET] for r in latest.select(BUCKET).distinct().collect()]
+        current = read_touched_buckets(spark, path, latest.schema, touched)
+        staged = latest if current is None else latest.unionByName(current)
+        winners = dedupe_latest(staged.repartition(BUCKET), [BUCKET, "id"], emission_order())
+        if clock is not None:
+            winners = winners.withColumn("is_valid", all_pass(S.weighins_rules(winners, clock)))
+        write_buckets(winners, path)
+    finally:
+        latest.unpersist()
 
 
 def weighin_incremental_merge(

@@ -55,8 +55,8 @@ def test_a_merge_writes_only_its_table(spark, scratch_dir):
     assert (set(os.listdir(kept)), spark.read.parquet(path).count()) == before
 
 
-def test_a_restatement_parses_its_batch_a_few_times_only(spark, scratch_dir):
-    raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
+def _counted(spark, raw):
+    """The same rows, and a counter of how many were read."""
     seen = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -64,5 +64,33 @@ def test_a_restatement_parses_its_batch_a_few_times_only(spark, scratch_dir):
             seen.add(batch.num_rows)
             yield batch
 
-    I.fact_incremental_restatement(spark, [raw.mapInArrow(count, raw.schema)], scratch_dir, CLOCK)
+    return raw.mapInArrow(count, raw.schema), seen
+
+
+def test_a_restatement_parses_its_batch_a_few_times_only(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
+    batch, seen = _counted(spark, raw)
+    I.fact_incremental_restatement(spark, [batch], scratch_dir, CLOCK)
     assert seen.value <= 3 * raw.count()  # its name, its readings and its owners
+
+
+def test_a_merge_reads_its_batch_once(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
+    path = f"{scratch_dir}/weighins"
+    I.merge_weighin_batch(spark, path, raw, CLOCK)
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    batch, seen = _counted(spark, raw)
+    I.merge_weighin_batch(spark, path, batch, CLOCK)
+    assert seen.value == raw.count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
+def test_empty_repeated_and_nameless_documents_leave_a_merged_table_as_it_is(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("odd"), "raw_weighins")
+    path = f"{scratch_dir}/weighins"
+    I.merge_weighin_batch(spark, path, raw, CLOCK)
+    before = Counter(map(str, spark.read.parquet(path).collect()))
+    nameless = raw.withColumn("_airbyte_data", F.lit('{"weight": 80.5}'))
+    for batch in (raw.where("false"), nameless, raw.unionAll(raw)):
+        I.merge_weighin_batch(spark, path, batch, CLOCK)
+        assert Counter(map(str, spark.read.parquet(path).collect())) == before
