fact_incremental_restatement: screen readings once per batch

Symptom: For every batch the stored readings were screened for outliers twice, and the batch itself was read three times: for its name, its readings and its owners.
Evidence: The plan scanned the stored readings four times. The last join drops missing days on one side only, so Spark could not reuse the shuffled readings for the other side.
Fix: Readings without a day are dropped before the screens, so both sides share one result. One narrow pass counts a batch's rows by owner and gives both its name and its owners.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1186 s, shuffle 4.40 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 12.54 -> 8.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 395 -> 395 MB; at 6 GB of input CPU 5193 -> 4099 s, shuffle 27.51 -> 19.89 GB, spill 0.00 -> 0.00 GB, read 73.96 -> 49.58 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 1507 -> 1270 s, shuffle 4.40 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 12.54 -> 8.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 395 -> 395 MB.

@@ -40,13 +40,14 @@ def snapshot(raw: DataFrame, landing_table: str | None = None) -> DataFrame:
 READING_COLUMNS = [*WEIGHIN_SUMMARY_COLUMNS, "moisture_percent", "body_water_kg", "bone_mass", "protein_percent"]
 
 
-def shred_weighins(raw_weighins: DataFrame, with_sync: bool = False, columns=None) -> DataFrame:
+def shred_weighins(raw_weighins: DataFrame, with_sync: bool = False, columns=None, keep=()) -> DataFrame:
     """One typed row per synced document; fails on malformed JSON or bad values.
 
     ``columns`` limits the shred to those weigh-in columns (all 107 by
     default); a narrow shred keeps plans small for jobs that read few fields.
+    ``keep`` names further columns of the input to carry along.
     """
-    keep = list(SYNC_COLUMNS) if with_sync else []
+    keep = [*SYNC_COLUMNS, *keep] if with_sync else list(keep)
     fields = WEIGHIN_FIELDS if columns is None else [f for f in WEIGHIN_FIELDS if f[1] in set(columns)]
     return shred_json(raw_weighins, "_airbyte_data", fields, keep=keep)
 

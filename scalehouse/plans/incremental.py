@@ -144,27 +144,36 @@ def fact_incremental_restatement(
     fact_path = table_path(root, "gold", table)
     checkpoint_root(spark)
     for batch in batches:
-        shredded = B.shred_weighins(batch, columns=B.READING_COLUMNS)
-        readings = S.silver_weighins(shredded, clock).withColumnRenamed("owner_id", "customer_id")
-        store_batch(readings, readings_path, ["customer_id"], _batch_name(batch))
-        # used by every step below, which would otherwise parse the batch again each time
-        owners = shredded.filter(c("owner_id").isNotNull()).select(c("owner_id").alias("customer_id")).distinct().checkpoint()
+        counted = _rows_by_owner(batch)
+        readings = S.silver_weighins(B.shred_weighins(batch, columns=B.READING_COLUMNS), clock).withColumnRenamed("owner_id", "customer_id")
+        store_batch(readings, readings_path, ["customer_id"], _batch_name(counted))
+        owners = counted.filter(c("customer_id").isNotNull()).select("customer_id")
         touched = [r[BUCKET] for r in owners.select(key_bucket(["customer_id"], DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()]
         readings = (
             read_keyed_buckets(spark, readings_path, touched)
             .join(owners, "customer_id", "left_semi")
             .withColumnRenamed("customer_id", "owner_id")
+            # The fact joins kept readings with each day's last one. Spark would drop missing days on one side of that join only,
+            # and so screen all readings once for each side.
+            .filter(F.to_date("created_at").isNotNull())
         )
         recomputed = G.fact_with_ids(readings)
         upsert_by_key(spark, recomputed, fact_path, ["customer_id"], replaced=owners)
     return read_keyed(spark, fact_path).select(*G.FACT_COLUMNS)
 
 
-def _batch_name(batch: DataFrame) -> str:
+def _rows_by_owner(batch: DataFrame) -> DataFrame:
+    """Each owner in a batch, also a missing one, with the number and the digest of their rows."""
+    hashed = batch.withColumn("_hash", F.xxhash64(*[c(f"`{n}`") for n in batch.columns]).cast("decimal(38,0)"))
+    owned = B.shred_weighins(hashed, columns=["owner_id"], keep=["_hash"])
+    # the steps that use it would otherwise parse the batch again each time
+    return owned.groupBy(c("owner_id").alias("customer_id")).agg(F.count(F.lit(1)).alias("rows"), F.sum("_hash").alias("digest")).checkpoint()
+
+
+def _batch_name(counted: DataFrame) -> str:
     """A name that follows from a batch's rows, in whatever order they come."""
-    digest = F.sum(F.xxhash64(*[c(f"`{n}`") for n in batch.columns]).cast("decimal(38,0)"))
-    rows, total = batch.agg(F.count(F.lit(1)), digest).first()
-    return f"{rows}-rows-{hashlib.sha1(str(total).encode()).hexdigest()[:16]}"
+    rows, total = counted.agg(F.sum("rows"), F.sum("digest")).first()
+    return f"{rows or 0}-rows-{hashlib.sha1(str(total).encode()).hexdigest()[:16]}"
 
 
 def read_keyed_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame:

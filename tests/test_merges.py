@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scalehouse.config import Clock
 from scalehouse.plans import incremental as I
-from scalehouse.sources.tables import read_raw
+from scalehouse.sources.tables import read_raw, upsert_by_key
 
 from .conftest import AS_OF, data_dir
 
@@ -67,11 +68,39 @@ def _counted(spark, raw):
     return raw.mapInArrow(count, raw.schema), seen
 
 
-def test_a_restatement_parses_its_batch_a_few_times_only(spark, scratch_dir):
+def test_a_restatement_reads_its_batch_twice_only(spark, scratch_dir):
     raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
     batch, seen = _counted(spark, raw)
     I.fact_incremental_restatement(spark, [batch], scratch_dir, CLOCK)
-    assert seen.value <= 3 * raw.count()  # its name, its readings and its owners
+    assert seen.value <= 2 * raw.count()  # its readings, and its name with its owners
+
+
+def test_a_restatement_screens_readings_once(spark, scratch_dir, monkeypatch):
+    plans = []
+
+    def upsert(spark, updates, *args, **kwargs):
+        plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        upsert_by_key(spark, updates, *args, **kwargs)
+
+    monkeypatch.setattr(I, "upsert_by_key", upsert)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows reuse only after it ran
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        I.fact_incremental_restatement(spark, [read_raw(spark, data_dir("sf0.001"), "raw_weighins")], scratch_dir, CLOCK)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # weekly statistics, quartiles, and the readings themselves
+    assert [p.count("FileScan parquet") for p in plans] == [3]
+
+
+def test_a_batch_is_named_by_all_its_rows(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("odd"), "raw_weighins")
+    I.fact_incremental_restatement(spark, [raw, raw.where("false")], scratch_dir, CLOCK)
+    total = raw.agg(F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()[0]
+    stored = os.listdir(f"{scratch_dir}/silver/gold_fact_weighins_restated_readings")
+    name = f"{raw.count()}-rows-{hashlib.sha1(str(total).encode()).hexdigest()[:16]}"
+    assert [x for x in stored if x.startswith("_batch=")] == [f"_batch={name}"]
 
 
 def test_a_merge_reads_its_batch_once(spark, scratch_dir):
