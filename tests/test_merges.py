@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scalehouse.config import Clock
 from scalehouse.plans import incremental as I
 from scalehouse.sources.tables import read_raw, upsert_by_key
+from scalehouse.streaming.weighins import start_dedup_latest
 
 from .conftest import AS_OF, data_dir
 
@@ -123,3 +124,11 @@ def test_empty_repeated_and_nameless_documents_leave_a_merged_table_as_it_is(spa
     for batch in (raw.where("false"), nameless, raw.unionAll(raw)):
         I.merge_weighin_batch(spark, path, batch, CLOCK)
         assert Counter(map(str, spark.read.parquet(path).collect())) == before
+
+
+def test_the_latest_version_stream_reads_each_document_once(spark, scratch_dir):
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_weighins")
+    raw.repartition(4).write.parquet(f"{scratch_dir}/landing")
+    stream = start_dedup_latest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/tables", f"{scratch_dir}/progress", files_per_batch=2)
+    stream.awaitTermination()
+    assert sum(p["numInputRows"] for p in stream.recentProgress) == raw.count()
